@@ -85,8 +85,12 @@ def parse_batches(batches: DataFrame, keep_payload: bool = False) -> DataFrame:
     session_id, user_id, platform, app_version, os_version``) and ``usable``
     (``array<variant>``), the usable events in array order. Envelope and
     events are set only when the status is ``ok``.
+
+    Each step is its own projection over named columns, so the array scans are
+    evaluated once per row rather than once per column that depends on them.
     """
     payload = F.col("payload")
+    keep = ["payload"] if keep_payload else []
     payload_bytes = F.octet_length(payload).cast("bigint")
     parsed = batches.select(
         "batch_seq",
@@ -100,51 +104,62 @@ def parse_batches(batches: DataFrame, keep_payload: bool = False) -> DataFrame:
         F.when(F.col("payload_bytes") > MAX_BODY_BYTES, "too_large").when(doc.isNull(), "malformed").otherwise("parsed")
     )
     is_object = F.substring(F.trim(payload, F.lit(" \t\n\r")), 1, 1) == "{"
-    required_ok = [
-        (J.kind(J.field(doc, f"$.{f}")) == "string") & (F.try_variant_get(doc, f"$.{f}", "string") != "")
-        for f in REQUIRED_TEXT_FIELDS
-    ]
     events = F.try_variant_get(doc, "$.events", "array<variant>")
     valid = is_object & events.isNotNull()
-    for ok in required_ok:
-        valid = valid & F.coalesce(ok, F.lit(False))
+    for f in REQUIRED_TEXT_FIELDS:
+        valid = valid & F.coalesce(
+            (J.kind(J.field(doc, f"$.{f}")) == "string") & (F.try_variant_get(doc, f"$.{f}", "string") != ""),
+            F.lit(False),
+        )
+    envelope_bad = F.lit(False)
+    for f in OPTIONAL_TEXT_FIELDS:
+        envelope_bad = envelope_bad | J.is_structured(J.field(doc, f"$.{f}"))
 
-    with_events = parsed.select(
+    checked = parsed.select(
         "batch_seq",
         "received_at",
-        *(["payload"] if keep_payload else []),
+        *keep,
         "payload_bytes",
         "doc",
         read_status.alias("read_status"),
         F.when(doc.isNotNull() & valid, events).alias("events"),
+        envelope_bad.alias("envelope_bad"),
     )
     ev = F.col("events")
-    usable = F.filter(ev, is_usable)
-    envelope_bad = F.lit(False)
-    for f in OPTIONAL_TEXT_FIELDS:
-        envelope_bad = envelope_bad | J.is_structured(J.field(doc, f"$.{f}"))
-    poisoned = (
-        F.exists(ev, lambda e: F.is_variant_null(e))
-        | F.exists(ev, lambda e: is_usable(e) & (_bad_timestamp(e) | _bad_params(e)))
-        | ((F.size(usable) > 0) & envelope_bad)
+    scanned = checked.select(
+        "batch_seq",
+        "received_at",
+        *keep,
+        "payload_bytes",
+        "doc",
+        "read_status",
+        "events",
+        F.filter(ev, is_usable).alias("usable"),
+        F.exists(ev, lambda e: F.is_variant_null(e)).alias("has_null"),
+        F.exists(ev, lambda e: is_usable(e) & (_bad_timestamp(e) | _bad_params(e))).alias("has_bad_event"),
+        "envelope_bad",
     )
+    poisoned = F.col("has_null") | F.col("has_bad_event") | ((F.size("usable") > 0) & F.col("envelope_bad"))
     status = (
         F.when(F.col("read_status") != "parsed", F.col("read_status"))
-        .when(ev.isNull(), "invalid")
+        .when(F.col("events").isNull(), "invalid")
         .when(poisoned, "aborted")
         .otherwise("ok")
     )
-    ok = status == "ok"
+    with_status = scanned.select(
+        "batch_seq", "received_at", *keep, "payload_bytes", "read_status", "doc", "usable", status.alias("status")
+    )
+    ok = F.col("status") == "ok"
     envelope = [F.when(ok, c).alias(name) for name, c in _envelope_columns(doc).items()]
-    return with_events.select(
+    return with_status.select(
         "batch_seq",
         "received_at",
-        *(["payload"] if keep_payload else []),
+        *keep,
         "payload_bytes",
         "read_status",
-        status.alias("status"),
+        "status",
         *envelope,
-        F.when(ok, usable).alias("usable"),
+        F.when(ok, F.col("usable")).alias("usable"),
     )
 
 
@@ -169,7 +184,8 @@ def validate_batches(batches: DataFrame) -> DataFrame:
 
 def reject_poisoned_batches(batches: DataFrame) -> DataFrame:
     """Valid batches discarded whole because one element cannot be stored."""
-    return parse_batches(batches).where(F.col("status") == "aborted").select("batch_seq").dropDuplicates(["batch_seq"])
+    per_batch = parse_batches(batches).select("batch_seq", "status").dropDuplicates(["batch_seq"])
+    return per_batch.where(F.col("status") == "aborted").select("batch_seq")
 
 
 def ingest_receipts_of(parsed: DataFrame) -> DataFrame:
@@ -196,25 +212,31 @@ def receipt_summary(receipts: DataFrame) -> DataFrame:
 def quarantine_batches(batches: DataFrame) -> DataFrame:
     """Every batch that was not accepted, with its raw body and reason.
 
-    Only rejected rows carry their payload into the shuffle that removes
-    redelivered copies.
+    Accepted rows drop their payload before the shuffle that removes
+    redelivered copies, so only rejected bodies move.
     """
-    return (
-        parse_batches(batches, keep_payload=True)
-        .where(F.col("status") != "ok")
-        .select("batch_seq", "received_at", "status", "payload")
-        .dropDuplicates(["batch_seq"])
-    )
+    parsed = parse_batches(batches, keep_payload=True)
+    per_batch = parsed.select(
+        "batch_seq", "received_at", "status", F.when(F.col("status") != "ok", F.col("payload")).alias("payload")
+    ).dropDuplicates(["batch_seq"])
+    return per_batch.where(F.col("status") != "ok")
 
 
 ENVELOPE_COLUMNS = ("app_slug", "anonymous_id", "session_id", *OPTIONAL_TEXT_FIELDS)
 
 
 def usable_events(parsed: DataFrame) -> DataFrame:
-    """One row per usable event of an ``ok`` batch, with its ordinal among usable events."""
-    return parsed.where(F.col("status") == "ok").select(
-        "batch_seq", "received_at", *ENVELOPE_COLUMNS, F.posexplode("usable").alias("ordinal", "e")
+    """One row per usable event of an ``ok`` batch, with its ordinal among usable events.
+
+    ``usable`` is null unless the batch is ``ok``. The outer explode plus a
+    filter on its output keeps every predicate above the generator: a filter on
+    ``usable`` itself (written or inferred for a plain explode) would be pushed
+    below the parse and repeat it for every reference.
+    """
+    exploded = parsed.select(
+        "batch_seq", "received_at", *ENVELOPE_COLUMNS, F.posexplode_outer("usable").alias("ordinal", "e")
     )
+    return exploded.where(F.col("ordinal").isNotNull())
 
 
 def keep_valid_events(batches: DataFrame) -> DataFrame:
@@ -259,31 +281,39 @@ def event_rows(usable: DataFrame, id_offset: int = 0) -> DataFrame:
     ``(batch_seq, ordinal)``; callers pick ``id_offset`` so ids lie above the store.
     """
     e = F.col("e")
-    env = {c: F.col(c) for c in ENVELOPE_COLUMNS}
-    name = F.try_variant_get(_name(e), "$", "string")
-    ms = timestamp_ms(e)
-    event_id = F.concat(
-        env["anonymous_id"], F.lit("-"), env["session_id"], F.lit("-"), raw_timestamp(e), F.lit("-"), name, F.lit("-"),
-        F.col("ordinal").cast("string"),
+    parts = usable.select(
+        "batch_seq",
+        "ordinal",
+        "received_at",
+        *ENVELOPE_COLUMNS,
+        F.try_variant_get(_name(e), "$", "string").alias("name"),
+        raw_timestamp(e).alias("raw_ts"),
+        timestamp_ms(e).alias("ts_ms"),
+        J.text_value(J.field(e, "$.params.screen_name")).alias("screen_name"),
+        _duration(e).alias("duration_ms"),
+        _residual_properties(e).alias("properties"),
+    )
+    event_id = F.concat_ws(
+        "-", "anonymous_id", "session_id", "raw_ts", "name", F.col("ordinal").cast("string")
     )
     arrival = F.shiftleft(F.col("batch_seq"), ORDINAL_BITS) + F.col("ordinal") + F.lit(id_offset)
-    return usable.select(
+    return parts.select(
         "batch_seq",
         F.col("ordinal").cast("int").alias("ordinal"),
         arrival.alias("id"),
         event_id.alias("event_id"),
-        env["app_slug"].alias("app_slug"),
-        env["platform"].alias("platform"),
-        env["user_id"].alias("user_id"),
-        env["anonymous_id"].alias("anonymous_id"),
-        env["session_id"].alias("session_id"),
-        name.alias("event_type"),
-        J.text_value(J.field(e, "$.params.screen_name")).alias("screen_name"),
-        _duration(e).alias("duration_ms"),
-        _residual_properties(e).alias("properties"),
-        F.timestamp_millis(ms.cast("bigint")).alias("timestamp"),
-        env["app_version"].alias("app_version"),
-        env["os_version"].alias("os_version"),
+        "app_slug",
+        "platform",
+        "user_id",
+        "anonymous_id",
+        "session_id",
+        F.col("name").alias("event_type"),
+        "screen_name",
+        "duration_ms",
+        "properties",
+        F.timestamp_millis(F.col("ts_ms").cast("bigint")).alias("timestamp"),
+        "app_version",
+        "os_version",
         F.date_trunc("second", F.col("received_at")).alias("received_at"),
         F.col("received_at").alias("batch_received_at"),
     )

@@ -218,8 +218,10 @@ def event_properties(events: DataFrame) -> DataFrame:
     Properties that are absent, unparsable, or not a JSON object give no rows.
     """
     props = F.try_variant_get(F.try_parse_json(F.col("properties")), "$", "map<string,variant>")
-    entries = events.where(F.col("properties").isNotNull()).select(
-        "event_id", F.explode(props).alias("key", "v")
+    entries = (
+        events.where(F.col("properties").isNotNull())
+        .select("event_id", F.explode_outer(props).alias("key", "v"))
+        .where(F.col("key").isNotNull())
     )
     v = F.col("v")
     k = J.kind(v)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema
+from .store import stream_source_path
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -14,4 +15,4 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(schema.BATCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))

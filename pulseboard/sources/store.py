@@ -25,6 +25,17 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a glob of itself."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
+
+
 def empty_events(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema.EVENT_SCHEMA)
 
@@ -41,7 +52,7 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema.EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def append_events(rows: DataFrame, path: str) -> None:

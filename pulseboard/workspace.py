@@ -1,21 +1,25 @@
 """Folders for written tables and stream checkpoints.
 
 Everything a job writes for its own use goes below the shared folder the
-cluster names in ``spark.checkpoint.dir``, never a machine-local folder.
+cluster names in ``spark.checkpoint.dir``. Only a local-mode session without
+that setting gets a fresh folder of its own; on a cluster the setting is
+required, never a machine-local folder.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder from the session settings."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
 
 
