@@ -149,3 +149,65 @@ def approx_funnel_by_app(events: DataFrame, steps: DataFrame, rsd: float = APPRO
     ).select(
         grid[APP], "step_no", "step", F.coalesce("estimate", F.lit(0)).cast("double").alias("sessions_estimate")
     )
+
+
+# Reference SQL over the same tables for each per-app metric, used by the tests.
+KPIS_BY_APP_SQL = """
+SELECT app_slug, count(*)::BIGINT AS total, count(DISTINCT session_id)::BIGINT AS sessions,
+       count(DISTINCT anonymous_id)::BIGINT AS users
+FROM event_log WHERE app_slug IS NOT NULL GROUP BY app_slug"""
+EVENTS_BY_TYPE_BY_APP_SQL = """
+SELECT app_slug, event_type, count(*)::BIGINT AS count
+FROM event_log WHERE app_slug IS NOT NULL GROUP BY app_slug, event_type"""
+SCREEN_TIME_BY_APP_SQL = """
+SELECT app_slug, screen_name,
+       sign(avg(duration_ms)) * floor(abs(avg(duration_ms)) / 100 + 0.5) / 10 AS avg_sec,
+       count(*)::BIGINT AS views
+FROM event_log
+WHERE app_slug IS NOT NULL AND event_type = 'screen_exited' AND screen_name IS NOT NULL AND duration_ms IS NOT NULL
+GROUP BY app_slug, screen_name"""
+_FUNNEL_GRID_SQL = """
+SELECT a.app_slug, s.step_no::INTEGER AS step_no, s.step, s.label,
+       (SELECT count(DISTINCT e.session_id) FROM event_log e
+        WHERE e.app_slug = a.app_slug AND e.event_type = s.step)::BIGINT AS sessions
+FROM (SELECT DISTINCT app_slug FROM event_log WHERE app_slug IS NOT NULL) a, funnel_steps s"""
+FUNNEL_BY_APP_SQL = f"SELECT app_slug, step_no, step, sessions FROM ({_FUNNEL_GRID_SQL})"
+CONVERSION_BY_APP_SQL = """
+WITH c AS (
+  SELECT app_slug, count(DISTINCT session_id)::BIGINT AS sessions,
+         count(DISTINCT CASE WHEN event_type = (SELECT step FROM funnel_steps ORDER BY step_no DESC LIMIT 1)
+                             THEN session_id END)::BIGINT AS purchase_sessions
+  FROM event_log WHERE app_slug IS NOT NULL GROUP BY app_slug
+)
+SELECT app_slug, sessions, purchase_sessions,
+       CASE WHEN sessions > 0 THEN purchase_sessions::DOUBLE / sessions * 100 ELSE 0.0 END AS conversion_rate
+FROM c"""
+FUNNEL_PERCENTAGES_BY_APP_SQL = f"""
+WITH f AS ({_FUNNEL_GRID_SQL}),
+m AS (SELECT app_slug, greatest(max(sessions), 1) AS mx, arg_min(sessions, step_no) AS first_step
+      FROM f GROUP BY app_slug)
+SELECT f.app_slug, step_no, step, label, sessions,
+       floor(sessions::DOUBLE / CASE WHEN first_step = 0 THEN mx ELSE first_step END * 100 + 0.5)::INTEGER AS pct_of_top,
+       floor(sessions::DOUBLE / mx * 100 + 0.5)::INTEGER AS pct_of_max
+FROM f JOIN m ON f.app_slug = m.app_slug"""
+_CATEGORIZED_BY_APP_SQL = """
+SELECT e.app_slug, e.event_type, coalesce(t.category, 'Other') AS category,
+       coalesce(t.category_no, 8)::INTEGER AS category_no
+FROM event_log e LEFT JOIN event_taxonomy t ON t.event_type = e.event_type
+WHERE e.app_slug IS NOT NULL AND e.event_type NOT IN (SELECT event_type FROM error_types)"""
+CATEGORY_TOTALS_BY_APP_SQL = f"""
+SELECT app_slug, category_no, category, count(DISTINCT event_type)::BIGINT AS n_types, count(*)::BIGINT AS total
+FROM ({_CATEGORIZED_BY_APP_SQL}) GROUP BY app_slug, category_no, category"""
+CATEGORY_BREAKDOWN_BY_APP_SQL = f"""
+SELECT app_slug, category_no, category,
+       row_number() OVER (PARTITION BY app_slug, category_no ORDER BY count DESC, event_type)::INTEGER AS position,
+       event_type, count
+FROM (SELECT app_slug, category_no, category, event_type, count(*)::BIGINT AS count
+      FROM ({_CATEGORIZED_BY_APP_SQL}) GROUP BY app_slug, category_no, category, event_type)"""
+ERROR_COUNTS_BY_APP_SQL = """
+SELECT app_slug, event_type, count(*)::BIGINT AS count FROM event_log
+WHERE app_slug IS NOT NULL AND event_type IN (SELECT event_type FROM error_types)
+GROUP BY app_slug, event_type"""
+RECENT_EVENTS_BY_APP_SQL = """
+SELECT * FROM event_log WHERE app_slug IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY app_slug ORDER BY id DESC) <= 100"""

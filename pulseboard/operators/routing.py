@@ -63,3 +63,18 @@ def subscriber_feeds(events: DataFrame, subscriptions: DataFrame, n: int = 200)
     """
     subs = dims.sized_broadcast(subscriber_keys(subscriptions), dims.MAX_SUBSCRIPTIONS, "subscriptions")
     return latest_per_route(events, n).join(subs, ["follows_all", "route_app"]).select("subscriber_id", "id", "event_id")
+
+
+# Reference SQL over the same tables for routing, used by the tests.
+_ROUTED_SQL = """
+SELECT s.subscriber_id, e.id, e.event_id, e.app_slug
+FROM event_log e JOIN subscriptions s
+  ON s.app_slug IS NULL OR s.app_slug = '' OR s.app_slug = e.app_slug"""
+ROUTE_EVENTS_SQL = f"SELECT subscriber_id, id, app_slug FROM ({_ROUTED_SQL})"
+SUBSCRIBER_TOTALS_SQL = f"""
+SELECT s.subscriber_id, coalesce(r.total, 0)::BIGINT AS total
+FROM subscriptions s LEFT JOIN (SELECT subscriber_id, count(*) AS total FROM ({_ROUTED_SQL}) GROUP BY subscriber_id) r
+  ON r.subscriber_id = s.subscriber_id"""
+SUBSCRIBER_FEEDS_SQL = f"""
+SELECT subscriber_id, id, event_id FROM ({_ROUTED_SQL})
+QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY id DESC) <= 200"""

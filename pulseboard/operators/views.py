@@ -233,3 +233,54 @@ def event_properties(events: DataFrame) -> DataFrame:
         .otherwise(F.to_json(v))
     )
     return entries.select("event_id", "key", labelize(F.col("key")).alias("label"), value.alias("value"))
+
+
+# Reference SQL over the same tables for each view, used by the tests.
+_CATEGORIZED_SQL = """
+SELECT e.*, coalesce(t.category, 'Other') AS category, coalesce(t.category_no, 8)::INTEGER AS category_no
+FROM event_log e LEFT JOIN event_taxonomy t ON t.event_type = e.event_type"""
+CATEGORIZE_SQL = f"""
+SELECT id, event_type, category, category_no,
+       coalesce(event_type IN (SELECT event_type FROM error_types), false) AS is_error
+FROM ({_CATEGORIZED_SQL})"""
+CATEGORY_TOTALS_SQL = f"""
+SELECT category_no, category, count(DISTINCT event_type)::BIGINT AS n_types, count(*)::BIGINT AS total
+FROM ({_CATEGORIZED_SQL})
+WHERE event_type NOT IN (SELECT event_type FROM error_types)
+GROUP BY category_no, category"""
+CATEGORY_BREAKDOWN_SQL = f"""
+SELECT category_no, category,
+       row_number() OVER (PARTITION BY category_no ORDER BY count DESC, event_type)::INTEGER AS position,
+       event_type, count
+FROM (SELECT category_no, category, event_type, count(*)::BIGINT AS count
+      FROM ({_CATEGORIZED_SQL})
+      WHERE event_type NOT IN (SELECT event_type FROM error_types)
+      GROUP BY category_no, category, event_type)"""
+ERROR_COUNTS_SQL = """
+SELECT event_type, count(*)::BIGINT AS count FROM event_log
+WHERE event_type IN (SELECT event_type FROM error_types) GROUP BY event_type"""
+FUNNEL_PERCENTAGES_SQL = """
+WITH f AS (
+  SELECT s.step_no::INTEGER AS step_no, s.step, s.label, count(DISTINCT e.session_id)::BIGINT AS sessions
+  FROM funnel_steps s LEFT JOIN event_log e ON e.event_type = s.step
+  GROUP BY s.step_no, s.step, s.label
+), m AS (
+  SELECT greatest(max(sessions), 1) AS mx, arg_min(sessions, step_no) AS first_step FROM f
+)
+SELECT step_no, step, label, sessions,
+       floor(sessions::DOUBLE / CASE WHEN first_step = 0 THEN mx ELSE first_step END * 100 + 0.5)::INTEGER AS pct_of_top,
+       floor(sessions::DOUBLE / mx * 100 + 0.5)::INTEGER AS pct_of_max
+FROM f, m"""
+_FEED_COLUMNS_SQL = """
+event_id, timestamp, app_slug,
+CASE WHEN event_type = 'screen_entered' THEN 'enter' WHEN event_type = 'screen_exited' THEN 'exit'
+     WHEN contains(event_type, 'login') OR contains(event_type, 'signup') THEN 'login' ELSE 'event' END AS type_class,
+CASE WHEN event_type = 'screen_entered' THEN 'enter' WHEN event_type = 'screen_exited' THEN 'exit'
+     ELSE event_type END AS type_label,
+screen_name,
+sign(duration_ms) * floor(abs(duration_ms) / 100 + 0.5) / 10 AS duration_sec,
+CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN 'User' ELSE 'Guest' END AS user_type,
+CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN user_id ELSE anonymous_id END AS identity,
+properties"""
+EVENT_FEED_SQL = f"SELECT {_FEED_COLUMNS_SQL} FROM event_log"
+RECENT_FEED_SQL = f"SELECT id, {_FEED_COLUMNS_SQL} FROM (SELECT * FROM event_log ORDER BY id DESC LIMIT 100)"

@@ -131,3 +131,35 @@ def snapshots_by_app(events: DataFrame, steps: DataFrame, recent_n: int = RECENT
 
 
 SNAPSHOT_COLUMNS = [f.name for f in schema.SNAPSHOT_SCHEMA]
+
+
+# Reference SQL of the all-apps snapshot over the same tables, used by the tests.
+STATS_SNAPSHOT_SQL = """
+WITH types AS (SELECT event_type, count(*)::BIGINT AS n FROM event_log GROUP BY event_type),
+screens AS (
+  SELECT screen_name, sign(avg(duration_ms)) * floor(abs(avg(duration_ms)) / 100 + 0.5) / 10 AS avg_sec,
+         count(*)::BIGINT AS views
+  FROM event_log WHERE event_type = 'screen_exited' AND screen_name IS NOT NULL AND duration_ms IS NOT NULL
+  GROUP BY screen_name),
+funnel AS (
+  SELECT s.step_no, s.step, count(DISTINCT e.session_id)::BIGINT AS sessions
+  FROM funnel_steps s LEFT JOIN event_log e ON e.event_type = s.step GROUP BY s.step_no, s.step),
+kpi AS (SELECT count(*)::BIGINT AS total, count(DISTINCT session_id)::BIGINT AS sessions,
+               count(DISTINCT anonymous_id)::BIGINT AS users FROM event_log),
+last_step AS (SELECT sessions FROM funnel ORDER BY step_no DESC LIMIT 1),
+recent AS (SELECT id FROM event_log ORDER BY id DESC LIMIT 100)
+SELECT kpi.total, kpi.sessions, kpi.users,
+  coalesce((SELECT list(event_type ORDER BY n DESC, event_type) FROM types), []) AS type_names,
+  coalesce((SELECT list(n ORDER BY n DESC, event_type) FROM types), []) AS type_counts,
+  coalesce((SELECT list(screen_name ORDER BY avg_sec DESC, screen_name) FROM screens), []) AS screen_names,
+  coalesce((SELECT list(avg_sec ORDER BY avg_sec DESC, screen_name) FROM screens), []) AS screen_avg_sec,
+  coalesce((SELECT list(views ORDER BY avg_sec DESC, screen_name) FROM screens), []) AS screen_views,
+  (SELECT list(step ORDER BY step_no) FROM funnel) AS funnel_names,
+  (SELECT list(sessions ORDER BY step_no) FROM funnel) AS funnel_sessions,
+  (SELECT sessions FROM last_step) AS purchase_sessions,
+  CASE WHEN kpi.sessions > 0 THEN (SELECT sessions FROM last_step)::DOUBLE / kpi.sessions * 100 ELSE 0.0 END
+    AS conversion_rate,
+  coalesce((SELECT list(id ORDER BY id DESC) FROM recent), []) AS recent_ids,
+  coalesce((SELECT list(DISTINCT app_slug ORDER BY app_slug) FROM event_log WHERE app_slug IS NOT NULL), [])
+    AS apps
+FROM kpi"""
