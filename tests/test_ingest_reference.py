@@ -1,0 +1,71 @@
+"""The Spark ingest against the plain-Python statement of its rules, on whole small tables."""
+
+import json
+import os
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from pulseboard.operators import ingest
+from pulseboard.plans import ingest_job
+from pulseboard.sources import store, tables
+
+from . import ingest_reference as ref
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def case(request, data_root, spark):
+    data_dir = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    batches = con.execute(
+        f"SELECT batch_seq, received_at AT TIME ZONE 'UTC', payload FROM read_parquet('{data_dir}/batches.parquet')"
+    ).fetchall()
+    stored = [r[0] for r in con.execute(f"SELECT event_id FROM read_parquet('{data_dir}/event_log.parquet')").fetchall()]
+    receipts, candidates, new_rows = ref.ingest(batches, stored)
+    return data_dir, receipts, candidates, new_rows
+
+
+def test_receipts_match(spark, case):
+    data_dir, receipts, _, _ = case
+    got = {r.batch_seq: (r.status, r.received) for r in ingest.ingest_receipts(tables.load(spark, data_dir, "batches")).collect()}
+    assert got == receipts
+
+
+def test_event_values_match(spark, case):
+    data_dir, _, candidates, _ = case
+    rows = (
+        ingest.candidate_events(tables.load(spark, data_dir, "batches"))
+        .withColumn("timestamp_ms", F.unix_millis("timestamp"))
+        .dropDuplicates(["batch_seq", "ordinal"])
+        .collect()
+    )
+    got = {(r.batch_seq, r.ordinal): r for r in rows}
+    expected = {(c["batch_seq"], c["ordinal"]): c for c in candidates}
+    assert set(got) == set(expected)
+    for key, want in expected.items():
+        row = got[key]
+        for col in ("event_id", "app_slug", "platform", "user_id", "anonymous_id", "session_id", "event_type",
+                    "screen_name", "duration_ms", "timestamp_ms", "app_version", "os_version"):
+            assert getattr(row, col) == want[col], (key, col, getattr(row, col), want[col])
+        assert (json.loads(row.properties) if row.properties is not None else None) == want["properties"], key
+
+
+def test_new_rows_match(spark, case, scratch):
+    data_dir, _, _, new_rows = case
+    store_path = f"{scratch}/store"
+    store.append_events(tables.load(spark, data_dir, "event_log"), store_path)
+    result = ingest_job.ingest_batches(spark, tables.load(spark, data_dir, "batches"), store_path, f"{scratch}/work")
+    got = result.new_rows.orderBy("id").collect()
+    assert [r.event_id for r in got] == [r["event_id"] for r in new_rows]
+    history_max = tables.load(spark, data_dir, "event_log").agg(F.max("id")).first()[0]
+    assert all(r.id > history_max for r in got)
+    again = ingest_job.ingest_batches(spark, tables.load(spark, data_dir, "batches"), store_path, f"{scratch}/again")
+    assert again.new_rows.count() == 0
+    assert store.read_events(spark, store_path).count() == tables.load(spark, data_dir, "event_log").count() + len(got)
+
+
+def test_keep_valid_events_raw_timestamps(spark, case):
+    data_dir, _, candidates, _ = case
+    got = {(r.batch_seq, r.ordinal): (r.name, r.raw_timestamp) for r in ingest.keep_valid_events(tables.load(spark, data_dir, "batches")).collect()}
+    assert got == {(c["batch_seq"], c["ordinal"]): (c["event_type"], c["raw_timestamp"]) for c in candidates}
