@@ -419,7 +419,9 @@ def key_collisions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Event keys seen under two or more apps, with the app whose arrival the store keeps.
 
     Store rows rank before every candidate; among candidates the smallest
-    ``(batch_seq, ordinal)`` wins.
+    ``(batch_seq, ordinal)`` wins. Stored rows and candidates are stacked and
+    grouped once by key; the per-key app set is bounded by the number of apps
+    and is combined on the map side before the shuffle.
     """
     stored_rows = stored.select(
         "event_id", "app_slug", F.lit(0).alias("src"), F.col("id").alias("k1"), F.lit(0).cast("int").alias("k2")
@@ -427,20 +429,15 @@ def key_collisions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     new_rows = candidates.select(
         "event_id", "app_slug", F.lit(1).alias("src"), F.col("batch_seq").alias("k1"), F.col("ordinal").alias("k2")
     )
-    both = stored_rows.unionByName(new_rows)
-    per_key = both.groupBy("event_id").agg(
-        F.count_distinct("app_slug").alias("n_apps"),
+    per_key = stored_rows.unionByName(new_rows).groupBy("event_id").agg(
+        F.collect_set("app_slug").alias("app_set"),
         F.min(F.struct("src", "k1", "k2", "app_slug")).alias("first__"),
     )
-    multi = per_key.where(F.col("n_apps") >= 2)
-    apps = (
-        both.join(multi.select("event_id"), "event_id", "left_semi")
-        .where(F.col("app_slug").isNotNull())
-        .groupBy("event_id")
-        .agg(F.sort_array(F.collect_set("app_slug")).alias("apps"))
-    )
-    return multi.join(apps, "event_id").select(
-        "event_id", F.col("n_apps").cast("int").alias("n_apps"), "apps", F.col("first__.app_slug").alias("kept_app")
+    return per_key.where(F.size("app_set") >= 2).select(
+        "event_id",
+        F.size("app_set").cast("int").alias("n_apps"),
+        F.sort_array("app_set").alias("apps"),
+        F.col("first__.app_slug").alias("kept_app"),
     )
 
 

@@ -99,11 +99,8 @@ def with_funnel_percentages(funnel_rows: DataFrame, steps: DataFrame, keys: list
     ``max`` is the largest step count but at least 1; ``top`` is the count of the
     first step, or ``max`` when that is 0. Both shares round half up to integers.
     """
-    labels = F.broadcast(
-        funnel_rows.sparkSession.createDataFrame(
-            [(no, label) for no, _, label in dims.funnel_steps(steps)], "step_no int, label string"
-        )
-    )
+    labels = funnel_rows.sparkSession.range(1).select(F.inline(dims.steps_literal(dims.funnel_steps(steps))))
+    labels = labels.select("step_no", "label")
     scope = Window.partitionBy(*keys)
     first_step = F.min_by("sessions", "step_no").over(scope)
     largest = F.greatest(F.max("sessions").over(scope), F.lit(1))
@@ -184,6 +181,24 @@ DETAIL_FIELDS = [
 ]
 
 
+# Most distinct names that are labelled once and broadcast back to the rows.
+MAX_DISTINCT_LABELS = 200_000
+
+
+def with_labels(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Adds ``label = labelize(column)``, computed once per distinct value.
+
+    Event types and property keys take few distinct values, so the labels of
+    the distinct values are broadcast (after a size check) and joined back
+    instead of running the text rule on every row.
+    """
+    names = df.select(F.col(column).alias("name__")).distinct()
+    labels = dims.sized_broadcast(
+        names.select("name__", labelize(F.col("name__")).alias(label)), MAX_DISTINCT_LABELS, f"distinct {column} values"
+    )
+    return df.join(labels, F.col(column).eqNullSafe(F.col("name__")), "left").drop("name__")
+
+
 def event_details(events: DataFrame) -> DataFrame:
     """Each event unpivoted into its labelled detail fields; null and empty values dropped."""
     seconds = ms_to_seconds_1dp(F.col("duration_ms"))
@@ -209,7 +224,8 @@ def event_details(events: DataFrame) -> DataFrame:
         ]
     )
     kept = F.filter(fields, lambda f: f["value"].isNotNull() & (f["value"] != ""))
-    return events.select("event_id", labelize(F.col("event_type")).alias("title"), F.inline(kept))
+    titled = with_labels(events, "event_type", "title")
+    return titled.select("event_id", "title", F.inline(kept))
 
 
 def event_properties(events: DataFrame) -> DataFrame:
@@ -232,7 +248,8 @@ def event_properties(events: DataFrame) -> DataFrame:
         .when(k == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), "Yes").otherwise("No"))
         .otherwise(F.to_json(v))
     )
-    return entries.select("event_id", "key", labelize(F.col("key")).alias("label"), value.alias("value"))
+    labelled = with_labels(entries.select("event_id", "key", value.alias("value")), "key", "label")
+    return labelled.select("event_id", "key", "label", "value")
 
 
 # Reference SQL over the same tables for each view, used by the tests.

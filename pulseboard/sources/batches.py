@@ -7,7 +7,21 @@ from .store import stream_source_path
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schema.BATCH_SCHEMA).parquet(path)
+    return spread_landing(spark.read.schema(schema.BATCH_SCHEMA).parquet(path))
+
+
+def spread_landing(batches: DataFrame) -> DataFrame:
+    """Spreads a landing table with fewer input splits than cores over all cores.
+
+    A small landing file is a single Parquet split, and the JSON parse would run
+    in one task. Such inputs are hash-partitioned by ``batch_seq`` (copies of a
+    batch land together, so the later per-batch dedupe needs no new shuffle).
+    Large inputs already have many splits and are left alone.
+    """
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    if batches.rdd.getNumPartitions() >= cores:
+        return batches
+    return batches.repartition(cores, "batch_seq")
 
 
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
+from .literal import empty_df
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +38,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def empty_events(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schema.EVENT_SCHEMA)
+    return empty_df(spark, schema.EVENT_SCHEMA)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads ``<data_dir>/<name>.parquet``; known tables get their fixed schema."""
+    """Reads ``<data_dir>/<name>.parquet``; known tables get their fixed schema.
+
+    The landing table is spread over all cores when it has fewer splits.
+    """
+    if name == "batches":
+        from .batches import read_landing
+
+        return read_landing(spark, table_path(data_dir, name))
     reader = spark.read
     fixed = schema.TABLE_SCHEMAS.get(name)
     if fixed is not None:

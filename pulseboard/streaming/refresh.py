@@ -14,6 +14,7 @@ from .. import schema
 from ..operators.metrics import for_app
 from ..plans.snapshot import stats_snapshot
 from ..sources import store
+from ..sources.literal import rows_df
 from . import sinks
 from .sinks import StreamRun
 
@@ -48,7 +49,7 @@ def start_refresh_stats(
         events = store.read_events(spark, store_path)
         bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
         sinks.publish(stats_snapshot(bounded, steps, app), snapshots_path, batch_id)
-        sinks.publish(spark.createDataFrame([(seen,)], SEEN_SCHEMA), marks_path, batch_id)
+        sinks.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])
@@ -124,8 +125,8 @@ def start_dashboard_session(
             feed_ids, live_total == snap.total and head_ok,
         )
         history = sinks.read_latest(spark, views_path, SESSION_VIEW_SCHEMA).where(F.col("refresh_no") < batch_id)
-        sinks.publish(history.unionByName(spark.createDataFrame([view], SESSION_VIEW_SCHEMA)), views_path, batch_id)
-        sinks.publish(spark.createDataFrame([(seen,)], SEEN_SCHEMA), marks_path, batch_id)
+        sinks.publish(history.unionByName(rows_df(spark, [view], SESSION_VIEW_SCHEMA)), views_path, batch_id)
+        sinks.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.literal import empty_df
+
 VERSION_PREFIX = "v="
 
 
@@ -47,7 +49,7 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     """The newest published version; an empty DataFrame of ``schema`` before the first."""
     folder = latest_version(spark, path)
     if folder is None:
-        return spark.createDataFrame([], schema)
+        return empty_df(spark, schema)
     return spark.read.schema(schema).parquet(folder)
 
 
