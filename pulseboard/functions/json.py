@@ -47,21 +47,31 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# JSON type by the first two letters of ``schema_of_variant``.
+_KIND_BY_PREFIX = {
+    "VO": "null",
+    "ST": "string",
+    "BO": "boolean",
+    "OB": "object",
+    "AR": "array",
+    "BI": "number",
+    "IN": "number",
+    "SM": "number",
+    "TI": "number",
+    "DE": "number",
+    "DO": "number",
+    "FL": "number",
+}
+
+
 def kind(v: Column) -> Column:
     """Coarse JSON type of a VARIANT: null, string, number, boolean, object, array.
 
-    SQL NULL (an absent field) gives SQL NULL.
+    SQL NULL (an absent field) gives SQL NULL. One ``schema_of_variant`` call
+    and a map lookup, so the test stays cheap inside lambda functions.
     """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    prefixes = F.create_map(*[F.lit(x) for pair in _KIND_BY_PREFIX.items() for x in pair])
+    return F.try_element_at(prefixes, F.substring(F.schema_of_variant(v), 1, 2))
 
 
 def is_structured(v: Column) -> Column:
@@ -74,30 +84,22 @@ def number_text(v: Column) -> Column:
 
     Integral values print as plain digits (``1.7747e12`` gives
     ``1774700000000``); other values print their shortest decimal form without
-    exponent (``1774819086629.25``).
+    exponent (``1774819086629.25``). Integers and plain decimals keep their
+    text; only numbers written with an exponent are held as doubles.
     """
-    s = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
     d = F.try_variant_get(v, "$", "double")
-    integral_double = F.when(
-        (d == F.floor(d)) & (F.abs(d) < F.lit(1e21)),
-        d.cast("decimal(38,0)").cast("string"),
-    )
-    fractional_double = F.regexp_replace(
-        d.cast("string").cast("decimal(38,18)").cast("string"), r"\.?0+$", ""
-    )
-    return (
-        F.when(s == "BIGINT", F.try_variant_get(v, "$", "bigint").cast("string"))
-        .when(s.startswith("DECIMAL"), F.try_variant_get(v, "$", "string"))
-        .when(s == "DOUBLE", F.coalesce(integral_double, fractional_double))
+    integral = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(1e21)), d.cast("decimal(38,0)").cast("string"))
+    fractional = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.rlike("[eE]"), F.coalesce(integral, fractional)).otherwise(
+        F.regexp_replace(text, r"\.0$", "")
     )
 
 
 def text_value(v: Column) -> Column:
     """A JSON string as is, a JSON number as its decimal text, otherwise NULL."""
     k = kind(v)
-    return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(
-        k == "number", number_text(v)
-    )
+    return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(k == "number", number_text(v))
 
 
 def is_plain_decimal(text: Column) -> Column:

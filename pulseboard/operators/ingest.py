@@ -274,30 +274,67 @@ def _residual_properties(e: Column) -> Column:
     return F.when(F.size(rest) > 0, F.to_json(rest))
 
 
-def event_rows(usable: DataFrame, id_offset: int = 0) -> DataFrame:
+def event_rows(usable: DataFrame, id_offset: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Store rows of usable events: envelope, promoted params, key, time and arrival id.
 
     ``id = (batch_seq << 20) + ordinal + id_offset`` orders rows by
     ``(batch_seq, ordinal)``; callers pick ``id_offset`` so ids lie above the store.
+    Columns named in ``keep`` are passed through. The event's fields are read
+    once, typed once, and only then turned into columns.
     """
     e = F.col("e")
-    parts = usable.select(
-        "batch_seq",
-        "ordinal",
-        "received_at",
-        *ENVELOPE_COLUMNS,
+    base = [*keep, "batch_seq", "ordinal", "received_at", *ENVELOPE_COLUMNS]
+    fields = usable.select(
+        *base,
         F.try_variant_get(_name(e), "$", "string").alias("name"),
-        raw_timestamp(e).alias("raw_ts"),
-        timestamp_ms(e).alias("ts_ms"),
-        J.text_value(J.field(e, "$.params.screen_name")).alias("screen_name"),
-        _duration(e).alias("duration_ms"),
+        _ts(e).alias("ts_v"),
+        J.field(e, "$.params.screen_name").alias("screen_v"),
+        J.field(e, "$.params.duration_ms").alias("duration_v"),
         _residual_properties(e).alias("properties"),
     )
+    typed = fields.select(
+        *base,
+        "name",
+        "properties",
+        "ts_v",
+        "screen_v",
+        "duration_v",
+        J.kind(F.col("ts_v")).alias("ts_kind"),
+        J.kind(F.col("screen_v")).alias("screen_kind"),
+        J.kind(F.col("duration_v")).alias("duration_kind"),
+        F.try_variant_get("ts_v", "$", "string").alias("ts_text"),
+        F.try_variant_get("duration_v", "$", "string").alias("duration_text"),
+    )
+    ts_number = F.col("ts_kind") == "number"
+    ts_text = F.col("ts_text")
+    raw_ts = F.when(ts_number, J.number_text(F.col("ts_v"))).otherwise(ts_text)
+    ts_ms = (
+        F.when(ts_number, F.try_variant_get("ts_v", "$", "double"))
+        .when(ts_text == "", F.lit(0.0))
+        .when(J.is_plain_decimal(ts_text), ts_text.cast("double"))
+    )
+    screen = F.when(F.col("screen_kind") == "string", F.try_variant_get("screen_v", "$", "string")).when(
+        F.col("screen_kind") == "number", J.number_text(F.col("screen_v"))
+    )
+    duration_text = F.col("duration_text")
+    duration = F.when(F.col("duration_kind") == "number", F.try_variant_get("duration_v", "$", "double")).when(
+        (F.col("duration_kind") == "string") & J.is_plain_decimal(duration_text), duration_text.cast("double")
+    )
+    parts = typed.select(
+        *base,
+        "name",
+        "properties",
+        raw_ts.alias("raw_ts"),
+        ts_ms.alias("ts_ms"),
+        screen.alias("screen_name"),
+        duration.alias("duration_ms"),
+    )
     event_id = F.concat_ws(
         "-", "anonymous_id", "session_id", "raw_ts", "name", F.col("ordinal").cast("string")
     )
     arrival = F.shiftleft(F.col("batch_seq"), ORDINAL_BITS) + F.col("ordinal") + F.lit(id_offset)
     return parts.select(
+        *keep,
         "batch_seq",
         F.col("ordinal").cast("int").alias("ordinal"),
         arrival.alias("id"),
@@ -319,6 +356,30 @@ def event_rows(usable: DataFrame, id_offset: int = 0) -> DataFrame:
     )
 
 
+def landed_rows(parsed: DataFrame, id_offset: int = 0) -> DataFrame:
+    """From parsed batches: one row per usable event, plus one row (with a null
+    ``ordinal``) for every batch that has none.
+
+    Every row carries its batch's ``status`` and ``received`` count, so both
+    the receipts and the candidate events come from this single table.
+    """
+    received = F.when(F.col("status") == "ok", F.size("usable")).cast("int")
+    exploded = parsed.select(
+        "batch_seq",
+        "received_at",
+        "status",
+        received.alias("received"),
+        *ENVELOPE_COLUMNS,
+        F.posexplode_outer("usable").alias("ordinal", "e"),
+    )
+    return event_rows(exploded, id_offset, keep=("status", "received"))
+
+
+def receipts_of_landed(landed: DataFrame) -> DataFrame:
+    first_rows = landed.where(F.col("ordinal").isNull() | (F.col("ordinal") == 0))
+    return first_rows.select("batch_seq", "status", "received").dropDuplicates(["batch_seq"])
+
+
 def candidate_events(batches: DataFrame, id_offset: int = 0) -> DataFrame:
     """Every usable event of every ``ok`` landing row, as a store row plus its position."""
     return event_rows(usable_events(parse_batches(batches)), id_offset)
@@ -382,7 +443,7 @@ def not_in_store(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool
 
     With ``broadcast_keys`` the (size-checked) candidate keys are broadcast to
     the store scan to find the few stored keys that collide, so the store is
-    read but never shuffled; otherwise a shuffled anti join is used.
+    read (one column) but never shuffled; otherwise a shuffled anti join is used.
     """
     store_keys = stored.select("event_id")
     if broadcast_keys:
@@ -392,8 +453,16 @@ def not_in_store(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool
 
 
 def dedupe_events(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """First arrival of each key within the candidates and against the whole store, across apps."""
-    return not_in_store(first_arrivals(candidates), stored, broadcast_keys)
+    """First arrival of each key within the candidates and against the whole store, across apps.
+
+    The stored keys that collide are found from the raw candidate keys (the
+    same key set as the first arrivals), so the window runs once.
+    """
+    store_keys = stored.select("event_id")
+    if broadcast_keys:
+        keys = F.broadcast(candidates.select("event_id").distinct())
+        store_keys = store_keys.join(keys, "event_id", "left_semi")
+    return first_arrivals(candidates).join(store_keys, "event_id", "left_anti")
 
 
 def duplicate_drops(candidates: DataFrame, stored: DataFrame, receipts: DataFrame) -> DataFrame:

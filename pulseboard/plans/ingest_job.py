@@ -2,15 +2,18 @@
 
 Steps:
 
-1. Parse every landing row once and write the parsed batches (envelope text
-   and usable events, no payload) to a staging table. This is the only pass
-   over the raw bodies and it cuts the lineage, so a lost executor recomputes
-   from staged data rather than re-parsing.
+1. Parse every landing row once and write the parsed batches (status,
+   envelope text, usable events; no payload). This is the only pass over the
+   raw bodies and it cuts the lineage, so a lost executor recomputes from
+   staged data rather than re-parsing. Then write the landed rows: a row per
+   usable event with its store columns, plus a row per batch without usable
+   events, each with its batch's status and delivered count. Ids are
+   ``(batch_seq << 20) + ordinal``, shifted above the store when needed.
 2. Write one receipt per batch (status and delivered count).
-3. Explode usable events into store rows, keep the first arrival of each key
-   and drop keys already stored. When the candidates are few enough their keys
-   are broadcast into the store scan, so the store is read (one column) but
-   never shuffled; a full replay falls back to a shuffled anti join.
+3. Keep the first arrival of each key and drop keys already stored. When the
+   candidates are few enough their keys are broadcast into the store scan, so
+   the store is read (one column) but never shuffled; a full replay falls back
+   to a shuffled anti join.
 4. Materialise the new rows, then append them to the store. Rows are computed
    before the append, so the deduplication never sees its own output, and a
    rerun after a failure appends nothing twice.
@@ -34,74 +37,52 @@ BROADCAST_KEY_LIMIT = 2_000_000
 class IngestResult:
     new_rows: DataFrame
     receipts: DataFrame
-    staged: DataFrame
-
-
-def stage_batches(batches: DataFrame, path: str) -> DataFrame:
-    """Parses landing rows once and writes the parsed form; returns it read back."""
-    ingest.parse_batches(batches).write.mode("overwrite").parquet(path)
-    return batches.sparkSession.read.parquet(path)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
     return store.store_exists(spark, f"{path}/_SUCCESS")
 
 
-def ingest_staged(
+def ingest_batches(
     spark: SparkSession,
-    staged: DataFrame,
+    batches: DataFrame,
     store_path: str,
     work_dir: str,
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> IngestResult:
-    """Deduplicates the staged batches against the store and appends the new rows.
+    """Validates, flattens, normalises and deduplicates landing batches into the store.
 
+    ``work_dir`` receives the staging tables and the receipts; the store gets
+    only an append. Running it again over the same batches appends nothing.
     When ``work_dir`` already holds a complete set of new rows from an earlier
     attempt (a retried micro-batch), those rows are reused and only the ones
     not yet in the store are appended, so a retry neither loses nor repeats rows.
     """
-    receipts_path = f"{work_dir}/receipts"
-    ingest.ingest_receipts_of(staged).write.mode("overwrite").parquet(receipts_path)
-    receipts = spark.read.parquet(receipts_path)
-
     stored = store.read_events(spark, store_path)
+    receipts_path = f"{work_dir}/receipts"
     new_path = f"{work_dir}/new_rows"
-    if _complete(spark, new_path):
+    if _complete(spark, new_path) and _complete(spark, receipts_path):
         materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
-        missing = ingest.not_in_store(materialised, stored, broadcast_keys=True)
         missing_path = f"{work_dir}/retry_rows"
-        missing.write.mode("overwrite").parquet(missing_path)
+        ingest.not_in_store(materialised, stored, broadcast_keys=True).write.mode("overwrite").parquet(missing_path)
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
-        return IngestResult(new_rows=materialised, receipts=receipts, staged=staged)
-
-    stats = staged.where(F.col("status") == "ok").agg(
-        F.min("batch_seq").alias("min_seq"), F.sum(F.size("usable")).alias("n")
-    ).first()
-    offset = ingest.arrival_offset(stats.min_seq, store.max_event_id(stored))
-    candidates = ingest.event_rows(ingest.usable_events(staged), offset)
-    n_candidates = stats.n or 0
+        return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
+
+    min_seq = batches.agg(F.min("batch_seq")).first()[0]
+    offset = ingest.arrival_offset(min_seq, store.max_event_id(stored))
+    parsed_path, landed_path = f"{work_dir}/parsed", f"{work_dir}/landed"
+    ingest.parse_batches(batches).write.mode("overwrite").parquet(parsed_path)
+    ingest.landed_rows(spark.read.parquet(parsed_path), offset).write.mode("overwrite").parquet(landed_path)
+    landed = spark.read.parquet(landed_path)
+
+    ingest.receipts_of_landed(landed).write.mode("overwrite").parquet(receipts_path)
+    candidates = landed.where(F.col("ordinal").isNotNull())
+    n_candidates = candidates.count()
     new_rows = ingest.dedupe_events(candidates, stored, broadcast_keys=n_candidates <= broadcast_key_limit)
-
     ingest.store_rows(new_rows).write.mode("overwrite").parquet(new_path)
     materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
     store.append_events(materialised, store_path)
-    return IngestResult(new_rows=materialised, receipts=receipts, staged=staged)
-
-
-def ingest_batches(
-    spark: SparkSession,
-    batches: DataFrame,
-    store_path: str,
-    work_dir: str,
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
-) -> IngestResult:
-    """Validates, flattens, normalises and deduplicates landing batches into the store.
-
-    ``work_dir`` receives the staging tables and the receipts; the store gets
-    only an append. Running it again over the same batches appends nothing.
-    """
-    staged = stage_batches(batches, f"{work_dir}/parsed")
-    return ingest_staged(spark, staged, store_path, work_dir, broadcast_key_limit)
+    return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
 
 
 def rebuild_store(spark: SparkSession, batches: DataFrame, store_path: str, work_dir: str) -> IngestResult:

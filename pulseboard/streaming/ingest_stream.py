@@ -34,8 +34,7 @@ def start_ingest_stream(
 
     def ingest_micro_batch(df: DataFrame, batch_id: int) -> None:
         folder = batch_folder(work_root, batch_id)
-        staged = ingest_job.stage_batches(landing.spread_landing(df), f"{folder}/parsed")
-        ingest_job.ingest_staged(spark, staged, store_path, folder)
+        ingest_job.ingest_batches(spark, landing.spread_landing(df), store_path, folder)
 
     writer = raw.writeStream.foreachBatch(ingest_micro_batch).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger)])
