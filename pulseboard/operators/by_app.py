@@ -151,7 +151,7 @@ def approx_funnel_by_app(events: DataFrame, steps: DataFrame, rsd: float = APPRO
     )
 
 
-# Reference SQL over the same tables for each per-app metric, used by the tests.
+# Equivalent SQL over the same tables for each per-app metric, used by the tests.
 KPIS_BY_APP_SQL = """
 SELECT app_slug, count(*)::BIGINT AS total, count(DISTINCT session_id)::BIGINT AS sessions,
        count(DISTINCT anonymous_id)::BIGINT AS users

@@ -122,7 +122,7 @@ def list_apps(events: DataFrame) -> DataFrame:
     return events.where(F.col("app_slug").isNotNull()).select("app_slug").distinct().orderBy("app_slug")
 
 
-# Reference SQL over the same tables for each metric, used by the tests.
+# Equivalent SQL over the same tables for each metric, used by the tests.
 TOTAL_EVENTS_SQL = "SELECT count(*)::BIGINT AS total FROM event_log"
 UNIQUE_SESSIONS_SQL = "SELECT count(DISTINCT session_id)::BIGINT AS sessions FROM event_log"
 UNIQUE_USERS_SQL = "SELECT count(DISTINCT anonymous_id)::BIGINT AS users FROM event_log"

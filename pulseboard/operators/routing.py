@@ -65,7 +65,7 @@ def subscriber_feeds(events: DataFrame, subscriptions: DataFrame, n: int = 200)
     return latest_per_route(events, n).join(subs, ["follows_all", "route_app"]).select("subscriber_id", "id", "event_id")
 
 
-# Reference SQL over the same tables for routing, used by the tests.
+# Equivalent SQL over the same tables for routing, used by the tests.
 _ROUTED_SQL = """
 SELECT s.subscriber_id, e.id, e.event_id, e.app_slug
 FROM event_log e JOIN subscriptions s

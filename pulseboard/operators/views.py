@@ -252,7 +252,7 @@ def event_properties(events: DataFrame) -> DataFrame:
     return labelled.select("event_id", "key", "label", "value")
 
 
-# Reference SQL over the same tables for each view, used by the tests.
+# Equivalent SQL over the same tables for each view, used by the tests.
 _CATEGORIZED_SQL = """
 SELECT e.*, coalesce(t.category, 'Other') AS category, coalesce(t.category_no, 8)::INTEGER AS category_no
 FROM event_log e LEFT JOIN event_taxonomy t ON t.event_type = e.event_type"""

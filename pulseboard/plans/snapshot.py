@@ -24,8 +24,19 @@ def _ordered(part: str, sort_key, value):
     return F.transform(F.sort_array(picked), lambda x: x["v"])
 
 
-def snapshot_parts(events: DataFrame, last_step: str, step_names: list[str], keys: list[str], recent_n: int) -> DataFrame:
-    """Stacked rows of every snapshot part per scope (``keys``), tagged by ``part``."""
+def snapshot_parts(
+    events: DataFrame,
+    last_step: str,
+    step_names: list[str],
+    keys: list[str],
+    recent_n: int,
+    app_source: DataFrame | None = None,
+) -> DataFrame:
+    """Stacked rows of every snapshot part per scope (``keys``), tagged by ``part``.
+
+    With ``app_source`` (single scope only) the distinct apps of that table are
+    stacked too, so the app list folds into the same aggregate.
+    """
     kpi = events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_distinct("session_id").alias("sessions"),
@@ -46,6 +57,8 @@ def snapshot_parts(events: DataFrame, last_step: str, step_names: list[str], key
     latest = events.select(*keys, "id", "event_id")
     recent = by_app.latest_per_group(latest, keys, recent_n) if keys else latest.orderBy(F.desc("id")).limit(recent_n)
     parts = [("kpi", kpi), ("type", types), ("screen", screens), ("funnel", funnel), ("recent", recent)]
+    if app_source is not None:
+        parts.append(("app", by_app.with_app(app_source).select(F.col("app_slug").alias("app_name")).distinct()))
     stacked = None
     for name, part in parts:
         tagged = part.withColumn("part", F.lit(name))
@@ -53,7 +66,9 @@ def snapshot_parts(events: DataFrame, last_step: str, step_names: list[str], key
     return stacked
 
 
-def fold_parts(stacked: DataFrame, step_names: list[str], keys: list[str], recent_field: str) -> DataFrame:
+def fold_parts(
+    stacked: DataFrame, step_names: list[str], keys: list[str], recent_field: str, with_apps: bool = False
+) -> DataFrame:
     """One snapshot row per scope from the stacked parts (without the app list)."""
     folded = stacked.groupBy(*keys).agg(
         F.max("total").alias("total"),
@@ -66,6 +81,8 @@ def fold_parts(stacked: DataFrame, step_names: list[str], keys: list[str], recen
                  F.struct("screen_name", "avg_sec", "views")).alias("screens__"),
         F.collect_list(F.when(F.col("part") == "funnel", F.struct("step", "step_sessions"))).alias("funnel__"),
         _ordered("recent", -F.col("id"), F.col(recent_field)).alias("recent__"),
+        *([F.sort_array(F.collect_list(F.when(F.col("part") == "app", F.col("app_name")))).alias("apps")]
+          if with_apps else []),
     )
     funnel_names = F.array(*[F.lit(s) for s in step_names])
 
@@ -90,6 +107,7 @@ def fold_parts(stacked: DataFrame, step_names: list[str], keys: list[str], recen
         purchases.alias("purchase_sessions"),
         F.when(sessions > 0, purchases.cast("double") / sessions * 100).otherwise(F.lit(0.0)).alias("conversion_rate"),
         F.col("recent__").alias("recent_" + recent_field + "s"),
+        *(["apps"] if with_apps else []),
     )
 
 
@@ -114,8 +132,8 @@ def stats_snapshot(
     ``event_id``). The app list always covers the whole store.
     """
     step_names = [s for _, s, _ in dims.funnel_steps(steps)]
-    stacked = snapshot_parts(for_app(events, app), step_names[-1], step_names, [], recent_n)
-    return _with_apps(fold_parts(stacked, step_names, [], recent_field), events)
+    stacked = snapshot_parts(for_app(events, app), step_names[-1], step_names, [], recent_n, app_source=events)
+    return fold_parts(stacked, step_names, [], recent_field, with_apps=True)
 
 
 def snapshots_by_app(events: DataFrame, steps: DataFrame, recent_n: int = RECENT_N) -> DataFrame:
@@ -133,7 +151,7 @@ def snapshots_by_app(events: DataFrame, steps: DataFrame, recent_n: int = RECENT
 SNAPSHOT_COLUMNS = [f.name for f in schema.SNAPSHOT_SCHEMA]
 
 
-# Reference SQL of the all-apps snapshot over the same tables, used by the tests.
+# Equivalent SQL of the all-apps snapshot over the same tables, used by the tests.
 STATS_SNAPSHOT_SQL = """
 WITH types AS (SELECT event_type, count(*)::BIGINT AS n FROM event_log GROUP BY event_type),
 screens AS (

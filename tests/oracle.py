@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables and compare with Spark results."""
+"""Run equivalent SQL in DuckDB over the Parquet tables and compare with Spark results."""
 
 import datetime as dt
 import math

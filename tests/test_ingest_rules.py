@@ -11,7 +11,7 @@ from pulseboard.operators import ingest
 from pulseboard.plans import ingest_job
 from pulseboard.sources import store, tables
 
-from . import ingest_reference as ref
+from . import ingest_rules as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
