@@ -231,7 +231,7 @@ def usable_events(parsed: DataFrame) -> DataFrame:
     ``usable`` is null unless the batch is ``ok``. The outer explode plus a
     filter on its output keeps every predicate above the generator: a filter on
     ``usable`` itself (written or inferred for a plain explode) would be pushed
-    below the parse and repeat it for every reference.
+    below the parse and repeat it once per dependent column.
     """
     exploded = parsed.select(
         "batch_seq", "received_at", *ENVELOPE_COLUMNS, F.posexplode_outer("usable").alias("ordinal", "e")
