@@ -465,10 +465,22 @@ def dedupe_events(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool
     return first_arrivals(candidates).join(store_keys, "event_id", "left_anti")
 
 
+def colliding_store_keys(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct stored keys that also occur among the candidates.
+
+    Only the store's ``event_id`` column is read, and only colliding keys
+    leave the scan's join; the planner broadcasts the candidate keys when its
+    size estimate allows.
+    """
+    keys = candidates.select("event_id").distinct()
+    return stored.select("event_id").join(keys, "event_id", "left_semi").distinct()
+
+
 def duplicate_drops(candidates: DataFrame, stored: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per accepted batch: delivered, stored, dropped as stored history, dropped as earlier new events."""
     distinct_rows = candidates.select("batch_seq", "ordinal", "event_id").dropDuplicates(["batch_seq", "ordinal"])
-    in_store = distinct_rows.join(stored.select("event_id").distinct().withColumn("in_store__", F.lit(True)), "event_id", "left")
+    colliding = colliding_store_keys(candidates, stored).withColumn("in_store__", F.lit(True))
+    in_store = distinct_rows.join(colliding, "event_id", "left")
     earliest = Window.partitionBy("event_id").orderBy("batch_seq", "ordinal")
     flagged = in_store.withColumn("first__", F.row_number().over(earliest) == 1)
     per_batch = flagged.groupBy("batch_seq").agg(
@@ -488,11 +500,13 @@ def key_collisions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Event keys seen under two or more apps, with the app whose arrival the store keeps.
 
     Store rows rank before every candidate; among candidates the smallest
-    ``(batch_seq, ordinal)`` wins. Stored rows and candidates are stacked and
-    grouped once by key; the per-key app set is bounded by the number of apps
+    ``(batch_seq, ordinal)`` wins. Only stored rows whose key is among the
+    candidates take part (a key seen only in the store has one app). Stored
+    rows and candidates are stacked and grouped once by key; the per-key app set is bounded by the number of apps
     and is combined on the map side before the shuffle.
     """
-    stored_rows = stored.select(
+    candidate_keys = candidates.select("event_id").distinct()
+    stored_rows = stored.join(candidate_keys, "event_id", "left_semi").select(
         "event_id", "app_slug", F.lit(0).alias("src"), F.col("id").alias("k1"), F.lit(0).cast("int").alias("k2")
     )
     new_rows = candidates.select(

@@ -112,9 +112,23 @@ def conversion_rate(purchase_col: str, sessions_col: str):
     )
 
 
+def newest_ids_from(events: DataFrame, n: int) -> int | None:
+    """Smallest id among the ``n`` largest, read from the ``id`` column alone."""
+    return events.select("id").orderBy(F.desc("id")).limit(n).agg(F.min("id")).first()[0]
+
+
 def recent_events(events: DataFrame, app: str | None = None, n: int = 100) -> DataFrame:
-    """The ``n`` rows that arrived last (largest id), newest first."""
-    return for_app(events, app).orderBy(F.desc("id")).limit(n)
+    """The ``n`` rows that arrived last (largest id), newest first.
+
+    The cut-off id is found from the ``id`` column alone and then applied as a
+    literal filter, which Parquet pushes down: appends hold only newer ids, so
+    files and row groups of older data are skipped instead of read in full.
+    """
+    selected = for_app(events, app)
+    cutoff = newest_ids_from(selected, n)
+    if cutoff is not None:
+        selected = selected.where(F.col("id") >= F.lit(cutoff))
+    return selected.orderBy(F.desc("id")).limit(n)
 
 
 def list_apps(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from .. import defaults
 from ..functions import json as J
 from ..functions.text import iso_utc, labelize, ms_to_seconds_1dp
 from . import dims
-from .metrics import for_app, funnel
+from .metrics import for_app, funnel, recent_events
 
 
 def _taxonomy(taxonomy: DataFrame) -> DataFrame:
@@ -160,8 +160,7 @@ def event_feed(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def recent_feed(events: DataFrame, app: str | None = None, n: int = 100) -> DataFrame:
     """Feed rows of the ``n`` latest arrivals with their id, newest first."""
-    latest = for_app(events, app).orderBy(F.desc("id")).limit(n)
-    return event_feed(latest, keep=("id",))
+    return event_feed(recent_events(events, app, n), keep=("id",))
 
 
 # Fields of the event detail view, in display order: (number, label).

@@ -29,8 +29,8 @@ from ..operators import ingest
 from ..sources import store
 
 # Candidate events up to this count have their keys broadcast into the store
-# scan (about 100 bytes per key, so at most a few hundred MB per executor).
-BROADCAST_KEY_LIMIT = 2_000_000
+# scan (about 120 bytes per key, so at most about 120 MB per executor).
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 @dataclass

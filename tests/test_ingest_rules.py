@@ -69,3 +69,71 @@ def test_keep_valid_events_raw_timestamps(spark, case):
     data_dir, _, candidates, _ = case
     got = {(r.batch_seq, r.ordinal): (r.name, r.raw_timestamp) for r in ingest.keep_valid_events(tables.load(spark, data_dir, "batches")).collect()}
     assert got == {(c["batch_seq"], c["ordinal"]): (c["event_type"], c["raw_timestamp"]) for c in candidates}
+
+
+def _stored_rows(data_dir):
+    con = duckdb.connect()
+    return con.execute(f"SELECT event_id, app_slug FROM read_parquet('{data_dir}/event_log.parquet')").fetchall()
+
+
+def test_duplicate_drops_match(spark, case):
+    data_dir, receipts, candidates, _ = case
+    stored = {e for e, _ in _stored_rows(data_dir)}
+    seen, per_batch = set(), {}
+    for row in sorted(candidates, key=lambda r: (r["batch_seq"], r["ordinal"])):
+        counts = per_batch.setdefault(row["batch_seq"], [0, 0, 0])
+        if row["event_id"] in stored:
+            counts[1] += 1
+        elif row["event_id"] in seen:
+            counts[2] += 1
+        else:
+            counts[0] += 1
+            seen.add(row["event_id"])
+    expected = {
+        seq: (received, *per_batch.get(seq, [0, 0, 0]))
+        for seq, (status, received) in receipts.items() if status == "ok"
+    }
+    batches = tables.load(spark, data_dir, "batches")
+    got = ingest.duplicate_drops(
+        ingest.candidate_events(batches), tables.load(spark, data_dir, "event_log"), ingest.ingest_receipts(batches)
+    ).collect()
+    assert {r.batch_seq: (r.received, r.stored, r.dropped_in_store, r.dropped_in_input) for r in got} == expected
+
+
+def test_key_collisions_match(spark, case):
+    data_dir, _, candidates, _ = case
+    apps, kept = {}, {}
+    for event_id, app in _stored_rows(data_dir):
+        apps.setdefault(event_id, set()).add(app)
+        kept[event_id] = app
+    for row in sorted(candidates, key=lambda r: (r["batch_seq"], r["ordinal"])):
+        apps.setdefault(row["event_id"], set()).add(row["app_slug"])
+        kept.setdefault(row["event_id"], row["app_slug"])
+    expected = {}
+    for event_id, names in apps.items():
+        named = sorted(a for a in names if a is not None)
+        if len(named) >= 2:
+            expected[event_id] = (len(named), named, kept[event_id])
+    got = ingest.key_collisions(
+        ingest.candidate_events(tables.load(spark, data_dir, "batches")), tables.load(spark, data_dir, "event_log")
+    ).collect()
+    assert {r.event_id: (r.n_apps, list(r.apps), r.kept_app) for r in got} == expected
+
+
+def test_batch_level_views_match(spark, case):
+    data_dir, receipts, _, _ = case
+    batches = tables.load(spark, data_dir, "batches")
+    validated = {r.batch_seq: r.status for r in ingest.validate_batches(batches).collect()}
+    assert validated == {
+        seq: ("valid" if status in ("ok", "aborted") else status) for seq, (status, _) in receipts.items()
+    }
+    poisoned = {r.batch_seq for r in ingest.reject_poisoned_batches(batches).collect()}
+    assert poisoned == {seq for seq, (status, _) in receipts.items() if status == "aborted"}
+    quarantined = {r.batch_seq: r.status for r in ingest.quarantine_batches(batches).collect()}
+    assert quarantined == {seq: status for seq, (status, _) in receipts.items() if status != "ok"}
+    summary = {r.status: (r.batches, r.received) for r in ingest.receipt_summary(ingest.ingest_receipts(batches)).collect()}
+    expected = {}
+    for status, received in receipts.values():
+        n, total = expected.get(status, (0, None))
+        expected[status] = (n + 1, (total or 0) + received if status == "ok" else None)
+    assert summary == expected
