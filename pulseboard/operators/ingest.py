@@ -77,7 +77,7 @@ def _bad_params(e: Column) -> Column:
     return J.is_structured(J.field(e, "$.params.screen_name")) | J.is_structured(J.field(e, "$.params.duration_ms"))
 
 
-def parse_batches(batches: DataFrame, keep_payload: bool = False) -> DataFrame:
+def parse_batches(batches: DataFrame, keep_payload: bool = False, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """Per landing row: size, read status, final status, envelope and usable events.
 
     Output columns: ``batch_seq, received_at, [payload,] payload_bytes,
@@ -97,11 +97,11 @@ def parse_batches(batches: DataFrame, keep_payload: bool = False) -> DataFrame:
         "received_at",
         "payload",
         payload_bytes.alias("payload_bytes"),
-        F.when(payload_bytes <= MAX_BODY_BYTES, J.parse_single_json(payload)).alias("doc"),
+        F.when(payload_bytes <= max_bytes, J.parse_single_json(payload)).alias("doc"),
     )
     doc = F.col("doc")
     read_status = (
-        F.when(F.col("payload_bytes") > MAX_BODY_BYTES, "too_large").when(doc.isNull(), "malformed").otherwise("parsed")
+        F.when(F.col("payload_bytes") > max_bytes, "too_large").when(doc.isNull(), "malformed").otherwise("parsed")
     )
     is_object = F.substring(F.trim(payload, F.lit(" \t\n\r")), 1, 1) == "{"
     events = F.try_variant_get(doc, "$.events", "array<variant>")
@@ -163,12 +163,12 @@ def parse_batches(batches: DataFrame, keep_payload: bool = False) -> DataFrame:
     )
 
 
-def read_batches(batches: DataFrame) -> DataFrame:
-    """Size and read status of every distinct batch."""
+def read_batches(batches: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
+    """Size and read status of every distinct batch; bodies over ``max_bytes`` are not parsed."""
     payload_bytes = F.octet_length("payload").cast("bigint")
     parsed_ok = J.parse_single_json(F.col("payload")).isNotNull()
     status = (
-        F.when(payload_bytes > MAX_BODY_BYTES, "too_large").when(~parsed_ok, "malformed").otherwise("parsed")
+        F.when(payload_bytes > max_bytes, "too_large").when(~parsed_ok, "malformed").otherwise("parsed")
     )
     return batches.select(
         "batch_seq", "received_at", payload_bytes.alias("payload_bytes"), status.alias("read_status")

@@ -1,6 +1,7 @@
 """The raw landing table of request bodies: ``(batch_seq, received_at, payload)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schema
 from .store import stream_source_path
@@ -30,3 +31,43 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
+
+
+# Bits of a JSON Lines batch_seq that hold the line number within its file.
+LINE_BITS = 24
+MAX_LANDING_FILES = 10_000_000
+
+
+def read_landing_jsonl(spark: SparkSession, path: str, first_seq: int = 0) -> DataFrame:
+    """Landing rows from JSON Lines files: one request body per line.
+
+    Each file is read whole (one task per file keeps its line order) and split
+    into lines; empty lines are skipped. ``batch_seq`` is
+    ``first_seq + (file_rank << 24) + line_number``, where files rank by
+    modification time, then path, so later files always get larger numbers.
+    ``received_at`` is the file's modification time, to the second. Only the
+    list of file names and times passes through the driver, never the lines.
+    """
+    files = spark.read.format("text").option("wholetext", "true").load(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("value"),
+    )
+    listing = files.select("file_path", "modified").distinct().orderBy("modified", "file_path")
+    names = listing.limit(MAX_LANDING_FILES + 1).collect()
+    if len(names) > MAX_LANDING_FILES:
+        raise ValueError(f"more than {MAX_LANDING_FILES} landing files under {path}")
+    ranks = F.create_map(*[x for rank, row in enumerate(names) for x in (F.lit(row.file_path), F.lit(rank))])
+    lines = files.select(
+        "file_path",
+        "modified",
+        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "payload"),
+    ).where(F.col("payload") != "")
+    seq = F.lit(first_seq) + F.shiftleft(F.element_at(ranks, F.col("file_path")).cast("bigint"), LINE_BITS) + F.col(
+        "line_no"
+    )
+    return lines.select(
+        seq.alias("batch_seq"),
+        F.date_trunc("second", F.col("modified")).alias("received_at"),
+        F.regexp_replace(F.col("payload"), "\r$", "").alias("payload"),
+    )

@@ -6,7 +6,7 @@ from pulseboard import schema
 from pulseboard.operators import ingest
 from pulseboard.sources import store
 
-from .golden import GOLDEN_RECEIVED, GOLDEN_STATUS, GOLDEN_STORED, golden_batches
+from .golden import GOLDEN_PAYLOADS, GOLDEN_RECEIVED, GOLDEN_STATUS, GOLDEN_STORED, golden_batches
 
 
 def test_receipts(spark):
@@ -55,3 +55,24 @@ def test_schema_of_store_rows(spark):
     rows = ingest.store_rows(ingest.candidate_events(golden_batches(spark)))
     assert [f.name for f in rows.schema] == schema.EVENT_COLUMNS
     assert [f.dataType for f in rows.schema] == [f.dataType for f in schema.EVENT_SCHEMA]
+
+
+def test_json_lines_landing(spark, scratch):
+    import os
+    import time
+
+    from pulseboard.sources.batches import read_landing_jsonl
+
+    folder = scratch.replace("file:", "") + "/landing"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/a.jsonl", "w") as f:
+        f.write("\n".join(GOLDEN_PAYLOADS[:4]) + "\n\n")
+    time.sleep(1.1)
+    with open(f"{folder}/b.jsonl", "w") as f:
+        f.write("\r\n".join(GOLDEN_PAYLOADS[4:]) + "\n")
+    landed = read_landing_jsonl(spark, folder, first_seq=1000).orderBy("batch_seq").collect()
+    assert [r.payload for r in landed] == GOLDEN_PAYLOADS
+    seqs = [r.batch_seq for r in landed]
+    assert seqs == sorted(seqs) and len(set(seqs)) == len(seqs) and seqs[0] == 1000
+    got = {r.batch_seq: r.status for r in ingest.ingest_receipts(read_landing_jsonl(spark, folder, 1000)).collect()}
+    assert [got[s] for s in seqs] == [GOLDEN_STATUS[i] for i in range(1, 10)]
