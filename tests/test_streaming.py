@@ -175,3 +175,14 @@ def test_ingest_stream_equals_batch_ingest(spark, data_root):
     assert _rows(got) == _rows(expected)
     receipts = ingest_stream.receipts(spark, f"{root}/work")
     assert receipts.count() == batches.select("batch_seq").distinct().count()
+
+
+def test_route_events_on_a_stream(spark, split_store):
+    data_dir, path = split_store
+    subs = tables.load(spark, data_dir, "subscriptions")
+    out, ckpt = _dirs(spark, "routed")
+    routed = routing.route_events(store.read_event_stream(spark, path, ONE_FILE), subs)
+    (routed.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+     .trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out)
+    assert _rows(got) == _rows(routing.route_events(store.read_events(spark, path), subs))
