@@ -239,8 +239,16 @@ def stamp_arrival(spark, data_dir):
     return ingest.stamp_arrival(_batches(spark, data_dir), store.max_event_id(_events(spark, data_dir)))
 
 
+def _staged_candidates(spark, data_dir):
+    """Candidate events written once to the shared folder, so reports that read
+    them twice (keys and rows) parse the landing table only once."""
+    path = workspace.new_folder(spark, "candidates")
+    ingest.candidate_events(_batches(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dedupe_events(spark, data_dir):
-    candidates = ingest.candidate_events(_batches(spark, data_dir))
+    candidates = _staged_candidates(spark, data_dir)
     return ingest.dedupe_events(candidates, _events(spark, data_dir)).select("batch_seq", "ordinal", "event_id")
 
 
@@ -262,12 +270,12 @@ def quarantine_batches(spark, data_dir):
 def duplicate_drops(spark, data_dir):
     batches = _batches(spark, data_dir)
     return ingest.duplicate_drops(
-        ingest.candidate_events(batches), _events(spark, data_dir), ingest.ingest_receipts(batches)
+        _staged_candidates(spark, data_dir), _events(spark, data_dir), ingest.ingest_receipts(batches)
     )
 
 
 def key_collisions(spark, data_dir):
-    return ingest.key_collisions(ingest.candidate_events(_batches(spark, data_dir)), _events(spark, data_dir))
+    return ingest.key_collisions(_staged_candidates(spark, data_dir), _events(spark, data_dir))
 
 
 def rebuild_store(spark, data_dir):
