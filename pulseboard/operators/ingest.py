@@ -260,14 +260,6 @@ def _envelope_columns(doc: Column) -> dict[str, Column]:
     return cols
 
 
-def _duration(e: Column) -> Column:
-    d = J.field(e, "$.params.duration_ms")
-    text = F.try_variant_get(d, "$", "string")
-    return F.when(J.kind(d) == "number", F.try_variant_get(d, "$", "double")).when(
-        (J.kind(d) == "string") & J.is_plain_decimal(text), text.cast("double")
-    )
-
-
 def _residual_properties(e: Column) -> Column:
     params = F.try_variant_get(e, "$.params", "map<string,variant>")
     rest = F.map_filter(params, lambda k, _: ~k.isin(*PROMOTED_PARAMS))
@@ -477,16 +469,24 @@ def colliding_store_keys(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def duplicate_drops(candidates: DataFrame, stored: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per accepted batch: delivered, stored, dropped as stored history, dropped as earlier new events."""
-    distinct_rows = candidates.select("batch_seq", "ordinal", "event_id").dropDuplicates(["batch_seq", "ordinal"])
+    """Per accepted batch: delivered, stored, dropped as stored history, dropped as earlier new events.
+
+    The first arrival per key is a partial (map-side combined) minimum, joined
+    back to the candidate rows on the key; a hot key makes a skewed join
+    partition, which adaptive execution splits, rather than one task sorting it.
+    """
+    keyed = candidates.select("batch_seq", "ordinal", "event_id").dropDuplicates(["batch_seq", "ordinal"])
+    first = keyed.groupBy("event_id").agg(F.min(F.struct("batch_seq", "ordinal")).alias("first__"))
     colliding = colliding_store_keys(candidates, stored).withColumn("in_store__", F.lit(True))
-    in_store = distinct_rows.join(colliding, "event_id", "left")
-    earliest = Window.partitionBy("event_id").orderBy("batch_seq", "ordinal")
-    flagged = in_store.withColumn("first__", F.row_number().over(earliest) == 1)
+    flagged = keyed.join(first, "event_id").join(colliding, "event_id", "left").select(
+        "batch_seq",
+        F.col("in_store__").isNotNull().alias("in_store"),
+        (F.struct("batch_seq", "ordinal") == F.col("first__")).alias("is_first"),
+    )
     per_batch = flagged.groupBy("batch_seq").agg(
-        F.sum(F.when(F.col("in_store__").isNull() & F.col("first__"), 1).otherwise(0)).alias("stored"),
-        F.sum(F.when(F.col("in_store__").isNotNull(), 1).otherwise(0)).alias("dropped_in_store"),
-        F.sum(F.when(F.col("in_store__").isNull() & ~F.col("first__"), 1).otherwise(0)).alias("dropped_in_input"),
+        F.sum(F.when(~F.col("in_store") & F.col("is_first"), 1).otherwise(0)).alias("stored"),
+        F.sum(F.when(F.col("in_store"), 1).otherwise(0)).alias("dropped_in_store"),
+        F.sum(F.when(~F.col("in_store") & ~F.col("is_first"), 1).otherwise(0)).alias("dropped_in_input"),
     )
     ok = receipts.where(F.col("status") == "ok").select("batch_seq", F.col("received").cast("bigint").alias("received"))
     return ok.join(per_batch, "batch_seq", "left").select(
