@@ -136,15 +136,58 @@ def stats_snapshot(
     return fold_parts(stacked, step_names, [], recent_field, with_apps=True)
 
 
+def _both_scopes(df: DataFrame, extra: list[str], *aggs) -> DataFrame:
+    """``aggs`` per ``(app_slug, *extra)`` and per ``extra`` over all apps, in one aggregate.
+
+    Grouping sets evaluate both scopes from one scan; ``is_all`` marks the
+    all-apps rows, and the per-app group of rows without an app is dropped.
+    """
+    grouped = df.groupingSets([["app_slug", *extra], extra], "app_slug", *extra).agg(
+        *aggs, (F.grouping("app_slug") == 1).alias("is_all")
+    )
+    return grouped.where(F.col("is_all") | F.col("app_slug").isNotNull())
+
+
 def snapshots_by_app(events: DataFrame, steps: DataFrame, recent_n: int = RECENT_N) -> DataFrame:
-    """The all-apps snapshot (``app_slug`` null) and one snapshot per app, as one table."""
+    """The all-apps snapshot (``app_slug`` null) and one snapshot per app, as one table.
+
+    Every part is computed for both scopes by one grouping-sets aggregate, so
+    the store is scanned once per part rather than once per part and scope.
+    """
     step_names = [s for _, s, _ in dims.funnel_steps(steps)]
-    whole = fold_parts(snapshot_parts(events, step_names[-1], step_names, [], recent_n), step_names, [], "id")
-    per_app = fold_parts(
-        snapshot_parts(by_app.with_app(events), step_names[-1], step_names, ["app_slug"], recent_n),
-        step_names, ["app_slug"], "id",
+    last_step = step_names[-1]
+    kpi = _both_scopes(
+        events,
+        [],
+        F.count(F.lit(1)).alias("total"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("anonymous_id").alias("users"),
+        F.count_distinct(F.when(F.col("event_type") == last_step, F.col("session_id"))).alias("purchase_sessions"),
+    )
+    types = _both_scopes(events, ["event_type"], F.count(F.lit(1)).alias("count"))
+    screens = _both_scopes(
+        screen_exits(events),
+        ["screen_name"],
+        ms_to_seconds_1dp(F.avg("duration_ms")).alias("avg_sec"),
+        F.count(F.lit(1)).alias("views"),
+    )
+    funnel = _both_scopes(
+        events.where(F.col("event_type").isin(step_names)).withColumnRenamed("event_type", "step"),
+        ["step"],
+        F.count_distinct("session_id").alias("step_sessions"),
     )
-    rows = whole.select(F.lit(None).cast("string").alias("app_slug"), "*").unionByName(per_app)
+    latest = events.select("app_slug", "id", "event_id")
+    recent = by_app.latest_per_group(by_app.with_app(latest), ["app_slug"], recent_n).withColumn(
+        "is_all", F.lit(False)
+    ).unionByName(
+        latest.orderBy(F.desc("id")).limit(recent_n).withColumn("app_slug", F.lit(None).cast("string"))
+        .withColumn("is_all", F.lit(True))
+    )
+    stacked = None
+    for name, part in [("kpi", kpi), ("type", types), ("screen", screens), ("funnel", funnel), ("recent", recent)]:
+        tagged = part.withColumn("part", F.lit(name))
+        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+    rows = fold_parts(stacked, step_names, ["is_all", "app_slug"], "id").drop("is_all")
     return _with_apps(rows, events)
 
 
