@@ -155,10 +155,10 @@ def test_ingest_stream_equals_batch_ingest(spark, data_root):
 
     data_dir = os.path.join(data_root, "sf0.01")
     batches = tables.load(spark, data_dir, "batches")
+    lo, hi = batches.agg(F.min("batch_seq"), F.max("batch_seq")).first()
+    cut = lo + (hi - lo) // 2
     landing = workspace.new_folder(spark, "landing")
-    _write_in_parts(batches, landing, 4, key="batch_seq")
-    # One landed row is delivered again in a later file.
-    batches.orderBy("batch_seq").limit(3).write.mode("append").parquet(landing)
+    _write_in_parts(batches.where(F.col("batch_seq") <= cut), landing, 2, key="batch_seq")
 
     batch_store = workspace.new_folder(spark, "batch-store")
     store.append_events(tables.load(spark, data_dir, "event_log"), batch_store)
@@ -167,12 +167,20 @@ def test_ingest_stream_equals_batch_ingest(spark, data_root):
     stream_store = workspace.new_folder(spark, "stream-store")
     store.append_events(tables.load(spark, data_dir, "event_log"), stream_store)
     root = workspace.new_folder(spark, "ingest-stream")
-    for _ in range(2):
+
+    def run():
         ingest_stream.start_ingest_stream(
-            spark, landing, stream_store, f"{root}/work", f"{root}/checkpoint", AVAILABLE_NOW, max_files_per_trigger=2
+            spark, landing, stream_store, f"{root}/work", f"{root}/checkpoint", AVAILABLE_NOW, max_files_per_trigger=1
         ).await_termination()
+
+    run()
+    # More batches land after the stop; one early batch is delivered again.
+    _write_in_parts(batches.where(F.col("batch_seq") > cut), landing, 2, key="batch_seq")
+    batches.orderBy("batch_seq").limit(3).write.mode("append").parquet(landing)
+    run()
     got = ingest_stream.appended_rows(spark, f"{root}/work")
     assert _rows(got) == _rows(expected)
+    assert store.read_events(spark, stream_store).count() == tables.load(spark, data_dir, "event_log").count() + got.count()
     receipts = ingest_stream.receipts(spark, f"{root}/work")
     assert receipts.count() == batches.select("batch_seq").distinct().count()
 
