@@ -13,6 +13,17 @@ from pyspark.sql import SparkSession
 
 from . import jobs
 
+# Session defaults for these jobs: adaptive execution with skew-join splitting,
+# and RocksDB for the unbounded (exact distinct) streaming state.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.enabled": "false",
+}
+
 
 def main() -> None:
     names = sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and not n.startswith("_")
@@ -25,7 +36,10 @@ def main() -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     args = parser.parse_args()
 
-    spark = SparkSession.builder.appName(f"pulseboard-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pulseboard-{args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     job = getattr(jobs, args.job)
     kwargs = {"app": args.app} if "app" in inspect.signature(job).parameters and args.app is not None else {}
     result = job(spark, args.data, **kwargs)

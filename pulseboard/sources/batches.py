@@ -35,7 +35,9 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 # Bits of a JSON Lines batch_seq that hold the line number within its file.
 LINE_BITS = 24
-MAX_LANDING_FILES = 10_000_000
+# File ranks ship to every task as a literal map, so one read takes at most
+# this many files; read a large landing zone one window (say an hour) at a time.
+MAX_LANDING_FILES = 100_000
 
 
 def read_landing_jsonl(spark: SparkSession, path: str, first_seq: int = 0) -> DataFrame:
