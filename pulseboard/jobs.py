@@ -86,6 +86,11 @@ def stats_snapshot(spark, data_dir, app=None):
     return snapshot.stats_snapshot(_events(spark, data_dir), _t(spark, data_dir, "funnel_steps"), app)
 
 
+def snapshot_document(spark, data_dir, app=None):
+    """The statistics snapshot as one JSON document in the dashboard's response shape."""
+    return snapshot.snapshot_document(_events(spark, data_dir), _t(spark, data_dir, "funnel_steps"), app)
+
+
 # Derived views.
 
 def categorize(spark, data_dir):

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema
-from ..functions.text import ms_to_seconds_1dp
+from ..functions.text import iso_utc, ms_to_seconds_1dp
 from ..operators import by_app, dims
-from ..operators.metrics import for_app, screen_exits
+from ..operators.metrics import for_app, recent_events, screen_exits
 
 RECENT_N = 100
 
@@ -224,3 +224,48 @@ SELECT kpi.total, kpi.sessions, kpi.users,
   coalesce((SELECT list(DISTINCT app_slug ORDER BY app_slug) FROM event_log WHERE app_slug IS NOT NULL), [])
     AS apps
 FROM kpi"""
+
+
+def snapshot_document(
+    events: DataFrame, steps: DataFrame, app: str | None = None, recent_n: int = RECENT_N
+) -> DataFrame:
+    """The statistics snapshot as one JSON document per request, in the dashboard's shape.
+
+    One row, column ``document``: ``total, sessions, users, byType[{event_type,
+    count}], screenTime[{screen_name, avg_sec, views}], funnel[{step,
+    sessions}], purchaseSessions, conversionRate, recent[full rows, newest
+    first], apps``. Timestamps in ``recent`` are ISO-8601 UTC text.
+    """
+    snap = stats_snapshot(events, steps, app, recent_n)
+    fields = [
+        iso_utc(F.col(c)).alias(c) if c in ("timestamp", "received_at") else F.col(c)
+        for c in schema.EVENT_COLUMNS
+    ]
+    recent = recent_events(events, app, recent_n).select(F.struct(*fields).alias("row"), "id")
+    recent_rows = recent.agg(
+        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("id")).alias("k"), F.col("row").alias("v")))),
+                    lambda x: x["v"]).alias("recent")
+    )
+    by_type = F.arrays_zip(F.col("type_names").alias("event_type"), F.col("type_counts").alias("count"))
+    screen_time = F.arrays_zip(
+        F.col("screen_names").alias("screen_name"), F.col("screen_avg_sec").alias("avg_sec"),
+        F.col("screen_views").alias("views"),
+    )
+    funnel = F.arrays_zip(F.col("funnel_names").alias("step"), F.col("funnel_sessions").alias("sessions"))
+    # The snapshot and the recent rows are one-row aggregates; the join pairs one row with one row.
+    document = snap.crossJoin(recent_rows).select(
+        F.to_json(
+            F.struct(
+                "total", "sessions", "users",
+                by_type.alias("byType"),
+                screen_time.alias("screenTime"),
+                funnel.alias("funnel"),
+                F.col("purchase_sessions").alias("purchaseSessions"),
+                F.col("conversion_rate").alias("conversionRate"),
+                F.coalesce("recent", F.array()).alias("recent"),
+                "apps",
+            ),
+            {"ignoreNullFields": "false"},
+        ).alias("document")
+    )
+    return document

@@ -18,3 +18,27 @@ def test_snapshot_table_equals_each_snapshot(spark, data_root):
         got = table[app].asDict()
         got.pop("app_slug")
         assert got == want, app
+
+
+def test_snapshot_document_shape(spark, data_root):
+    import json
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    events = tables.load(spark, data_dir, "event_log")
+    steps = tables.load(spark, data_dir, "funnel_steps")
+    doc = json.loads(snapshot.snapshot_document(events, steps).first().document)
+    snap = snapshot.stats_snapshot(events, steps).first()
+    assert doc["total"] == snap.total and doc["sessions"] == snap.sessions and doc["users"] == snap.users
+    assert [t["event_type"] for t in doc["byType"]] == snap.type_names
+    assert [t["count"] for t in doc["byType"]] == snap.type_counts
+    assert [s["screen_name"] for s in doc["screenTime"]] == snap.screen_names
+    assert [f["sessions"] for f in doc["funnel"]] == snap.funnel_sessions
+    assert doc["purchaseSessions"] == snap.purchase_sessions and doc["conversionRate"] == snap.conversion_rate
+    assert [r["id"] for r in doc["recent"]] == snap.recent_ids
+    assert set(doc["recent"][0]) == {
+        "id", "event_id", "app_slug", "platform", "user_id", "anonymous_id", "session_id", "event_type",
+        "screen_name", "duration_ms", "properties", "timestamp", "app_version", "os_version", "received_at",
+    }
+    assert doc["apps"] == snap.apps
+    empty = json.loads(snapshot.snapshot_document(events, steps, app="no-such-app").first().document)
+    assert empty["total"] == 0 and empty["recent"] == [] and empty["byType"] == [] and empty["apps"] == snap.apps
