@@ -48,8 +48,22 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.EVENT_SCHEMA).parquet(path)
 
 
+def ensure_store(spark: SparkSession, path: str) -> None:
+    """Creates an empty store folder when none exists, so streams can watch it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The store as a stream of newly committed files, with the fixed schema."""
+    """The store as a stream of newly committed files, with the fixed schema.
+
+    A store that does not exist yet is created empty, and its first appends
+    arrive as the first micro-batches.
+    """
+    ensure_store(spark, path)
     reader = spark.readStream.schema(schema.EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -194,3 +194,17 @@ def test_route_events_on_a_stream(spark, split_store):
      .trigger(availableNow=True).start().awaitTermination())
     got = spark.read.parquet(out)
     assert _rows(got) == _rows(routing.route_events(store.read_events(spark, path), subs))
+
+
+def test_stream_on_a_new_store(spark, data_root):
+    from pulseboard import workspace
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    history = tables.load(spark, data_dir, "event_log")
+    path = workspace.new_folder(spark, "new-store")
+    out, ckpt = _dirs(spark, "new-store-types")
+    aggregates.start_events_by_type(spark, path, out, ckpt, None, AVAILABLE_NOW).await_termination()
+    assert aggregates.read_events_by_type(spark, out).count() == 0
+    store.append_events(history, path)
+    aggregates.start_events_by_type(spark, path, out, ckpt, None, AVAILABLE_NOW).await_termination()
+    assert _rows(aggregates.read_events_by_type(spark, out)) == _rows(metrics.events_by_type(history))
