@@ -8,6 +8,7 @@ helpers below turn the defaults into DataFrames for callers without tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schema
+from .sources.literal import rows_df
 
 # Ordering funnel: (step number, event type, display label).
 FUNNEL_STEPS = [
@@ -56,12 +57,12 @@ def taxonomy_rows():
 
 
 def funnel_steps_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(FUNNEL_STEPS, schema.FUNNEL_STEPS_SCHEMA)
+    return rows_df(spark, FUNNEL_STEPS, schema.FUNNEL_STEPS_SCHEMA)
 
 
 def taxonomy_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(taxonomy_rows(), schema.TAXONOMY_SCHEMA)
+    return rows_df(spark, taxonomy_rows(), schema.TAXONOMY_SCHEMA)
 
 
 def error_types_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(t,) for t in ERROR_TYPES], schema.ERROR_TYPES_SCHEMA)
+    return rows_df(spark, [(t,) for t in ERROR_TYPES], schema.ERROR_TYPES_SCHEMA)

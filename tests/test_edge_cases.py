@@ -169,3 +169,16 @@ def test_approximate_counts_within_tolerance(spark, data_root):
     for r in by_app.approx_funnel_by_app(ev, steps).collect():
         want = funnel[(r.app_slug, r.step_no)]
         assert abs(r.sessions_estimate - want) <= 0.05 * want
+
+
+def test_default_dimensions_match_the_tables(spark, data_root):
+    import os
+
+    from pulseboard.sources import tables
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name, make in [("funnel_steps", defaults.funnel_steps_df), ("event_taxonomy", defaults.taxonomy_df),
+                       ("error_types", defaults.error_types_df)]:
+        table = tables.load(spark, data_dir, name)
+        assert sorted(tuple(r) for r in make(spark).collect()) == sorted(tuple(r) for r in table.collect()), name
+        assert [(f.name, f.dataType) for f in make(spark).schema] == [(f.name, f.dataType) for f in table.schema]
