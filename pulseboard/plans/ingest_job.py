@@ -49,6 +49,7 @@ def ingest_batches(
     store_path: str,
     work_dir: str,
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+    keep_staging: bool = False,
 ) -> IngestResult:
     """Validates, flattens, normalises and deduplicates landing batches into the store.
 
@@ -57,6 +58,9 @@ def ingest_batches(
     When ``work_dir`` already holds a complete set of new rows from an earlier
     attempt (a retried micro-batch), those rows are reused and only the ones
     not yet in the store are appended, so a retry neither loses nor repeats rows.
+    After the append, the staging tables this call wrote (parsed batches and
+    landed rows) are removed unless ``keep_staging``; the new rows and the
+    receipts stay.
     """
     stored = store.read_events(spark, store_path)
     receipts_path = f"{work_dir}/receipts"
@@ -82,6 +86,9 @@ def ingest_batches(
     ingest.store_rows(new_rows).write.mode("overwrite").parquet(new_path)
     materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
     store.append_events(materialised, store_path)
+    if not keep_staging:
+        for folder in (parsed_path, landed_path):
+            store.remove_folder(spark, folder)
     return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
 
 

@@ -48,6 +48,13 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.EVENT_SCHEMA).parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder; callers pass only folders they wrote in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def ensure_store(spark: SparkSession, path: str) -> None:
     """Creates an empty store folder when none exists, so streams can watch it."""
     jvm = spark.sparkContext._jvm

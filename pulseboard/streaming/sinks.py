@@ -25,8 +25,29 @@ def version_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{VERSION_PREFIX}{batch_id:020d}"
 
 
+# Versions written by this process, per result folder, oldest first.
+_WRITTEN: dict[str, list[str]] = {}
+
+# Versions kept per result folder: the newest, and the one before it for
+# readers that listed the folder just before the newest appeared.
+KEEP_VERSIONS = 2
+
+
 def publish(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(path, batch_id))
+    """Writes ``df`` as the version of ``batch_id`` and drops this process's older versions.
+
+    Only versions this process wrote earlier are removed, never folders made
+    by another run or another writer.
+    """
+    target = version_path(path, batch_id)
+    df.write.mode("overwrite").parquet(target)
+    written = _WRITTEN.setdefault(path.rstrip("/"), [])
+    if target not in written:
+        written.append(target)
+    while len(written) > KEEP_VERSIONS:
+        old = written.pop(0)
+        fs, hpath = _fs(df.sparkSession, old)
+        fs.delete(hpath, True)
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:

@@ -208,3 +208,12 @@ def test_stream_on_a_new_store(spark, data_root):
     store.append_events(history, path)
     aggregates.start_events_by_type(spark, path, out, ckpt, None, AVAILABLE_NOW).await_termination()
     assert _rows(aggregates.read_events_by_type(spark, out)) == _rows(metrics.events_by_type(history))
+
+
+def test_published_versions_are_pruned(spark, split_store):
+    _, path = split_store
+    out, ckpt = _dirs(spark, "pruned")
+    aggregates.start_events_by_type(spark, path, out, ckpt, None, AVAILABLE_NOW, ONE_FILE).await_termination()
+    local = out.replace("file:", "")
+    versions = [n for n in os.listdir(local) if n.startswith("v=")]
+    assert len(versions) == 2
