@@ -217,3 +217,12 @@ def test_published_versions_are_pruned(spark, split_store):
     local = out.replace("file:", "")
     versions = [n for n in os.listdir(local) if n.startswith("v=")]
     assert len(versions) == 2
+
+
+def test_seeded_rolling_feed(spark, split_store):
+    _, path = split_store
+    events = store.read_events(spark, path)
+    seed = metrics.recent_events(events, None, 50)
+    out, ckpt = _dirs(spark, "seeded-feed")
+    feeds.start_rolling_feed(spark, path, out, ckpt, None, 120, AVAILABLE_NOW, ONE_FILE, seed=seed).await_termination()
+    assert _rows(feeds.read_feed(spark, out)) == _rows(metrics.recent_events(events, None, 120))
