@@ -91,10 +91,8 @@ def category_breakdown_by_app(events: DataFrame, taxonomy: DataFrame, errors: Da
 
 
 def error_counts_by_app(events: DataFrame, errors: DataFrame) -> DataFrame:
-    error_list = dims.error_types(errors)
     return (
-        with_app(events)
-        .where(F.col("event_type").isin(error_list))
+        dims.keep_error_types(with_app(events), errors)
         .groupBy(APP, "event_type")
         .agg(F.count(F.lit(1)).alias("count"))
     )

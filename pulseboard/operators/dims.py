@@ -1,8 +1,8 @@
 """Small dimension tables: size-checked broadcasts and literal lists.
 
 A dimension is broadcast, or turned into a literal list that Parquet can use
-as a pushed filter, only after its row count is checked against a bound; a
-dimension over the bound raises instead of silently flooding executors.
+as a pushed filter, only after its row count is checked against a bound. Past
+the bound the same result comes from an ordinary shuffled join instead.
 """
 
 from pyspark.sql import DataFrame
@@ -22,12 +22,14 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
+def fits(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def sized_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """``broadcast(df)`` after checking that it holds at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to broadcast it")
-    return F.broadcast(df)
+    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` for a shuffled join."""
+    return F.broadcast(df) if fits(df, limit) else df
 
 
 def funnel_steps(steps: DataFrame) -> list[tuple[int, str, str]]:
@@ -41,6 +43,24 @@ def error_types(errors: DataFrame) -> list[str]:
     return sorted(r.event_type for r in rows if r.event_type is not None)
 
 
+def error_type_keys(errors: DataFrame) -> DataFrame:
+    return errors.select(F.col("event_type").alias("error_type__")).where(F.col("error_type__").isNotNull()).distinct()
+
+
+def keep_error_types(events: DataFrame, errors: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows whose type is (``keep``) or is not (``not keep``) an error type.
+
+    A short error list becomes a literal ``IN`` filter that reaches the Parquet
+    scan; a long one is applied as a semi or anti join.
+    """
+    keys = error_type_keys(errors)
+    if fits(keys, MAX_ERROR_TYPES):
+        listed = F.col("event_type").isin(error_types(errors))
+        return events.where(listed if keep else ~listed)
+    how = "left_semi" if keep else "left_anti"
+    return events.join(keys, events.event_type == keys.error_type__, how)
+
+
 def steps_literal(steps: list[tuple[int, str, str]]):
     """The funnel steps as a literal array of ``struct(step_no, step, label)``."""
     return F.array(

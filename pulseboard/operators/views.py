@@ -32,13 +32,15 @@ def _with_category(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def categorize(events: DataFrame, taxonomy: DataFrame, errors: DataFrame) -> DataFrame:
     """Category of every event (``Other``/8 when unlisted) and its error flag."""
-    error_list = dims.error_types(errors)
-    return _with_category(events.select("id", "event_type"), taxonomy).select(
+    keys = dims.sized_broadcast(dims.error_type_keys(errors), dims.MAX_ERROR_TYPES, "error_types")
+    categorized = _with_category(events.select("id", "event_type"), taxonomy)
+    flagged = categorized.join(keys, categorized.event_type == keys.error_type__, "left")
+    return flagged.select(
         "id",
         "event_type",
         "category",
         "category_no",
-        F.coalesce(F.col("event_type").isin(error_list), F.lit(False)).alias("is_error"),
+        F.col("error_type__").isNotNull().alias("is_error"),
     )
 
 
@@ -47,8 +49,7 @@ def _type_counts(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def non_error_type_counts(events: DataFrame, errors: DataFrame, keys: list[str]) -> DataFrame:
-    error_list = dims.error_types(errors)
-    return _type_counts(events.where(~F.col("event_type").isin(error_list)), keys)
+    return _type_counts(dims.keep_error_types(events, errors, keep=False), keys)
 
 
 def category_totals_of(type_counts: DataFrame, taxonomy: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,9 +87,8 @@ def category_breakdown(events: DataFrame, taxonomy: DataFrame, errors: DataFrame
 
 def error_counts(events: DataFrame, errors: DataFrame, app: str | None = None) -> DataFrame:
     """Counts of the error types that occur; count descending, then name."""
-    error_list = dims.error_types(errors)
     return (
-        _type_counts(for_app(events, app).where(F.col("event_type").isin(error_list)), [])
+        _type_counts(dims.keep_error_types(for_app(events, app), errors), [])
         .orderBy(F.desc("count"), F.asc("event_type"))
     )
 
@@ -189,12 +189,13 @@ def with_labels(df: DataFrame, column: str, label: str) -> DataFrame:
 
     Event types and property keys take few distinct values, so the labels of
     the distinct values are broadcast (after a size check) and joined back
-    instead of running the text rule on every row.
+    instead of running the text rule on every row; past the bound every row
+    is labelled where it is.
     """
     names = df.select(F.col(column).alias("name__")).distinct()
-    labels = dims.sized_broadcast(
-        names.select("name__", labelize(F.col("name__")).alias(label)), MAX_DISTINCT_LABELS, f"distinct {column} values"
-    )
+    if not dims.fits(names, MAX_DISTINCT_LABELS):
+        return df.withColumn(label, labelize(F.col(column)))
+    labels = F.broadcast(names.select("name__", labelize(F.col("name__")).alias(label)))
     return df.join(labels, F.col(column).eqNullSafe(F.col("name__")), "left").drop("name__")
 
 

@@ -55,9 +55,8 @@ def read_events_by_type(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_error_counts(spark, store_path, out_path, checkpoint, errors: DataFrame, app=None, trigger=None,
                        max_files_per_trigger=None):
-    error_list = dims.error_types(errors)
-    events = for_app(_stream(spark, store_path, max_files_per_trigger), app)
-    agg = events.where(F.col("event_type").isin(error_list)).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
+    events = dims.keep_error_types(for_app(_stream(spark, store_path, max_files_per_trigger), app), errors)
+    agg = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
     return StreamRun([_publish_complete(agg, out_path, checkpoint, trigger)])
 
 
@@ -172,8 +171,7 @@ CATEGORY_TYPE_SCHEMA = T.StructType(
 def start_category_totals(spark, store_path, out_path, checkpoint, taxonomy: DataFrame, errors: DataFrame, app=None,
                           trigger=None, max_files_per_trigger=None):
     """Per (category, type) counts with a stream-static join to the broadcast taxonomy."""
-    error_list = dims.error_types(errors)
-    events = for_app(_stream(spark, store_path, max_files_per_trigger), app).where(~F.col("event_type").isin(error_list))
+    events = dims.keep_error_types(for_app(_stream(spark, store_path, max_files_per_trigger), app), errors, keep=False)
     agg = _with_category(events.select("event_type"), taxonomy).groupBy("category_no", "category", "event_type").agg(
         F.count(F.lit(1)).alias("count")
     )
