@@ -54,8 +54,9 @@ def keep_error_types(events: DataFrame, errors: DataFrame, keep: bool = True) ->
     scan; a long one is applied as a semi or anti join.
     """
     keys = error_type_keys(errors)
-    if fits(keys, MAX_ERROR_TYPES):
-        listed = F.col("event_type").isin(error_types(errors))
+    rows = keys.limit(MAX_ERROR_TYPES + 1).collect()
+    if len(rows) <= MAX_ERROR_TYPES:
+        listed = F.col("event_type").isin(sorted(r.error_type__ for r in rows))
         return events.where(listed if keep else ~listed)
     how = "left_semi" if keep else "left_anti"
     return events.join(keys, events.event_type == keys.error_type__, how)
