@@ -182,3 +182,7 @@ def test_default_dimensions_match_the_tables(spark, data_root):
         table = tables.load(spark, data_dir, name)
         assert sorted(tuple(r) for r in make(spark).collect()) == sorted(tuple(r) for r in table.collect()), name
         assert [(f.name, f.dataType) for f in make(spark).schema] == [(f.name, f.dataType) for f in table.schema]
+
+
+def test_out_of_range_text_timestamp_aborts(spark):
+    assert _receipts(spark, [env([{"name": "n", "timestamp": ".1E400"}])]) == {1: ("aborted", None)}
