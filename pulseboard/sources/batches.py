@@ -19,8 +19,13 @@ def spread_landing(batches: DataFrame) -> DataFrame:
     batch land together, so the later per-batch dedupe needs no new shuffle).
     Large inputs already have many splits and are left alone.
     """
-    cores = batches.sparkSession.sparkContext.defaultParallelism
-    if batches.rdd.getNumPartitions() >= cores:
+    try:
+        cores = batches.sparkSession.sparkContext.defaultParallelism
+        splits = batches.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return batches
+    if splits >= cores:
         return batches
     return batches.repartition(cores, "batch_seq")
 
