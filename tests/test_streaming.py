@@ -226,3 +226,22 @@ def test_seeded_rolling_feed(spark, split_store):
     out, ckpt = _dirs(spark, "seeded-feed")
     feeds.start_rolling_feed(spark, path, out, ckpt, None, 120, AVAILABLE_NOW, ONE_FILE, seed=seed).await_termination()
     assert _rows(feeds.read_feed(spark, out)) == _rows(metrics.recent_events(events, None, 120))
+
+
+def test_live_events_from_subscription_time(spark, data_root):
+    from pulseboard import workspace
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    history = tables.load(spark, data_dir, "event_log")
+    path = workspace.new_folder(spark, "subscribe-store")
+    cut = history.agg(F.percentile_approx("id", 0.5)).first()[0]
+    history.where(F.col("id") <= cut).write.parquet(path)
+    out, ckpt = _dirs(spark, "subscribe")
+    run = feeds.start_live_events(spark, path, out, ckpt, None, "latest", {"processingTime": "1 second"})
+    try:
+        history.where(F.col("id") > cut).write.mode("append").parquet(path)
+        run.queries[0].processAllAvailable()
+    finally:
+        run.stop()
+    got = sorted(r.id for r in feeds.read_live_events(spark, out).collect())
+    assert got == sorted(r.id for r in history.where(F.col("id") > cut).select("id").collect())
