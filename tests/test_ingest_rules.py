@@ -137,3 +137,16 @@ def test_batch_level_views_match(spark, case):
         n, total = expected.get(status, (0, None))
         expected[status] = (n + 1, (total or 0) + received if status == "ok" else None)
     assert summary == expected
+
+
+def test_rebuild_from_landing_alone(spark, case, scratch):
+    data_dir, _, _, _ = case
+    con = duckdb.connect()
+    batches = con.execute(
+        f"SELECT batch_seq, received_at AT TIME ZONE 'UTC', payload FROM read_parquet('{data_dir}/batches.parquet')"
+    ).fetchall()
+    _, _, expected = ref.ingest(batches, [])
+    ingest_job.rebuild_store(spark, tables.load(spark, data_dir, "batches"), f"{scratch}/fresh", f"{scratch}/work")
+    got = store.read_events(spark, f"{scratch}/fresh").orderBy("id").collect()
+    assert [r.event_id for r in got] == [r["event_id"] for r in expected]
+    assert [r.app_slug for r in got] == [r["app_slug"] for r in expected]

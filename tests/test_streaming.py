@@ -1,5 +1,6 @@
 """Streams over a multi-file store equal the batch queries, across micro-batches and restarts."""
 
+import datetime as dt
 import json
 import os
 
@@ -111,6 +112,19 @@ def test_live_events_once_each_after_start(spark, split_store):
     sample = json.loads(got[0].message)
     assert set(sample) == set(schema.EVENT_COLUMNS)
     assert sample["timestamp"].endswith("Z") and "T" in sample["timestamp"]
+    millis = F.unix_millis
+    rows = {r.id: r for r in want.select(
+        *[millis(c).alias(c) if c in ("timestamp", "received_at") else F.col(c) for c in schema.EVENT_COLUMNS]
+    ).collect()}
+    for message in (json.loads(r.message) for r in got):
+        row = rows[message["id"]]
+        for column in schema.EVENT_COLUMNS:
+            value = getattr(row, column)
+            if column in ("timestamp", "received_at") and value is not None:
+                parsed = dt.datetime.strptime(message[column], "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+                assert round(parsed.timestamp() * 1000) == value, column
+            else:
+                assert message[column] == value, (column, message[column], value)
 
 
 def test_restart_continues_without_double_counting(spark, data_root):
