@@ -301,3 +301,37 @@ CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN user_id ELSE anonymous_id E
 properties"""
 EVENT_FEED_SQL = f"SELECT {_FEED_COLUMNS_SQL} FROM event_log"
 RECENT_FEED_SQL = f"SELECT id, {_FEED_COLUMNS_SQL} FROM (SELECT * FROM event_log ORDER BY id DESC LIMIT 100)"
+
+
+# Equivalent SQL of the detail view, used by the tests. The label rule is
+# applied character by character: a lower-case ASCII letter is upper-cased when
+# it starts the text or follows a character that is not an ASCII letter or digit.
+_LABEL_SQL = """
+array_to_string(list_transform(range(1, length(replace(event_type, '_', ' ')) + 1), lambda i:
+  CASE WHEN substr(replace(event_type, '_', ' '), i, 1) BETWEEN 'a' AND 'z'
+        AND (i = 1 OR NOT regexp_matches(substr(replace(event_type, '_', ' '), i - 1, 1), '^[A-Za-z0-9]$'))
+       THEN upper(substr(replace(event_type, '_', ' '), i, 1))
+       ELSE substr(replace(event_type, '_', ' '), i, 1) END), '')"""
+EVENT_DETAILS_SQL = f"""
+WITH d AS (
+  SELECT event_id, {_LABEL_SQL} AS title,
+         sign(duration_ms) * floor(abs(duration_ms) / 100 + 0.5) / 10 AS secs, *
+  FROM event_log
+), f AS (
+  SELECT event_id, title, unnest([
+    {{'field_no': 1, 'field': 'Time', 'value': strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%gZ')}},
+    {{'field_no': 2, 'field': 'App', 'value': app_slug}},
+    {{'field_no': 3, 'field': 'Type', 'value': event_type}},
+    {{'field_no': 4, 'field': 'Screen', 'value': screen_name}},
+    {{'field_no': 5, 'field': 'Duration', 'value': CASE WHEN secs IS NOT NULL THEN printf('%.1fs', secs) END}},
+    {{'field_no': 6, 'field': 'User Type', 'value': CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN 'User' ELSE 'Guest' END}},
+    {{'field_no': 7, 'field': 'User ID', 'value': user_id}},
+    {{'field_no': 8, 'field': 'Anonymous ID', 'value': anonymous_id}},
+    {{'field_no': 9, 'field': 'Session ID', 'value': session_id}},
+    {{'field_no': 10, 'field': 'Platform', 'value': platform}},
+    {{'field_no': 11, 'field': 'App Version', 'value': app_version}},
+    {{'field_no': 12, 'field': 'OS Version', 'value': os_version}}
+  ]) AS x FROM d
+)
+SELECT event_id, title, x.field_no::INTEGER AS field_no, x.field AS field, x.value AS value
+FROM f WHERE x.value IS NOT NULL AND x.value <> ''"""
