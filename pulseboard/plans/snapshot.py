@@ -269,3 +269,53 @@ def snapshot_document(
         ).alias("document")
     )
     return document
+
+
+# Equivalent SQL of the snapshot table (all apps, then every app), used by the tests.
+SNAPSHOTS_BY_APP_SQL = """
+WITH scopes AS (
+  SELECT NULL::VARCHAR AS scope UNION ALL SELECT DISTINCT app_slug FROM event_log WHERE app_slug IS NOT NULL
+), ev AS (
+  SELECT s.scope, e.* FROM scopes s JOIN event_log e ON s.scope IS NULL OR e.app_slug = s.scope
+), kpi AS (
+  SELECT scope, count(*)::BIGINT AS total, count(DISTINCT session_id)::BIGINT AS sessions,
+         count(DISTINCT anonymous_id)::BIGINT AS users
+  FROM ev GROUP BY scope
+), types AS (
+  SELECT scope, event_type, count(*)::BIGINT AS n FROM ev GROUP BY scope, event_type
+), screens AS (
+  SELECT scope, screen_name, sign(avg(duration_ms)) * floor(abs(avg(duration_ms)) / 100 + 0.5) / 10 AS avg_sec,
+         count(*)::BIGINT AS views
+  FROM ev WHERE event_type = 'screen_exited' AND screen_name IS NOT NULL AND duration_ms IS NOT NULL
+  GROUP BY scope, screen_name
+), funnel AS (
+  SELECT s.scope, f.step_no, f.step,
+         (SELECT count(DISTINCT e.session_id) FROM ev e
+          WHERE e.scope IS NOT DISTINCT FROM s.scope AND e.event_type = f.step)::BIGINT AS sessions
+  FROM scopes s, funnel_steps f
+), recent AS (
+  SELECT scope, id FROM ev QUALIFY row_number() OVER (PARTITION BY scope ORDER BY id DESC) <= 100
+), last_step AS (
+  SELECT scope, sessions FROM funnel QUALIFY row_number() OVER (PARTITION BY scope ORDER BY step_no DESC) = 1
+)
+SELECT s.scope AS app_slug, k.total, k.sessions, k.users,
+  coalesce((SELECT list(event_type ORDER BY n DESC, event_type) FROM types t WHERE t.scope IS NOT DISTINCT FROM s.scope), [])
+    AS type_names,
+  coalesce((SELECT list(n ORDER BY n DESC, event_type) FROM types t WHERE t.scope IS NOT DISTINCT FROM s.scope), [])
+    AS type_counts,
+  coalesce((SELECT list(screen_name ORDER BY avg_sec DESC, screen_name) FROM screens c
+            WHERE c.scope IS NOT DISTINCT FROM s.scope), []) AS screen_names,
+  coalesce((SELECT list(avg_sec ORDER BY avg_sec DESC, screen_name) FROM screens c
+            WHERE c.scope IS NOT DISTINCT FROM s.scope), []) AS screen_avg_sec,
+  coalesce((SELECT list(views ORDER BY avg_sec DESC, screen_name) FROM screens c
+            WHERE c.scope IS NOT DISTINCT FROM s.scope), []) AS screen_views,
+  (SELECT list(step ORDER BY step_no) FROM funnel f WHERE f.scope IS NOT DISTINCT FROM s.scope) AS funnel_names,
+  (SELECT list(sessions ORDER BY step_no) FROM funnel f WHERE f.scope IS NOT DISTINCT FROM s.scope) AS funnel_sessions,
+  l.sessions AS purchase_sessions,
+  CASE WHEN k.sessions > 0 THEN l.sessions::DOUBLE / k.sessions * 100 ELSE 0.0 END AS conversion_rate,
+  coalesce((SELECT list(id ORDER BY id DESC) FROM recent r WHERE r.scope IS NOT DISTINCT FROM s.scope), [])
+    AS recent_ids,
+  (SELECT coalesce(list(DISTINCT app_slug ORDER BY app_slug), []) FROM event_log WHERE app_slug IS NOT NULL) AS apps
+FROM scopes s
+JOIN kpi k ON k.scope IS NOT DISTINCT FROM s.scope
+JOIN last_step l ON l.scope IS NOT DISTINCT FROM s.scope"""
