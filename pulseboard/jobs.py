@@ -286,7 +286,7 @@ def normalize_timestamps(spark, data_dir):
 
 def stamp_arrival(spark, data_dir):
     """Arrival ids above the existing store, ordered by batch and ordinal, with receive times."""
-    return ingest.stamp_arrival(_batches(spark, data_dir), store.max_event_id(_events(spark, data_dir)))
+    return ingest.stamp_arrival(_batches(spark, data_dir), _events(spark, data_dir))
 
 
 def _staged_candidates(spark, data_dir):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schema
 from ..functions import json as J
+from ..sources.store import max_event_id_from
 
 # Largest accepted request body, in UTF-8 bytes.
 MAX_BODY_BYTES = 2 * 1024 * 1024
@@ -406,16 +407,28 @@ def normalize_timestamps(batches: DataFrame) -> DataFrame:
     )
 
 
-def arrival_offset(min_batch_seq: int | None, store_max_id: int) -> int:
+def arrival_offset(min_batch_seq: int | None, store_max_id: int | None) -> int:
     """Smallest non-negative shift that puts new ids above every stored id."""
-    if min_batch_seq is None:
+    if min_batch_seq is None or store_max_id is None:
         return 0
     return max(0, store_max_id + 1 - (min_batch_seq << ORDINAL_BITS))
 
 
-def stamp_arrival(batches: DataFrame, store_max_id: int) -> DataFrame:
+def store_offset(batches: DataFrame, stored: DataFrame) -> int:
+    """The id shift for ``batches`` against ``stored``, reading only stored ids that could clash.
+
+    Only stored ids at or above the smallest new id matter; asking for those
+    alone lets Parquet statistics skip the rest of the store.
+    """
     min_seq = batches.agg(F.min("batch_seq")).first()[0]
-    rows = candidate_events(batches, arrival_offset(min_seq, store_max_id))
+    if min_seq is None:
+        return 0
+    return arrival_offset(min_seq, max_event_id_from(stored, min_seq << ORDINAL_BITS))
+
+
+def stamp_arrival(batches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Arrival id and receive time (to the second) of every usable event, ids above the store."""
+    rows = candidate_events(batches, store_offset(batches, stored))
     return rows.select("batch_seq", "ordinal", "id", "received_at").dropDuplicates(["batch_seq", "ordinal"])
 
 

@@ -72,8 +72,7 @@ def ingest_batches(
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
         return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
 
-    min_seq = batches.agg(F.min("batch_seq")).first()[0]
-    offset = ingest.arrival_offset(min_seq, store.max_event_id(stored))
+    offset = ingest.store_offset(batches, stored)
     parsed_path, landed_path = f"{work_dir}/parsed", f"{work_dir}/landed"
     ingest.parse_batches(batches).write.mode("overwrite").parquet(parsed_path)
     ingest.landed_rows(spark.read.parquet(parsed_path), offset).write.mode("overwrite").parquet(landed_path)

@@ -87,6 +87,15 @@ def append_events(rows: DataFrame, path: str) -> None:
     )
 
 
+def max_event_id_from(events: DataFrame, floor: int) -> int | None:
+    """Largest stored id that is at least ``floor``, or None when there is none.
+
+    The floor becomes a filter pushed to the Parquet scan, so row groups whose
+    ids all lie below it are skipped by their statistics instead of read.
+    """
+    return events.where(F.col("id") >= F.lit(floor)).agg(F.max("id")).first()[0]
+
+
 def max_event_id(events: DataFrame) -> int:
     """Largest stored id, or 0 for an empty store (one column is read)."""
     value = events.agg(F.max("id")).first()[0]

@@ -186,3 +186,15 @@ def test_default_dimensions_match_the_tables(spark, data_root):
 
 def test_out_of_range_text_timestamp_aborts(spark):
     assert _receipts(spark, [env([{"name": "n", "timestamp": ".1E400"}])]) == {1: ("aborted", None)}
+
+
+def test_new_ids_lie_above_a_store_with_larger_ids(spark):
+    batches = golden_batches(spark)
+    plain = ingest.stamp_arrival(batches, store.empty_events(spark)).orderBy("batch_seq", "ordinal").collect()
+    assert plain[0].id == (1 << ingest.ORDINAL_BITS)
+    high = _events(spark, [(5_000_000, "cafe", "s", "d", "view_item", None, None, None)])
+    shifted = ingest.stamp_arrival(batches, high).orderBy("batch_seq", "ordinal").collect()
+    ids = [r.id for r in shifted]
+    assert min(ids) == 5_000_001 and ids == sorted(ids) and len(set(ids)) == len(ids)
+    low = _events(spark, [(7, "cafe", "s", "d", "view_item", None, None, None)])
+    assert [r.id for r in ingest.stamp_arrival(batches, low).orderBy("batch_seq", "ordinal").collect()] == [r.id for r in plain]

@@ -51,3 +51,11 @@ def test_recent_events_cut_off_is_pushed(data):
     _, events, _ = data
     plan = plan_text(metrics.recent_events(events, None, 100))
     assert "GreaterThanOrEqual(id," in plan
+
+
+def test_id_floor_for_new_ids_is_pushed(data):
+    from pyspark.sql import functions as F
+
+    _, events, _ = data
+    plan = plan_text(events.where(F.col("id") >= F.lit(1 << 40)).agg(F.max("id")))
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id," in plan
