@@ -20,7 +20,7 @@ def _taxonomy(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def _with_category(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def with_category(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
     tax = _taxonomy(taxonomy).withColumnRenamed("event_type", "tax_type__")
     return (
         df.join(tax, df.event_type == tax.tax_type__, "left")
@@ -33,7 +33,7 @@ def _with_category(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def categorize(events: DataFrame, taxonomy: DataFrame, errors: DataFrame) -> DataFrame:
     """Category of every event (``Other``/8 when unlisted) and its error flag."""
     keys = dims.sized_broadcast(dims.error_type_keys(errors), dims.MAX_ERROR_TYPES, "error_types")
-    categorized = _with_category(events.select("id", "event_type"), taxonomy)
+    categorized = with_category(events.select("id", "event_type"), taxonomy)
     flagged = categorized.join(keys, categorized.event_type == keys.error_type__, "left")
     return flagged.select(
         "id",
@@ -55,7 +55,7 @@ def non_error_type_counts(events: DataFrame, errors: DataFrame, keys: list[str])
 def category_totals_of(type_counts: DataFrame, taxonomy: DataFrame, keys: list[str]) -> DataFrame:
     """Per category: number of types seen and event total, from per-type counts."""
     return (
-        _with_category(type_counts, taxonomy)
+        with_category(type_counts, taxonomy)
         .groupBy(*keys, "category_no", "category")
         .agg(F.count(F.lit(1)).alias("n_types"), F.sum("count").cast("bigint").alias("total"))
     )
@@ -69,7 +69,7 @@ def category_totals(events: DataFrame, taxonomy: DataFrame, errors: DataFrame, a
 
 def category_breakdown_of(type_counts: DataFrame, taxonomy: DataFrame, keys: list[str]) -> DataFrame:
     ranked = Window.partitionBy(*keys, "category_no").orderBy(F.desc("count"), F.asc("event_type"))
-    return _with_category(type_counts, taxonomy).select(
+    return with_category(type_counts, taxonomy).select(
         *keys,
         "category_no",
         "category",

@@ -15,7 +15,7 @@ from ..functions.text import ms_to_seconds_1dp
 from ..operators import dims
 from ..operators.by_app import with_app
 from ..operators.metrics import conversion_rate, for_app, screen_exits
-from ..operators.views import _with_category
+from ..operators.views import with_category
 from ..sources import store
 from . import sinks
 from .sinks import StreamRun
@@ -172,7 +172,7 @@ def start_category_totals(spark, store_path, out_path, checkpoint, taxonomy: Dat
                           trigger=None, max_files_per_trigger=None):
     """Per (category, type) counts with a stream-static join to the broadcast taxonomy."""
     events = dims.keep_error_types(for_app(_stream(spark, store_path, max_files_per_trigger), app), errors, keep=False)
-    agg = _with_category(events.select("event_type"), taxonomy).groupBy("category_no", "category", "event_type").agg(
+    agg = with_category(events.select("event_type"), taxonomy).groupBy("category_no", "category", "event_type").agg(
         F.count(F.lit(1)).alias("count")
     )
     return StreamRun([_publish_complete(agg, out_path, checkpoint, trigger)])
