@@ -68,13 +68,14 @@ def screen_time(events: DataFrame, app: str | None = None) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame, steps: DataFrame, app: str | None = None) -> DataFrame:
+def funnel(events: DataFrame, steps: DataFrame, app: str | None = None, step_list=None) -> DataFrame:
     """Distinct sessions per funnel step, each step counted on its own, zero-filled.
 
     The step names become a literal IN filter, so the Parquet scan only reads
-    row groups that can hold funnel events.
+    row groups that can hold funnel events. ``step_list`` skips reading
+    ``steps`` again when the caller already has it.
     """
-    step_list = dims.funnel_steps(steps)
+    step_list = step_list or dims.funnel_steps(steps)
     names = [s for _, s, _ in step_list]
     counts = (
         for_app(events, app)

@@ -93,13 +93,14 @@ def error_counts(events: DataFrame, errors: DataFrame, app: str | None = None) -
     )
 
 
-def with_funnel_percentages(funnel_rows: DataFrame, steps: DataFrame, keys: list[str]) -> DataFrame:
+def with_funnel_percentages(funnel_rows: DataFrame, steps: DataFrame, keys: list[str], step_list=None) -> DataFrame:
     """Adds label and the shares of the first and of the largest step.
 
     ``max`` is the largest step count but at least 1; ``top`` is the count of the
     first step, or ``max`` when that is 0. Both shares round half up to integers.
     """
-    labels = funnel_rows.sparkSession.range(1).select(F.inline(dims.steps_literal(dims.funnel_steps(steps))))
+    step_list = step_list or dims.funnel_steps(steps)
+    labels = funnel_rows.sparkSession.range(1).select(F.inline(dims.steps_literal(step_list)))
     labels = labels.select("step_no", "label")
     scope = Window.partitionBy(*keys)
     first_step = F.min_by("sessions", "step_no").over(scope)
@@ -121,7 +122,10 @@ def with_funnel_percentages(funnel_rows: DataFrame, steps: DataFrame, keys: list
 
 
 def funnel_percentages(events: DataFrame, steps: DataFrame, app: str | None = None) -> DataFrame:
-    return with_funnel_percentages(funnel(events, steps, app), steps, []).orderBy("step_no")
+    """Funnel steps with labels and integer shares of the first and of the largest step."""
+    step_list = dims.funnel_steps(steps)
+    rows = funnel(events, steps, app, step_list)
+    return with_funnel_percentages(rows, steps, [], step_list).orderBy("step_no")
 
 
 def _user_columns():
