@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .merging import merge_bytes
 from .pretokenize import piece_starts
-from .text import id_and_text
+from .text import id_and_text, schema_of
 
 #: Texts are split together until they hold so many characters; one longer text goes alone.
 GROUP_CHARS = 1 << 20
@@ -105,8 +105,7 @@ def encode(
                 yield pa.RecordBatch.from_pydict(columns)
 
     docs = id_and_text(docs, id_col, text_col)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, offsets array<long>"
-    return docs.mapInArrow(run, schema + (", decoded binary" if decoded else ""))
+    return docs.mapInArrow(run, schema_of(docs, "ids array<int>, offsets array<long>" + ", decoded binary" * decoded))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -119,8 +118,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [b"".join(map(tokens.__getitem__, ids.as_py() or ())).decode("utf-8", "replace") for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, schema_of(encoded, "text string"))
 
 
 def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import staged
-from .text import id_and_text
+from .text import schema_of
 
 WINDOW_WORDS = 10
 #: Benchmark texts are sent to the tasks in blocks of at most so many bytes, plus one text.
@@ -93,6 +93,12 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("binary").alias("text")
+    ).where("text IS NOT NULL")
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
     """Item ids and texts in blocks of bounded size; the driver holds one partition and one block at a time."""
     block, size = [], 0
@@ -106,7 +112,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         yield block
 
 
-HITS = "doc_id {id}, n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>"
+HITS = "n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>"
 
 
 def _scan(docs: DataFrame, block: list[tuple[str, bytes]], window_words: int) -> DataFrame:
@@ -130,7 +136,7 @@ def _scan(docs: DataFrame, block: list[tuple[str, bytes]], window_words: int) ->
                 ["doc_id", "n_words", "spans", "item_ids"],
             )
 
-    return docs.mapInArrow(run, HITS.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    return docs.mapInArrow(run, schema_of(docs, HITS))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -146,10 +152,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     rows that repeat a ``doc_id`` are one document.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("binary").alias("text")
-    ).where("text IS NOT NULL")
-    found = [_scan(docs, block, window_words) for block in _blocks(items)] or [_scan(docs, [], window_words)]
+    found = [_scan(docs, block, window_words) for block in _blocks(_items(benchmark))] or [_scan(docs, [], window_words)]
     if len(found) == 1:
         return found[0]
     hits = staged(found[0], "benchmark-hits")
@@ -184,5 +187,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; columns as given."""
-    bad = benchmark_hits(docs, benchmark).where("size(item_ids) > 0").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    for block in _blocks(_items(benchmark)):
+        rows = docs.select(F.struct("*").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+        docs = _scan(rows, block, WINDOW_WORDS).where("size(item_ids) = 0").select("doc_id.*")
+    return docs

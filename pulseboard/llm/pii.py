@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import id_and_text
+from .text import id_and_text, schema_of
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -186,8 +186,7 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
 
     docs = id_and_text(docs, id_col, text_col)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, spans array<struct<start:long,end:long,kind:string,plain:boolean>>")
+    return docs.mapInArrow(run, schema_of(docs, "spans array<struct<start:long,end:long,kind:string,plain:boolean>>"))
 
 
 def _place(span: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..workspace import staged
 from . import bloom
-from .text import id_and_text
+from .text import id_and_text, schema_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -55,8 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"doc_id {id_type}, fp long")
+    return source.mapInArrow(run, schema_of(source, "fp long"))
 
 
 def bucket_links(fps: np.ndarray, exact: np.ndarray, max_bits: int) -> list[tuple[int, int]]:

@@ -4,6 +4,7 @@ import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def lower_ascii(text: Column) -> Column:
@@ -19,3 +20,8 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Just the two columns an operator works on, so other columns can have any name."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+
+
+def schema_of(docs: DataFrame, more: str, key: str = "doc_id") -> T.StructType:
+    """The schema of a result that carries the column ``key`` of ``docs``, whatever its type, and ``more``."""
+    return T.StructType([docs.schema[key], *T.StructType.fromDDL(more).fields])

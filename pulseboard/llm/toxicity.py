@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import fold, id_and_text
+from .text import fold, id_and_text, schema_of
 
 #: Most toxic and most unlabelled documents to train on; more are cut by a hash of their ids.
 MAX_TOXIC, MAX_UNLABELLED = 3_000, 6_000
@@ -144,7 +144,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
 
     docs = id_and_text(docs)
-    scored = docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    scored = docs.mapInArrow(run, schema_of(docs, "score double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -156,5 +156,5 @@ def cross_checked_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier calls toxic; columns as given."""
-    toxic = score(docs, fit(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    return score(rows, fit(docs, labels)).where("predicted = 0").select("doc_id.*")
