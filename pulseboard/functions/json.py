@@ -8,13 +8,10 @@ string ``"4"`` or ``true`` into ``1.0`` and hide a type error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space allowed around a request body.
-_WS = " \t\n\r"
-
 # A plain decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. No blanks, hex, NaN or
 # Infinity.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Largest magnitude of an epoch-millisecond time that maps to a date.
 MAX_EPOCH_MS = 8.64e15
@@ -23,23 +20,16 @@ MAX_EPOCH_MS = 8.64e15
 def parse_single_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value, else NULL.
 
-    The body is parsed inside ``[...]``: trailing content after the first value
-    then makes the parse fail or yields a second element. Repeated object keys,
-    a byte-order mark and non-JSON text make the parse fail as well.
+    The parser ignores what follows a complete value. So the text is parsed as
+    the first element of an array whose second is a hash of the text: only if
+    both are found, and nothing else, did the value end where the text ends.
+    Repeated object keys, a byte-order mark and non-JSON text fail as well.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    stripped = F.trim(text, F.lit(_WS))
-    first = F.substring(stripped, 1, 1)
-    last = F.substring(stripped, -1, 1)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(~last.isin("}", "]", ","))
-    )
-    one_value = (F.size(elements) == 1) & closed
-    return F.when(one_value, F.element_at(elements, 1))
+    closed = (F.size(elements) == 2) & F.try_variant_get(F.get(elements, F.lit(1)), "$", "string").eqNullSafe(mark)
+    return F.when(closed, F.get(elements, F.lit(0)))
 
 
 def field(v: Column, path: str) -> Column:

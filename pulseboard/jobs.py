@@ -12,7 +12,7 @@ result.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
-from .operators import by_app, ingest, metrics, routing, views
+from .operators import by_app, ingest, metrics, routing, sessions, views
 from .plans import ingest_job, snapshot
 from .sources import store, tables
 from .streaming import aggregates, feeds, refresh
@@ -466,3 +466,18 @@ def live_dashboard_session(spark, data_dir, app=None):
     ).await_termination()
     return refresh.read_dashboard_session(spark, out)
 
+
+
+def session_timeline(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
+    """Per session: first and last event time, events, and which funnel steps it reached."""
+    return sessions.session_timeline(_events(spark, data_dir), tables.load(spark, data_dir, "funnel_steps"), app)
+
+
+def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and hour of receipt: the distribution of receipt time less event time."""
+    return sessions.ingest_lag(_events(spark, data_dir))
+
+
+def device_retention(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
+    """Of the devices first seen on a day, how many come back on each later day."""
+    return sessions.device_retention(_events(spark, data_dir), app)

@@ -237,7 +237,7 @@ def event_properties(events: DataFrame) -> DataFrame:
 
     Properties that are absent, unparsable, or not a JSON object give no rows.
     """
-    props = F.try_variant_get(F.try_parse_json(F.col("properties")), "$", "map<string,variant>")
+    props = F.try_variant_get(J.parse_single_json(F.col("properties")), "$", "map<string,variant>")
     entries = (
         events.where(F.col("properties").isNotNull())
         .select("event_id", F.explode_outer(props).alias("key", "v"))
@@ -250,10 +250,10 @@ def event_properties(events: DataFrame) -> DataFrame:
         F.when(k == "null", F.lit(None).cast("string"))
         .when(k == "string", F.when(text != "", text))
         .when(k == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), "Yes").otherwise("No"))
+        .when(k == "number", J.number_text(v))
         .otherwise(F.to_json(v))
     )
-    labelled = with_labels(entries.select("event_id", "key", value.alias("value")), "key", "label")
-    return labelled.select("event_id", "key", "label", "value")
+    return entries.select("event_id", "key", labelize(F.col("key")).alias("label"), value.alias("value"))
 
 
 # Equivalent SQL over the same tables for each view, used by the tests.

@@ -43,6 +43,14 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return store.store_exists(spark, f"{path}/_SUCCESS")
 
 
+def landing_identity(batches: DataFrame) -> str:
+    """A name for a set of landed batches, from their numbers and receive times alone."""
+    row = F.xxhash64("batch_seq", "received_at")
+    distinct = batches.select(row.alias("row")).distinct()
+    found = distinct.agg(F.count("*"), F.coalesce(F.bit_xor("row"), F.lit(0)), F.coalesce(F.bit_xor(F.xxhash64("row")), F.lit(0))).first()
+    return "-".join(f"{part & (1 << 64) - 1:x}" for part in found)
+
+
 def ingest_batches(
     spark: SparkSession,
     batches: DataFrame,
@@ -55,20 +63,24 @@ def ingest_batches(
 
     ``work_dir`` receives the staging tables and the receipts; the store gets
     only an append. Running it again over the same batches appends nothing.
-    When ``work_dir`` already holds a complete set of new rows from an earlier
-    attempt (a retried micro-batch), those rows are reused and only the ones
+    Each landing has a folder of its own in there, named by what identifies its
+    batches, so a work folder can serve any number of landings. When it holds a
+    complete set of new rows from an earlier attempt at the same landing (a
+    retried micro-batch), those rows are reused and only the ones
     not yet in the store are appended, so a retry neither loses nor repeats rows.
     After the append, the staging tables this call wrote (parsed batches and
     landed rows) are removed unless ``keep_staging``; the new rows and the
     receipts stay.
     """
     stored = store.read_events(spark, store_path)
+    work_dir = f"{work_dir.rstrip('/')}/landing-{landing_identity(batches)}"
     receipts_path = f"{work_dir}/receipts"
     new_path = f"{work_dir}/new_rows"
     if _complete(spark, new_path) and _complete(spark, receipts_path):
         materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
         missing_path = f"{work_dir}/retry_rows"
-        ingest.not_in_store(materialised, stored, broadcast_keys=True).write.mode("overwrite").parquet(missing_path)
+        few = materialised.count() <= broadcast_key_limit
+        ingest.not_in_store(materialised, stored, broadcast_keys=few).write.mode("overwrite").parquet(missing_path)
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
         return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
 

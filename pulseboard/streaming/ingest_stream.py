@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schema
 from ..plans import ingest_job
 from ..sources import batches as landing
+from ..sources import store
 from . import sinks
 from .sinks import StreamRun
 
@@ -41,14 +42,16 @@ def start_ingest_stream(
 
 
 def appended_rows(spark: SparkSession, work_root: str) -> DataFrame:
-    """Every row the stream appended, over all micro-batches."""
-    return spark.read.schema(schema.EVENT_SCHEMA).parquet(f"{work_root.rstrip('/')}/batch=*/new_rows")
+    """Every row the stream appended, over all micro-batches; empty when nothing has landed."""
+    if not store.store_exists(spark, work_root):
+        return store.empty_events(spark)
+    return spark.read.schema(schema.EVENT_SCHEMA).parquet(f"{work_root.rstrip('/')}/batch=*/landing-*/new_rows")
 
 
 def receipts(spark: SparkSession, work_root: str) -> DataFrame:
     """Receipts written so far, one per landed batch."""
     return (
         spark.read.schema("batch_seq bigint, status string, received int")
-        .parquet(f"{work_root.rstrip('/')}/batch=*/receipts")
+        .parquet(f"{work_root.rstrip('/')}/batch=*/landing-*/receipts")
         .dropDuplicates(["batch_seq"])
     )

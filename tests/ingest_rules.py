@@ -9,7 +9,7 @@ import math
 import re
 
 MAX_BODY_BYTES = 2 * 1024 * 1024
-PLAIN_DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+PLAIN_DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 OPTIONAL = ("user_id", "platform", "app_version", "os_version")
 
 
