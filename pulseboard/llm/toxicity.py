@@ -58,8 +58,8 @@ class Model:
         return found
 
 
-def train(toxic: list[set[str]], unlabelled: list[set[str]], prior: float) -> Model:
-    """Fits the classifier to feature sets of documents; ``prior`` is the share of toxic text."""
+def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float) -> Model:
+    """Fits the classifier to the distinct features of documents; ``prior`` is the share of toxic text."""
     in_toxic, in_all = Counter(chain.from_iterable(toxic)), Counter(chain.from_iterable(unlabelled))
     excess = {}
     for feature, n in in_toxic.items():
@@ -126,7 +126,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: Column | None = None) -> Model
             if word not in expanded:
                 expanded[word] = features_of(word)
             features.update(expanded[word])
-        (toxic if is_toxic else unlabelled).append(features)
+        (toxic if is_toxic else unlabelled).append(list(features))  # a set takes several times the memory
     return train(toxic, unlabelled, min(max(prior, 1e-3), 1 - 1e-3))
 
 
