@@ -11,6 +11,9 @@ the first or the last half of two lines agrees. Only lines that share a half
 with a different line emit variants.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from . import bloom
 
 #: Shorter lines recur naturally in clean text and stay.
 MIN_WORDS = 8
+#: Left out at both ends of a line.
+BLANKS = " \t\r"
 
 PLACE = ["doc_id", "row", "line_no"]
 
@@ -38,10 +43,13 @@ QUALIFY row_number() OVER (PARTITION BY norm ORDER BY doc_id, line_no) > 1
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Each line of ``min_words`` or more with its place, number of words and digest."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    return lines.where(blanks >= min_words - 1).select(*PLACE, F.btrim("line", F.lit(" \t\r")).alias("line")).select(
-        *PLACE, "line", (blanks + 1).alias("n"), F.unhex(F.md5("line")).alias("whole")
-    ).where(F.col("n") >= min_words)
+    line = F.col("line")
+    padded = reduce(or_, (test(blank) for blank in BLANKS for test in (line.startswith, line.endswith)))
+    line = F.when(padded, F.btrim(line, F.lit(BLANKS))).otherwise(line)
+    n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    # As a generator's output, both are worked out once; as columns, once for every use below.
+    counted = lines.where(F.octet_length("line") > min_words).select(*PLACE, F.inline_outer(F.array(F.struct(line.alias("line"), n.alias("n")))))
+    return counted.where(F.col("n") >= min_words).select(*PLACE, "line", "n", F.unhex(F.md5("line")).alias("whole"))
 
 
 def _half_keys() -> Column:
