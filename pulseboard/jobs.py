@@ -12,7 +12,7 @@ result.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
-from .operators import by_app, ingest, metrics, routing, sessions, views
+from .operators import by_app, ingest, metrics, people, routing, sessions, views
 from .plans import ingest_job, snapshot
 from .sources import store, tables
 from .streaming import aggregates, feeds, refresh
@@ -454,7 +454,7 @@ def refresh_stats(spark, data_dir, app=None):
     refresh.start_refresh_stats(
         spark, _store_path(data_dir), out, ckpt, steps, app, trigger=AVAILABLE_NOW
     ).await_termination()
-    return refresh.read_refresh_stats(spark, out)
+    return refresh.read_refresh_stats(spark, out, steps)
 
 
 def live_dashboard_session(spark, data_dir, app=None):
@@ -462,11 +462,30 @@ def live_dashboard_session(spark, data_dir, app=None):
     out, ckpt = _stream_dirs(spark, "dashboard-session")
     steps = _t(spark, data_dir, "funnel_steps")
     refresh.start_dashboard_session(
-        spark, _store_path(data_dir), out, ckpt, steps, app, trigger=AVAILABLE_NOW
+        spark, _store_path(data_dir), out, ckpt, steps, _t(spark, data_dir, "subscriptions"), app, trigger=AVAILABLE_NOW
     ).await_termination()
     return refresh.read_dashboard_session(spark, out)
 
 
+def drop_off_guide(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
+    """Where sessions stop in the ordering funnel, and the screen they were last seen on."""
+    return sessions.drop_off_guide(_events(spark, data_dir), _t(spark, data_dir, "funnel_steps"), app)
+
+
+def screen_flow(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
+    """How often users go from one screen to the next, where sessions enter and where they leave."""
+    return sessions.screen_flow(_events(spark, data_dir), app)
+
+
+def stitch_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices grouped into people by the users who signed in on them."""
+    return people.stitch_people(_events(spark, data_dir))
+
+
+def property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which properties each event type carries, with which JSON types, how often and since when."""
+    return views.property_catalog(_events(spark, data_dir))
+
 
 def session_timeline(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
     """Per session: first and last event time, events, and which funnel steps it reached."""

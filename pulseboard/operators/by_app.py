@@ -21,6 +21,10 @@ from .views import (
 
 APP = "app_slug"
 
+#: Up to this many rows per group Spark limits each group before the shuffle by itself.
+GROUP_LIMIT_ROWS = 1000
+GROUP_PARTS = 256
+
 
 def with_app(events: DataFrame) -> DataFrame:
     return events.where(F.col(APP).isNotNull())
@@ -103,8 +107,17 @@ def latest_per_group(events: DataFrame, keys: list[str], n: int) -> DataFrame:
 
     ``row_number() <= n`` is planned as a window group limit: every map task
     keeps only its own top ``n`` per group before the shuffle, so a hot group
-    moves at most ``n`` rows per task.
+    moves at most ``n`` rows per task. Spark plans no such limit for a large
+    ``n``; then each group is first cut in parts, so that no task sorts a whole
+    hot group.
     """
+    if n > GROUP_LIMIT_ROWS:
+        parts = events.withColumn("part__", F.pmod(F.xxhash64("id"), F.lit(GROUP_PARTS)))
+        events = _newest(parts, [*keys, "part__"], n).drop("part__")
+    return _newest(events, keys, n)
+
+
+def _newest(events: DataFrame, keys: list[str], n: int) -> DataFrame:
     newest = Window.partitionBy(*keys).orderBy(F.desc("id"))
     return events.withColumn("rank__", F.row_number().over(newest)).where(F.col("rank__") <= n).drop("rank__")
 

@@ -62,7 +62,76 @@ def device_retention(events: DataFrame, app: str | None = None) -> DataFrame:
     )
 
 
+def drop_off_guide(events: DataFrame, steps: DataFrame, app: str | None = None) -> DataFrame:
+    """Sessions by the furthest funnel step they reached and the screen they were last seen on.
+
+    A session that reached no step has ``step_no`` 0 and a null ``step``. Steps
+    count on their own, whatever their order in time.
+    """
+    step_list = sorted(dims.funnel_steps(steps), reverse=True)
+    step_no = F.coalesce(*(F.when(F.col("event_type") == step, no) for no, step, _ in step_list), F.lit(0))
+    seen = F.when(F.col("screen_name").isNotNull(), F.struct("timestamp", "id", "screen_name"))
+    furthest = for_app(events, app).where("session_id IS NOT NULL").groupBy("session_id").agg(
+        F.max(step_no).cast("int").alias("step_no"), F.max(seen)["screen_name"].alias("last_screen")
+    )
+    step = F.coalesce(*(F.when(F.col("step_no") == no, F.lit(step)) for no, step, _ in step_list))
+    return furthest.groupBy("step_no", "last_screen").agg(F.count("*").alias("sessions")).select(
+        "step_no", step.alias("step"), "last_screen", "sessions"
+    )
+
+
+def screen_flow(events: DataFrame, app: str | None = None) -> DataFrame:
+    """How often one screen follows another within a session: ``from_screen, to_screen, moves``.
+
+    A session enters from null and leaves to null. Views are put in order hour
+    by hour, and the hours of a session are then chained by their first and last
+    screens, so that a session that never ends does not land in one task.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / HOUR_MICROS)
+    views = for_app(events, app).where(
+        "event_type = 'screen_entered' AND screen_name IS NOT NULL AND session_id IS NOT NULL"
+    ).select("session_id", hour.alias("hour"), "timestamp", "id", "screen_name")
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("timestamp", "id")
+    placed = views.select(
+        "session_id", "hour", "screen_name",
+        F.lag("screen_name").over(in_hour).alias("before"), F.lead("screen_name").over(in_hour).alias("after"),
+    )
+    within = placed.where("after IS NOT NULL").select(F.col("screen_name").alias("from_screen"), F.col("after").alias("to_screen"))
+
+    hours = placed.where("before IS NULL OR after IS NULL").groupBy("session_id", "hour").agg(
+        F.max(F.when(F.col("before").isNull(), F.col("screen_name"))).alias("first"),
+        F.max(F.when(F.col("after").isNull(), F.col("screen_name"))).alias("last"),
+    )
+    by_hour = Window.partitionBy("session_id").orderBy("hour")
+    entered = F.struct(F.lag("last").over(by_hour).alias("from_screen"), F.col("first").alias("to_screen"))
+    left = F.when(F.lead("first").over(by_hour).isNull(), F.struct(F.col("last").alias("from_screen"), F.lit(None).cast("string").alias("to_screen")))
+    between = hours.select(F.array_compact(F.array(entered, left)).alias("moves")).select(F.inline("moves"))
+    return within.unionAll(between).groupBy("from_screen", "to_screen").agg(F.count("*").alias("moves"))
+
+
 # Equivalent SQL over the same tables, used by the tests.
+DROP_OFF_GUIDE_SQL = """
+WITH s AS (
+  SELECT session_id, coalesce(max(step_no), 0)::INTEGER AS step_no,
+         arg_max(screen_name, (timestamp, id)) FILTER (screen_name IS NOT NULL) AS last_screen
+  FROM event_log LEFT JOIN funnel_steps ON step = event_type
+  WHERE session_id IS NOT NULL GROUP BY session_id
+)
+SELECT step_no, step, last_screen, count(*) AS sessions FROM s LEFT JOIN funnel_steps USING (step_no) GROUP BY ALL
+"""
+
+SCREEN_FLOW_SQL = """
+WITH v AS (
+  SELECT screen_name, lag(screen_name) OVER w AS before, lead(screen_name) OVER w AS after
+  FROM event_log WHERE event_type = 'screen_entered' AND screen_name IS NOT NULL AND session_id IS NOT NULL
+  WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, id)
+), m AS (
+  SELECT before AS from_screen, screen_name AS to_screen FROM v
+  UNION ALL SELECT screen_name, NULL FROM v WHERE after IS NULL
+)
+SELECT from_screen, to_screen, count(*) AS moves FROM m GROUP BY ALL
+"""
+
 SESSION_TIMELINE_SQL = """
 WITH s AS (
   SELECT session_id, min(timestamp) AS first_event_at, max(timestamp) AS last_event_at, count(*) AS events

@@ -256,6 +256,25 @@ def event_properties(events: DataFrame) -> DataFrame:
     return entries.select("event_id", "key", labelize(F.col("key")).alias("label"), value.alias("value"))
 
 
+def property_catalog(events: DataFrame) -> DataFrame:
+    """Which top-level properties each event type carries, with which JSON types, how often and since when.
+
+    Only properties that are exactly one JSON object without repeated keys
+    count; ``type_events`` is the number of all events of the type.
+    """
+    props = F.try_variant_get(J.parse_single_json(F.col("properties")), "$", "map<string,variant>")
+    entries = (
+        events.where(F.col("properties").isNotNull())
+        .select("event_type", "received_at", F.explode_outer(props).alias("property", "v"))
+        .where(F.col("property").isNotNull())
+    )
+    value_type = F.coalesce(J.kind(F.col("v")), F.lit("null"))
+    found = entries.groupBy("event_type", "property", value_type.alias("value_type")).agg(
+        F.count("*").alias("events"), F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at")
+    )
+    return found.join(events.groupBy("event_type").agg(F.count("*").alias("type_events")), "event_type")
+
+
 # Equivalent SQL over the same tables for each view, used by the tests.
 _CATEGORIZED_SQL = """
 SELECT e.*, coalesce(t.category, 'Other') AS category, coalesce(t.category_no, 8)::INTEGER AS category_no

@@ -9,14 +9,20 @@ aggregate that sorts each list by its presentation keys.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schema
 from ..functions.text import iso_utc, ms_to_seconds_1dp
 from ..operators import by_app, dims
 from ..operators.metrics import for_app, recent_events, screen_exits
+from ..sources.literal import rows_df
 
 RECENT_N = 100
 
+ALL_APPS_SCHEMA = T.StructType(
+    [T.StructField("is_all", T.BooleanType()), T.StructField("app_slug", T.StringType()), T.StructField("part", T.StringType())]
+)
+
 
 def _ordered(part: str, sort_key, value):
     """Values of one part's rows, in presentation order (ascending ``sort_key``)."""
@@ -183,10 +189,10 @@ def snapshots_by_app(events: DataFrame, steps: DataFrame, recent_n: int = RECENT
         latest.orderBy(F.desc("id")).limit(recent_n).withColumn("app_slug", F.lit(None).cast("string"))
         .withColumn("is_all", F.lit(True))
     )
-    stacked = None
+    # Grouping sets give no grand total for an empty store; this row keeps the all-apps snapshot there.
+    stacked = rows_df(events.sparkSession, [(True, None, "scope")], ALL_APPS_SCHEMA)
     for name, part in [("kpi", kpi), ("type", types), ("screen", screens), ("funnel", funnel), ("recent", recent)]:
-        tagged = part.withColumn("part", F.lit(name))
-        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+        stacked = stacked.unionByName(part.withColumn("part", F.lit(name)), allowMissingColumns=True)
     rows = fold_parts(stacked, step_names, ["is_all", "app_slug"], "id").drop("is_all")
     return _with_apps(rows, events)
 

@@ -12,17 +12,18 @@ from pyspark.sql import types as T
 
 from .. import schema
 from ..operators.metrics import for_app
+from ..operators.routing import subscriber_totals
 from ..plans.snapshot import stats_snapshot
 from ..sources import store
-from ..sources.literal import rows_df
+from ..sources.literal import empty_df, rows_df
 from . import sinks
 from .sinks import StreamRun
 
 SEEN_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
-def _seen_up_to(spark: SparkSession, marks_path: str, df: DataFrame) -> int | None:
-    previous = sinks.read_latest(spark, marks_path, SEEN_SCHEMA).agg(F.max("max_id")).first()[0]
+def _seen_up_to(spark: SparkSession, marks_path: str, df: DataFrame, batch_id: int) -> int | None:
+    previous = sinks.read_latest(spark, marks_path, SEEN_SCHEMA, below=batch_id).agg(F.max("max_id")).first()[0]
     current = df.agg(F.max("id")).first()[0]
     known = [v for v in (previous, current) if v is not None]
     return max(known) if known else None
@@ -45,7 +46,7 @@ def start_refresh_stats(
     snapshots_path = f"{out_path}/snapshots"
 
     def refresh(df: DataFrame, batch_id: int) -> None:
-        seen = _seen_up_to(spark, marks_path, df)
+        seen = _seen_up_to(spark, marks_path, df, batch_id)
         events = store.read_events(spark, store_path)
         bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
         sinks.publish(stats_snapshot(bounded, steps, app), snapshots_path, batch_id)
@@ -55,8 +56,12 @@ def start_refresh_stats(
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])
 
 
-def read_refresh_stats(spark: SparkSession, out_path: str) -> DataFrame:
-    return sinks.read_latest(spark, f"{out_path}/snapshots", schema.SNAPSHOT_SCHEMA)
+def read_refresh_stats(spark: SparkSession, out_path: str, steps: DataFrame) -> DataFrame:
+    """The last published snapshot; that of an empty store before the first event."""
+    path = f"{out_path}/snapshots"
+    if sinks.latest_version(spark, path) is None:
+        return stats_snapshot(empty_df(spark, schema.EVENT_SCHEMA), steps)
+    return sinks.read_latest(spark, path, schema.SNAPSHOT_SCHEMA)
 
 
 SESSION_VIEW_SCHEMA = T.StructType(
@@ -64,6 +69,7 @@ SESSION_VIEW_SCHEMA = T.StructType(
         T.StructField("refresh_no", T.LongType()),
         T.StructField("max_id", T.LongType()),
         T.StructField("new_events", T.LongType()),
+        T.StructField("deliveries", T.LongType()),
         T.StructField("live_total", T.LongType()),
         T.StructField("total", T.LongType()),
         T.StructField("sessions", T.LongType()),
@@ -81,6 +87,7 @@ def start_dashboard_session(
     out_path: str,
     checkpoint: str,
     steps: DataFrame,
+    subscriptions: DataFrame,
     app: str | None = None,
     feed_size: int = 200,
     interval: str = "10 seconds",
@@ -90,12 +97,13 @@ def start_dashboard_session(
     """One open dashboard over time: snapshot, live counter and feed per refresh.
 
     Every refresh appends one view row: the counter carried forward from the
-    previous view plus the newly delivered events, the snapshot over the store
-    up to the same id, and the head of the bounded live feed. ``consistent``
-    says that the counter equals the snapshot total and that the feed starts
-    with the newest id.
+    previous view plus the newly delivered events, how often those go out to
+    live subscribers (``deliveries``), the snapshot over the store up to the
+    same id, and the head of the bounded live feed. ``consistent`` says that the
+    counter equals the snapshot total and that the feed starts with the newest
+    id. A retried refresh replaces its own view and reads only earlier ones.
     """
-    stream = for_app(store.read_event_stream(spark, store_path, max_files_per_trigger), app).select("id")
+    stream = for_app(store.read_event_stream(spark, store_path, max_files_per_trigger), app).select("id", "app_slug")
     views_path = f"{out_path}/views"
     feed_path = f"{out_path}/feed"
     marks_path = f"{out_path}/_seen"
@@ -103,14 +111,16 @@ def start_dashboard_session(
 
     def refresh(df: DataFrame, batch_id: int) -> None:
         new_events = df.count()
-        seen = _seen_up_to(spark, marks_path, df)
-        previous = sinks.read_latest(spark, views_path, SESSION_VIEW_SCHEMA).orderBy(F.desc("refresh_no")).limit(1).collect()
-        carried = previous[0].live_total if previous else 0
+        deliveries = subscriber_totals(df, subscriptions).agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        seen = _seen_up_to(spark, marks_path, df, batch_id)
+        previous = sinks.read_latest(spark, views_path, SESSION_VIEW_SCHEMA, below=batch_id).select("live_total").collect()
         events = store.read_events(spark, store_path)
         bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
-        snap = stats_snapshot(bounded, steps, app).first()
+        snap = stats_snapshot(bounded, steps, app).select(
+            "total", "sessions", "users", "conversion_rate", F.get("recent_ids", F.lit(0)).alias("newest")
+        ).first()
         feed = (
-            sinks.read_latest(spark, feed_path, feed_schema)
+            sinks.read_latest(spark, feed_path, feed_schema, below=batch_id)
             .unionByName(df.select("id"))
             .distinct()
             .orderBy(F.desc("id"))
@@ -118,14 +128,13 @@ def start_dashboard_session(
         )
         sinks.publish(feed, feed_path, batch_id)
         feed_ids = [r.id for r in sinks.read_latest(spark, feed_path, feed_schema).orderBy(F.desc("id")).collect()]
-        live_total = carried + new_events if previous else snap.total
-        head_ok = (not feed_ids and snap.total == 0) or (bool(feed_ids) and bool(snap.recent_ids) and feed_ids[0] == snap.recent_ids[0])
+        live_total = previous[0].live_total + new_events if previous else snap.total
+        newest = feed_ids[0] if feed_ids else None
         view = (
-            batch_id, seen, new_events, live_total, snap.total, snap.sessions, snap.users, snap.conversion_rate,
-            feed_ids, live_total == snap.total and head_ok,
+            batch_id, seen, new_events, deliveries, live_total, snap.total, snap.sessions, snap.users,
+            snap.conversion_rate, feed_ids, live_total == snap.total and newest == snap.newest,
         )
-        history = sinks.read_latest(spark, views_path, SESSION_VIEW_SCHEMA).where(F.col("refresh_no") < batch_id)
-        sinks.publish(history.unionByName(rows_df(spark, [view], SESSION_VIEW_SCHEMA)), views_path, batch_id)
+        sinks.append(rows_df(spark, [view], SESSION_VIEW_SCHEMA), views_path, batch_id)
         sinks.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
@@ -133,4 +142,5 @@ def start_dashboard_session(
 
 
 def read_dashboard_session(spark: SparkSession, out_path: str) -> DataFrame:
-    return sinks.read_latest(spark, f"{out_path}/views", SESSION_VIEW_SCHEMA).orderBy("refresh_no")
+    """Every view of the session, in the order of its refreshes."""
+    return sinks.read_all(spark, f"{out_path}/views", SESSION_VIEW_SCHEMA).orderBy("refresh_no")

@@ -50,8 +50,24 @@ def publish(df: DataFrame, path: str, batch_id: int) -> None:
         fs.delete(hpath, True)
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version, or None when nothing is published."""
+def append(df: DataFrame, path: str, batch_id: int) -> None:
+    """Adds the rows of one micro-batch to a result that keeps those of all; a retry replaces its own rows."""
+    df.write.mode("overwrite").parquet(version_path(path, batch_id))
+
+
+def read_all(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of every micro-batch written by ``append``."""
+    if latest_version(spark, path) is None:
+        return empty_df(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> str | None:
+    """Folder of the newest complete version, or None when nothing is published.
+
+    With ``below``, only versions of earlier micro-batches count: a retried
+    micro-batch must not read what it is about to overwrite.
+    """
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return None
@@ -59,6 +75,8 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if below is not None and int(name.removeprefix(VERSION_PREFIX)) >= below:
+                continue
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 versions.append(name)
     if not versions:
@@ -66,9 +84,9 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{max(versions)}"
 
 
-def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest published version; an empty DataFrame of ``schema`` before the first."""
-    folder = latest_version(spark, path)
+def read_latest(spark: SparkSession, path: str, schema, below: int | None = None) -> DataFrame:
+    """The newest published version (of a micro-batch before ``below``); an empty DataFrame of ``schema`` before the first."""
+    folder = latest_version(spark, path, below)
     if folder is None:
         return empty_df(spark, schema)
     return spark.read.schema(schema).parquet(folder)

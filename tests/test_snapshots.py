@@ -2,8 +2,12 @@
 
 import os
 
+from pulseboard import schema
+from pulseboard.operators import by_app
 from pulseboard.plans import snapshot
 from pulseboard.sources import tables
+from pulseboard.sources.literal import empty_df
+from pulseboard.streaming import refresh
 
 
 def test_snapshot_table_equals_each_snapshot(spark, data_root):
@@ -20,6 +24,22 @@ def test_snapshot_table_equals_each_snapshot(spark, data_root):
         assert got == want, app
 
 
+def test_empty_store_has_an_all_apps_snapshot(spark, data_root, scratch):
+    steps = tables.load(spark, os.path.join(data_root, "odd"), "funnel_steps")
+    nothing = empty_df(spark, schema.EVENT_SCHEMA)
+    want = snapshot.stats_snapshot(nothing, steps).collect()
+    assert len(want) == 1 and want[0].total == 0 and want[0].funnel_sessions == [0] * len(want[0].funnel_names)
+    assert snapshot.snapshots_by_app(nothing, steps).drop("app_slug").collect() == want
+    assert refresh.read_refresh_stats(spark, scratch, steps).collect() == want
+
+
+def test_large_limits_per_group(spark):
+    events = spark.range(8000).selectExpr("id", "id % 2 AS app_slug")
+    kept = by_app.latest_per_group(events, ["app_slug"], 1500)
+    assert kept.columns == events.columns
+    assert sorted(r.id for r in kept.collect()) == list(range(5000, 8000))
+
+
 def test_snapshot_document_shape(spark, data_root):
     import json
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,32 @@ def _dirs(spark, name):
     return f"{root}/out", f"{root}/checkpoint"
 
 
+def _lose_last_commit(checkpoint):
+    """As if the process had died just after its last micro-batch wrote its result."""
+    commits = Path(checkpoint, "commits")
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def test_feeds_survive_a_lost_commit(spark, split_store):
+    data_dir, path = split_store
+    subs = tables.load(spark, data_dir, "subscriptions")
+    cases = [
+        (lambda *dirs: feeds.start_rolling_feed(spark, path, *dirs, None, 50, AVAILABLE_NOW, 2), lambda out: feeds.read_feed(spark, out)),
+        (lambda *dirs: feeds.start_recent_by_app(spark, path, *dirs, 20, AVAILABLE_NOW, 2), lambda out: feeds.read_feed(spark, out)),
+        (lambda *dirs: feeds.start_subscriber_feeds(spark, path, *dirs, 20, AVAILABLE_NOW, 2),
+         lambda out: feeds.read_subscriber_feeds(spark, out, subs)),
+    ]
+    for start, read in cases:
+        out, ckpt = _dirs(spark, "retried")
+        start(out, ckpt).await_termination()
+        before = _rows(read(out))
+        _lose_last_commit(ckpt)
+        start(out, ckpt).await_termination()
+        assert before and _rows(read(out)) == before
+
+
 def test_panels_equal_batch(spark, split_store):
     data_dir, path = split_store
     events = store.read_events(spark, path)
@@ -149,18 +176,27 @@ def test_refresh_publishes_whole_snapshot(spark, split_store):
     refresh.start_refresh_stats(spark, path, out, ckpt, steps, None, trigger=AVAILABLE_NOW,
                                 max_files_per_trigger=2).await_termination()
     want = snapshot.stats_snapshot(store.read_events(spark, path), steps)
-    assert [tuple(r) for r in refresh.read_refresh_stats(spark, out).collect()] == [tuple(r) for r in want.collect()]
+    assert [tuple(r) for r in refresh.read_refresh_stats(spark, out, steps).collect()] == [tuple(r) for r in want.collect()]
 
 
 def test_dashboard_session_stays_consistent(spark, split_store):
     data_dir, path = split_store
     steps = tables.load(spark, data_dir, "funnel_steps")
+    subscriptions = tables.load(spark, data_dir, "subscriptions")
     out, ckpt = _dirs(spark, "session")
-    refresh.start_dashboard_session(spark, path, out, ckpt, steps, "tixhub", trigger=AVAILABLE_NOW,
-                                    max_files_per_trigger=ONE_FILE).await_termination()
-    views_ = refresh.read_dashboard_session(spark, out).collect()
+
+    def run():
+        refresh.start_dashboard_session(spark, path, out, ckpt, steps, subscriptions, "tixhub", trigger=AVAILABLE_NOW,
+                                        max_files_per_trigger=ONE_FILE).await_termination()
+        return refresh.read_dashboard_session(spark, out).collect()
+
+    views_ = run()
     assert len(views_) >= 2
     assert all(v.consistent for v in views_)
+    routed = routing.route_events(store.read_events(spark, path), subscriptions).where("app_slug = 'tixhub'").count()
+    assert sum(v.deliveries for v in views_) == routed
+    _lose_last_commit(ckpt)
+    assert run() == views_
     assert views_[-1].total == metrics.total_events(store.read_events(spark, path), "tixhub").first().total
 
 
