@@ -33,11 +33,15 @@ def _event_keys(events: DataFrame, *cols: str) -> DataFrame:
     return events.select(*cols, F.inline(keys)).where(F.col("route_app").isNotNull())
 
 
-def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per (subscriber, event) delivery. Works on tables and streams."""
+def deliveries(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each subscriber with every event it follows, columns as given. Works on tables and streams."""
     subs = dims.sized_broadcast(subscriber_keys(subscriptions), dims.MAX_SUBSCRIPTIONS, "subscriptions")
-    routed = _event_keys(events, "id", "app_slug").join(subs, ["follows_all", "route_app"])
-    return routed.select("subscriber_id", "id", "app_slug")
+    return _event_keys(events, *events.columns).join(subs, ["follows_all", "route_app"]).select("subscriber_id", *events.columns)
+
+
+def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One row per (subscriber, event) delivery: ``subscriber_id, id, app_slug``."""
+    return deliveries(events.select("id", "app_slug"), subscriptions)
 
 
 def subscriber_totals(events: DataFrame, subscriptions: DataFrame) -> DataFrame:

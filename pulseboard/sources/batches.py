@@ -1,9 +1,10 @@
 """The raw landing table of request bodies: ``(batch_seq, received_at, payload)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema
+from ..workspace import staged
 from .store import stream_source_path
 
 
@@ -38,43 +39,31 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
-# Bits of a JSON Lines batch_seq that hold the line number within its file.
-LINE_BITS = 24
-# File ranks ship to every task as a literal map, so one read takes at most
-# this many files; read a large landing zone one window (say an hour) at a time.
-MAX_LANDING_FILES = 100_000
-
-
 def read_landing_jsonl(spark: SparkSession, path: str, first_seq: int = 0) -> DataFrame:
     """Landing rows from JSON Lines files: one request body per line.
 
-    Each file is read whole (one task per file keeps its line order) and split
-    into lines; empty lines are skipped. ``batch_seq`` is
-    ``first_seq + (file_rank << 24) + line_number``, where files rank by
-    modification time, then path, so later files always get larger numbers.
-    ``received_at`` is the file's modification time, to the second. Only the
-    list of file names and times passes through the driver, never the lines.
+    ``batch_seq`` counts the lines from ``first_seq`` on without gaps, by file
+    (modification time, then path) and place in the file; empty lines are
+    skipped. ``received_at`` is the file's modification time, to the second.
+
+    Large files are read in several splits. Lines are numbered within their
+    split, then the number of lines in all splits before it is added. The lines
+    are written to the shared folder first, so both steps see the same splits;
+    only one row per split is ever sorted in one task.
     """
-    files = spark.read.format("text").option("wholetext", "true").load(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    split = ["modified", "file", "start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("value"),
-    )
-    listing = files.select("file_path", "modified").distinct().orderBy("modified", "file_path")
-    names = listing.limit(MAX_LANDING_FILES + 1).collect()
-    if len(names) > MAX_LANDING_FILES:
-        raise ValueError(f"more than {MAX_LANDING_FILES} landing files under {path}")
-    ranks = F.create_map(*[x for rank, row in enumerate(names) for x in (F.lit(row.file_path), F.lit(rank))])
-    lines = files.select(
-        "file_path",
-        "modified",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "payload"),
-    ).where(F.col("payload") != "")
-    seq = F.lit(first_seq) + F.shiftleft(F.element_at(ranks, F.col("file_path")).cast("bigint"), LINE_BITS) + F.col(
-        "line_no"
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace("value", "\r$", "").alias("payload"),
     )
-    return lines.select(
-        seq.alias("batch_seq"),
+    lines = staged(lines.where("payload != ''").withColumn("at", F.monotonically_increasing_id()), "landing-lines")
+    splits = lines.groupBy(*split).agg(F.min("at").alias("first_at"), F.count("*").alias("n"))
+    lines_before = F.sum("n").over(Window.orderBy(*split)) - F.col("n")
+    numbered = lines.join(splits.select(*split, (lines_before - F.col("first_at")).alias("shift")), split)
+    return numbered.select(
+        (F.lit(first_seq) + F.col("at") + F.col("shift")).alias("batch_seq"),
         F.date_trunc("second", F.col("modified")).alias("received_at"),
-        F.regexp_replace(F.col("payload"), "\r$", "").alias("payload"),
+        "payload",
     )

@@ -7,6 +7,8 @@ however late its duplicate arrives. Staging tables and receipts of micro-batch
 rewrites only its own folder, and the stream resumes from its checkpoint.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema
@@ -29,13 +31,20 @@ def start_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    on_new_rows: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Starts the ingest stream; returns the ``StreamingQuery``."""
+    """Starts the ingest stream.
+
+    ``on_new_rows`` gets the rows that each micro-batch added to the store, and
+    its number; for a retried micro-batch it is called again with the same rows.
+    """
     raw = landing.read_landing_stream(spark, landing_path, max_files_per_trigger)
 
     def ingest_micro_batch(df: DataFrame, batch_id: int) -> None:
         folder = batch_folder(work_root, batch_id)
-        ingest_job.ingest_batches(spark, landing.spread_landing(df), store_path, folder)
+        result = ingest_job.ingest_batches(spark, landing.spread_landing(df), store_path, folder)
+        if on_new_rows:
+            on_new_rows(result.new_rows, batch_id)
 
     writer = raw.writeStream.foreachBatch(ingest_micro_batch).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger)])

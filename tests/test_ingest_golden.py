@@ -76,3 +76,24 @@ def test_json_lines_landing(spark, scratch):
     assert seqs == sorted(seqs) and len(set(seqs)) == len(seqs) and seqs[0] == 1000
     got = {r.batch_seq: r.status for r in ingest.ingest_receipts(read_landing_jsonl(spark, folder, 1000)).collect()}
     assert [got[s] for s in seqs] == [GOLDEN_STATUS[i] for i in range(1, 10)]
+
+
+def test_json_lines_are_numbered_across_splits(spark, scratch):
+    import os
+
+    from pulseboard.sources.batches import read_landing_jsonl
+
+    folder = scratch.replace("file:", "") + "/landing"
+    os.makedirs(folder)
+    bodies = [f'{{"n": {n}}}' for n in range(5000)]
+    with open(f"{folder}/a.jsonl", "w") as f:
+        f.write("\n\n".join(bodies))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        landed = read_landing_jsonl(spark, folder, first_seq=7)
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.batch_seq, r.payload) for r in landed.collect()) == list(enumerate(bodies, 7))

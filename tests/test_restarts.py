@@ -1,5 +1,7 @@
 """Work folders and live feeds can be reused and restarted without losing events; odd JSON is refused."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from pulseboard import workspace
@@ -7,7 +9,7 @@ from pulseboard.functions import json as J
 from pulseboard.operators import ingest, views
 from pulseboard.plans import ingest_job
 from pulseboard.sources import store
-from pulseboard.streaming import feeds, ingest_stream
+from pulseboard.streaming import delivery, feeds, ingest_stream
 
 # Made-up request bodies.
 BODY = '{"app_slug":"a","device_id":"d","session_id":"s%d","events":[{"name":"open","timestamp":%s}]}'
@@ -50,6 +52,34 @@ def test_live_feed_resumes_from_its_first_start(spark):
     assert deliver() == [late]
 
 
+def test_deliveries_survive_a_lost_commit(spark):
+    landed, path, out, work, checkpoint = (workspace.new_folder(spark, n) for n in ("landed", "store", "out", "work", "checkpoint"))
+    subscribers = spark.createDataFrame([("all", None), ("blank", ""), ("a", "a"), ("b", "b")], "subscriber_id string, app_slug string")
+    ingest_job.ingest_batches(spark, landing(spark, 1), path, workspace.new_folder(spark, "history"))
+
+    def deliver():
+        delivery.start_live_delivery(
+            spark, landed, path, subscribers, out, work, checkpoint, max_files_per_trigger=1
+        ).await_termination()
+        return sorted((r.subscriber_id, r.event_id) for r in delivery.read_deliveries(spark, out).collect())
+
+    landing(spark, 1).write.parquet(landed)  # already stored
+    for first in (2, 3):
+        landing(spark, first).write.mode("append").parquet(landed)
+    found = deliver()
+    new = {r.event_id for r in store.read_events(spark, path).where("session_id <> 's1'").collect()}
+    assert len(new) == 2 and found == sorted((s, e) for s in ("all", "blank", "a") for e in new)
+
+    commits = f"{checkpoint}/commits".removeprefix("file:")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    landing(spark, 4).write.mode("append").parquet(landed)
+    again = deliver()
+    assert set(found) < set(again) and len(again) == len(set(again)) == 9
+    assert ingest_stream.receipts(spark, work).count() == 4
+
+
 def test_exactly_one_json_value(spark):
     texts = {
         '{"a":1}': True, ' [1, 2] ': True, "null": True, '"x"': True, "1e3": True, "": False, "1,2": False, '{"a":1}]}': False,
