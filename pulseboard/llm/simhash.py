@@ -157,6 +157,15 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate group; columns as given."""
-    groups = near_duplicates(docs).where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs`` with one row of each near-duplicate group, that of the smallest ``doc_id``; columns as given.
+
+    Ids may repeat or be null: rows are told apart by a number of their own. Of
+    rows with the same id one stays, and one without an id only where no row of
+    its group has any.
+    """
+    # Numbered rows are written once, as a second reading might number them differently.
+    numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = near_duplicates(numbered.select(place.alias("place"), F.col("doc.text").alias("text")), "place")
+    copies = groups.where("doc_id <> component_id").select("doc_id.row")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")

@@ -244,3 +244,14 @@ def test_empty_tables(spark, docs):
     ):
         assert result.count() == 0
     assert toxicity.drop_toxic(docs, labels).count() == quality.judge_quality(docs, labels).where("kept").count() == len(DOCS)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    same, other, alone = "one text about tea and cake", "another text about boats and rivers", "a third one that has no copy"
+    # Id 5 is used for two texts; a row without an id has a copy, another has none.
+    rows = [(5, same, 1), (5, other, 2), (2, other, 3), (None, same, 4), (None, alone, 5), (7, same, 6), (9, None, 7), (9, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.row for r in kept.collect()) == [1, 3, 5, 7]
+    assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
