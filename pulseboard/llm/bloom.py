@@ -28,7 +28,7 @@ def with_test(rows: DataFrame, key: Column, bloom: DataFrame, name: str) -> Data
     """``rows`` with a boolean column ``name``: whether the filter may hold ``key``."""
     bits = bloom.select(F.col("bucket").alias(f"{name}_bucket"), F.col("bits").alias(f"{name}_bits"))
     at = F.bitmap_bit_position(slot(key))
-    byte = F.conv(F.hex(F.substring(F.col(f"{name}_bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    hit = F.coalesce((byte / F.pow(F.lit(2), at % 8)).cast("int") % 2 == 1, F.lit(False))
+    byte = F.conv(F.hex(F.substring(F.col(f"{name}_bits"), F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
     joined = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot(key)) == F.col(f"{name}_bucket"), "left")
     return joined.select(*(rows[c] for c in rows.columns), hit.alias(name))

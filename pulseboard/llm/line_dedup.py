@@ -54,11 +54,13 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _half_keys() -> Column:
     """Hashes of the first and last half, sized for a partner as long or longer and for a shorter one."""
-    keys = []
-    for half in (F.floor((F.col("n") - 1) / 2).cast("int"), F.floor((F.col("n") - 2) / 2).cast("int")):
-        keys.append(F.xxhash64(half, F.call_function("substring_index", "line", F.lit(" "), half)))
-        keys.append(F.xxhash64(-half, F.call_function("substring_index", "line", F.lit(" "), -half)))
-    return F.array(*keys)
+
+    def keys(half: Column) -> list[Column]:
+        return [F.xxhash64(n, F.call_function("substring_index", "line", F.lit(" "), n)) for n in (half, -half)]
+
+    larger, smaller = (F.shiftright(F.col("n") - less, 1) for less in (1, 2))
+    # With an even number of words both sizes are the same.
+    return F.when(F.col("n") % 2 == 0, F.array(*keys(larger))).otherwise(F.array(*keys(larger), *keys(smaller)))
 
 
 def _sharing_a_half(keys: DataFrame) -> DataFrame:
