@@ -1,9 +1,9 @@
 """Katz backoff language model over words, counted and evaluated with Spark.
 
 The probability of a word after another is its Good-Turing discounted share
-where the pair was seen at least twice, and otherwise the probability of the
-word alone times the backoff weight of the context, which makes the
-probabilities after every context add up to one.
+where the pair was seen, and otherwise the probability of the word alone times
+the backoff weight of the context, which makes the probabilities after every
+context add up to one.
 
 The logarithm of a text's probability is therefore a sum over its words, of
 what word and context weigh on their own, plus a sum over its known pairs, of
@@ -75,19 +75,19 @@ def _counts(texts: DataFrame, pairs: bool) -> DataFrame:
     return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
-def discounts(seen: dict[int, int], least: int) -> dict[int, float]:
-    """Good-Turing factors for counts from ``least`` to MAX_DISCOUNTED; ``seen[r]`` entries have count r."""
+def discounts(seen: dict[int, int]) -> dict[int, float]:
+    """Good-Turing factors for counts up to MAX_DISCOUNTED; ``seen[r]`` entries have count r."""
     factors = {}
-    for r in range(least, MAX_DISCOUNTED + 1):
+    for r in range(1, MAX_DISCOUNTED + 1):
         factor = (r + 1) * seen.get(r + 1, 0) / (r * seen[r]) if seen.get(r) else 0.0
         factors[r] = factor if 0 < factor < 1 else r / (r + 0.5)
     return factors
 
 
-def _discounted(counts: DataFrame, least: int) -> Column:
+def _discounted(counts: DataFrame) -> Column:
     rows = counts.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()
     factor = F.col("n") / (F.col("n") + 0.5)
-    for r, value in discounts({row["n"]: row["count"] for row in rows}, least).items():
+    for r, value in discounts({row["n"]: row["count"] for row in rows}).items():
         factor = F.when(F.col("n") == r, value).otherwise(factor)
     return F.col("n") * factor
 
@@ -103,10 +103,10 @@ class Model:
         words = staged(_counts(texts, pairs=False), "word-counts")
         tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.tokens = tokens
-        pairs = staged(_counts(texts, pairs=True).where("n > 1"), "pair-counts")
+        pairs = staged(_counts(texts, pairs=True), "pair-counts")
         total = max(tokens, 1)
 
-        words = words.withColumn("weight", _discounted(words, 1))
+        words = words.withColumn("weight", _discounted(words))
         unseen = 1 - (words.agg(F.sum("weight")).first()[0] or 0) / total  # what discounting leaves to unknown words
         self.unknown = float(np.log10(max(unseen, 0.5 / total)))
         self.base_unknown = float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
@@ -114,8 +114,9 @@ class Model:
 
         starts = words.where(F.col("word") == END).select(F.lit(START).cast("long").alias("first"), F.col("n").alias("total"))
         totals = words.select(F.col("word").alias("first"), F.col("n").alias("total")).unionAll(starts)
-        pairs = pairs.withColumn("weight", _discounted(pairs, 2)).join(words.select(F.col("word").alias("second"), "p"), "second")
-        kept = pairs.groupBy("first").agg(F.sum("weight").alias("weight"), F.sum("p").alias("p"))
+        weight = _discounted(pairs)  # follows from the count, so the joins need not carry it
+        pairs = pairs.join(words.select(F.col("word").alias("second"), "p"), "second")
+        kept = pairs.groupBy("first").agg(F.sum(weight).alias("weight"), F.sum("p").alias("p"))
         left = (1 - F.col("weight") / F.col("total")) / F.greatest(1 - F.col("p"), F.lit(1e-12))
         contexts = staged(
             kept.join(totals, "first").select("first", "total", F.log10(F.greatest(left, F.lit(1e-12))).alias("backoff")), "backoff-weights"
@@ -127,7 +128,7 @@ class Model:
         )
         after = pairs.join(contexts, "first").select(
             _pair_key(F.col("first"), F.col("second")).alias("key"), (-F.col("n")).alias("n"),
-            (F.log10(F.col("weight") / F.col("total")) - F.col("backoff") - F.log10("p")).alias("gain"),
+            (F.log10(weight / F.col("total")) - F.col("backoff") - F.log10("p")).alias("gain"),
         )
         # Pairs have negative counts, so one column tells both kind and frequency.
         self.entries = staged(alone.unionAll(after), "model-entries")

@@ -187,9 +187,8 @@ def plain_katz(rows):
     train = [x for i, x in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1]
     words = Counter(w for x in train for w in x)
     pairs = Counter(p for x in train for p in zip([0, *x], x))
-    pairs = {p: n for p, n in pairs.items() if n > 1}
     total, seen = sum(words.values()), words | {0: len(train)}
-    of_word, of_pair = (katz.discounts(Counter(x.values()), least) for x, least in ((words, 1), (pairs, 2)))
+    of_word, of_pair = (katz.discounts(Counter(x.values())) for x in (words, pairs))
     alone = {w: n * of_word.get(n, n / (n + 0.5)) / total for w, n in words.items()}
     after = {(a, w): n * of_pair.get(n, n / (n + 0.5)) / seen[a] for (a, w), n in pairs.items()}
     unseen, backoff = 1 - sum(alone.values()), {}
@@ -213,6 +212,15 @@ def test_katz_scores(spark, monkeypatch):
     assert {r.doc_id: r.score for r in katz.held_out_scores(docs).collect()} == pytest.approx(want)
 
 
+def test_katz_knows_pairs_seen_once(spark):
+    texts = ["red tea", "hot soup", "red soup red", "hot tea hot", "tea", "soup"]
+    train = [(i, t) for i, t in zip((i for i in range(100) if zlib.crc32(str(i).encode()) % 5 != 1), texts)]
+    held_out = [(i, t) for i, t in zip((i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1), ("soup red", "tea red"))]
+    scores = {r.doc_id: r.score for r in katz.held_out_scores(spark.createDataFrame(train + held_out, "doc_id long, text string")).collect()}
+    seen_once, never_seen = (scores[i] for i, _ in held_out)
+    assert seen_once > never_seen
+
+
 def test_quality_model_is_normalised(spark, docs):
     model = {(r["size"], r.key & (1 << 64) - 1): r.p for r in quality.kneser_ney(docs).collect()}
 
