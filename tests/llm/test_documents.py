@@ -234,6 +234,20 @@ def test_quality_model_is_normalised(spark, docs):
     assert sum(p(context << 16 | c) for c in range(quality.ASTRAL)) == pytest.approx(1)
 
 
+def test_quality_depends_on_the_order_of_words(spark, docs):
+    texts = spark.createDataFrame([(1, LONG), (2, " ".join(LONG.split()[::-1])), (3, LONG.replace(" ", " \n "))], "row long, text string")
+    score = {r.row: r.perplexity for r in quality.perplexities(texts, quality.kneser_ney(docs)).collect()}
+    assert score[1] < score[2] and score[1] == pytest.approx(score[3])
+
+
+def test_quality_filter_drops_most_junk(spark, sf_dir):
+    root = os.path.join(os.path.dirname(sf_dir), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    kept = quality.judge_quality(docs, labels).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
+    share = {r.quality: r.share for r in kept.collect()}
+    assert share[0] < 0.17 and share[1] > 0.95
+
+
 def test_quality_shards_agree(docs, monkeypatch):
     model, texts = quality.kneser_ney(docs), docs.select(F.struct("doc_id", "text").alias("row"), "text").distinct()
     one = {r.row: r.perplexity for r in quality.perplexities(texts, model).collect()}
