@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from ..workspace import staged
 from . import bloom
 
-#: Shorter lines recur naturally in clean text and stay.
+#: Lines with fewer words are only compared for exact copies.
 MIN_WORDS = 8
+#: Lines with fewer words than MIN_WORDS and fewer letters and digits than this, such as headings, recur naturally and stay.
+MIN_LETTERS = 13
+NO_LETTER = r"[^\p{L}\p{N}]"
 #: Left out at both ends of a line.
 BLANKS = " \t\r"
 
@@ -35,21 +38,23 @@ WITH l AS (
 ), n AS (
   SELECT *, trim(lower(line), ' ' || chr(9) || chr(13)) AS norm FROM l
 )
-SELECT doc_id, line_no FROM n WHERE len(string_split(norm, ' ')) >= 8
+SELECT doc_id, line_no FROM n
+WHERE len(string_split(norm, ' ')) >= 8 OR length(regexp_replace(norm, '[^\p{L}\p{N}]', '', 'g')) >= 13
 QUALIFY row_number() OVER (PARTITION BY norm ORDER BY doc_id, line_no) > 1
 """
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each line of ``min_words`` or more with its place, number of words and digest."""
+    """Each line of ``min_words`` words or MIN_LETTERS letters and digits or more, with its place, number of words and digest."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     line = F.col("line")
     padded = reduce(or_, (test(blank) for blank in BLANKS for test in (line.startswith, line.endswith)))
     line = F.when(padded, F.btrim(line, F.lit(BLANKS))).otherwise(line)
     n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     # As a generator's output, both are worked out once; as columns, once for every use below.
-    counted = lines.where(F.octet_length("line") > min_words).select(*PLACE, F.inline_outer(F.array(F.struct(line.alias("line"), n.alias("n")))))
-    return counted.where(F.col("n") >= min_words).select(*PLACE, "line", "n", F.unhex(F.md5("line")).alias("whole"))
+    counted = lines.where(F.octet_length("line") >= min(min_words, MIN_LETTERS)).select(*PLACE, F.inline_outer(F.array(F.struct(line.alias("line"), n.alias("n")))))
+    letters = F.length(F.regexp_replace("line", NO_LETTER, ""))
+    return counted.where((F.col("n") >= min_words) | (letters >= MIN_LETTERS)).select(*PLACE, "line", "n", F.unhex(F.md5("line")).alias("whole"))
 
 
 def _half_keys() -> Column:
@@ -128,9 +133,10 @@ def _near_copies(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Places ``doc_id, row, line_no`` of lines that copy an earlier line; needs the column ``row``."""
     lines = _lines(docs, min_words)
-    keys = staged(lines.select(*PLACE, "whole", _half_keys().alias("halves")), "line-keys")
+    long_enough = F.col("n") >= min_words
+    keys = staged(lines.select(*PLACE, "whole", F.when(long_enough, _half_keys()).alias("halves")), "line-keys")
     suspects = staged(bloom.slots_filter(_sharing_a_half(keys).select(bloom.slot(F.col("line_key")).alias("slot"))), "suspect-filter")
-    lines = bloom.with_test(lines, F.xxhash64("whole"), suspects, "suspect").where("suspect")
+    lines = bloom.with_test(lines.where(long_enough), F.xxhash64("whole"), suspects, "suspect").where("suspect")
     place = F.struct(*PLACE)
     lines = lines.groupBy("whole").agg(F.min(F.struct(place.alias("first"), "line")).alias("m")).select("whole", "m.*")
     near = _near_copies(staged(lines, "suspect-lines")).withColumn("near", F.lit(True))
@@ -143,9 +149,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    A line of ``min_words`` or more blank-separated words goes when an earlier
-    line (by ``doc_id``, then place in the text) is equal or differs in one
-    added, missing or exchanged word; case and outer blanks do not count. Earlier lines count whether or not they are themselves dropped.
+    A line goes when an earlier line (by ``doc_id``, then place in the text) is
+    equal or, from ``min_words`` blank-separated words on, differs in one added,
+    missing or exchanged word; case and outer blanks do not count. Shorter lines
+    with fewer than MIN_LETTERS letters and digits stay. Earlier lines count whether or not they are themselves dropped.
     Every document stays, with an empty text if all its lines go. A null text
     stays null; null ids sort first; identical rows are one document. Needs the
     columns ``doc_id`` and ``text``; others pass through, and of these

@@ -70,6 +70,13 @@ def test_repeated_lines(spark, docs):
     assert line_dedup.dedupe_lines(two_words).agg(F.sum("n_dropped")).first()[0] == 0
 
 
+def test_short_lines_go_when_copied_exactly(spark):
+    kept, gone = ["Thanks.", "- - - -", "Released under the BSD License."], ["Released under the MIT License.", "本软件按原样提供不附带任何明示或暗示的保证"]
+    texts = [(1, "\n".join([kept[0], kept[1], *gone])), (2, "\n".join([*kept, *gone]))]
+    found = {r.doc_id: r.text for r in line_dedup.dedupe_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: texts[0][1], 2: "\n".join(kept)}
+
+
 def test_exactly_repeated_lines_sql(spark, sf_dir):
     path = os.path.join(sf_dir, "documents.parquet")
     db = duckdb.connect()
