@@ -147,7 +147,7 @@ def disguised_identifiers(text: str) -> list[Span]:
     """Source spans of identifiers that only show once the text is normalised."""
     lower = text.lower()
     strange = BEYOND_LATIN.search(text) is not None
-    if not (strange or "at" in lower and any(x in lower for x in ("dot", "punkt", "point", "punto", "[", "(", "{", "<"))
+    if not (strange or ("at" in lower or "@" in lower) and any(x in lower for x in ("dot", "punkt", "point", "punto", "[", "(", "{", "<"))
             or SPELLED.search(text)):
         return []
     current = None

@@ -172,6 +172,9 @@ def test_identifiers():
         source = f"Ünd {disguised}, ok"
         plain, spans = pii.identifiers(source)
         assert (source.index(disguised), source.index(disguised) + len(disguised), kind) in set(spans) - set(plain)
+    for text, address in [("bob [@] firm.com", "bob [@] firm.com"), ("Mail bob@firm dot com", "bob@firm dot com")]:
+        start = text.index(address)
+        assert (start, start + len(address), "email") in pii.identifiers(text)[1]
     assert pii.identifiers("Meet at the shop (at noon). The dot is red.") == ([], [])
 
 
