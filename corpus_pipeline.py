@@ -1,7 +1,8 @@
 """Prepares a document corpus for language-model training, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` with what the stage before kept.
-All but the last return the columns of ``documents``; the last returns token ids.
+All but the last return the columns of ``documents``; the last returns token ids
+and the text decoded from them.
 """
 
 import os
@@ -33,9 +34,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     return decontaminate.drop_contaminated(docs, load(spark, data_dir, "benchmark"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, ids, offsets`` by the vocabulary in the folder TOKENIZER_DIR."""
-    return bpe.encode(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+def encode_and_decode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``doc_id, ids, offsets, decoded`` by the vocabulary in the folder TOKENIZER_DIR; ``decoded`` is the text put together from the ids."""
+    encoded = bpe.encode(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), decoded=True)
+    return encoded.withColumn("decoded", F.col("decoded").cast("string"))
 
 
 STAGES = [
@@ -43,7 +45,7 @@ STAGES = [
     ("line dedup", remove_repeated_lines),
     ("SimHash near-dedup", remove_near_duplicates),
     ("benchmark decontamination", remove_benchmark_passages),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode_and_decode),
 ]
 
 

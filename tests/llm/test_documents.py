@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pulseboard.llm import bpe, decontaminate, exact_dedup, katz, line_dedup, pii, quality, simhash, token_counts, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, n string"
@@ -191,6 +192,11 @@ def test_toxicity_on_held_out_rows(spark, sf_dir):
     assert right > 0.94 and caught > 0.85
 
 
+def test_pipeline_returns_the_decoded_text(spark, docs):
+    decoded = corpus_pipeline.encode_and_decode(spark, docs, "").select("doc_id", "decoded")
+    assert rows(decoded) == sorted(((i, t or "") for i, t, *_ in DOCS), key=str)
+
+
 def plain_katz(rows):
     """Scores by the definition, with a check that a context's probabilities add up to one."""
     texts = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for i, t in rows}
