@@ -51,11 +51,15 @@ def test_seconds_round_half_away_from_zero(spark, values):
 
 
 @SETTINGS
-@given(st.lists(st.one_of(st.from_regex(PLAIN_DECIMAL, fullmatch=True), st.text(max_size=6)), min_size=1, max_size=20))
+# Spark writes the very end of a text \z, Python \Z.
+DECIMAL_IN_PYTHON = PLAIN_DECIMAL.replace(r"\z", r"\Z")
+
+
+@given(st.lists(st.one_of(st.from_regex(DECIMAL_IN_PYTHON, fullmatch=True), st.text(max_size=6)), min_size=1, max_size=20))
 def test_plain_decimal_text_is_a_number(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ok for r in df.select(F.col("t").rlike(PLAIN_DECIMAL).alias("ok")).collect()]
     for text, ok in zip(texts, got):
         if ok:
             float(text)
-        assert ok == bool(re.fullmatch(PLAIN_DECIMAL.strip("^$"), text))
+        assert ok == bool(re.fullmatch(DECIMAL_IN_PYTHON, text))
