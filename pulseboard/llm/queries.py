@@ -5,11 +5,16 @@ read from ``tokenizer_dir``, by default the folder in TOKENIZER_DIR.
 """
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import load
-from . import bpe, decontaminate, exact_dedup, katz, line_dedup, pii, quality, simhash, token_counts, toxicity
+from . import (
+    bpe, clusters, decontaminate, exact_dedup, katz, line_dedup, merkle, pii, quality, simhash, token_counts, toxicity, word_encoding,
+)
+from .text import fold
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
@@ -66,3 +71,22 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of each document under a model of trusted text, and whether it stays."""
     return quality.judge_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding after ten rounds of centroid clustering in integers."""
+    return clusters.cluster_vectors(load(spark, data_dir, "embeddings"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, tried out on a copy in which every fifth text has lost its capital letters."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(fold(F.col("doc_id")) == 0, lowered).otherwise(F.col("text"))
+    current = merkle.row_digest(*[text if name == "text" else F.col(name) for name in merkle.COLUMNS])
+    return merkle.verification_report(merkle.merkle_manifest(load(spark, data_dir, "documents"), current))
+
+
+def round_tripped_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of each document by a tokenizer file, and the text decoded from them, as digests."""
+    vocabulary = word_encoding.read_vocabulary(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
+    return word_encoding.round_trip_digests(load(spark, data_dir, "documents"), vocabulary)
