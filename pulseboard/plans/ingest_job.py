@@ -37,6 +37,7 @@ BROADCAST_KEY_LIMIT = 1_000_000
 class IngestResult:
     new_rows: DataFrame
     receipts: DataFrame
+    landing: str  # names the set of batches
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -73,7 +74,8 @@ def ingest_batches(
     receipts stay.
     """
     stored = store.read_events(spark, store_path)
-    work_dir = f"{work_dir.rstrip('/')}/landing-{landing_identity(batches)}"
+    landing = landing_identity(batches)
+    work_dir = f"{work_dir.rstrip('/')}/landing-{landing}"
     receipts_path = f"{work_dir}/receipts"
     new_path = f"{work_dir}/new_rows"
     if _complete(spark, new_path) and _complete(spark, receipts_path):
@@ -82,7 +84,7 @@ def ingest_batches(
         few = materialised.count() <= broadcast_key_limit
         ingest.not_in_store(materialised, stored, broadcast_keys=few).write.mode("overwrite").parquet(missing_path)
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
-        return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
+        return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path), landing=landing)
 
     offset = ingest.store_offset(batches, stored)
     parsed_path, landed_path = f"{work_dir}/parsed", f"{work_dir}/landed"
@@ -100,7 +102,7 @@ def ingest_batches(
     if not keep_staging:
         for folder in (parsed_path, landed_path):
             store.remove_folder(spark, folder)
-    return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path))
+    return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path), landing=landing)
 
 
 def rebuild_store(spark: SparkSession, batches: DataFrame, store_path: str, work_dir: str) -> IngestResult:

@@ -3,7 +3,7 @@
 One stream does both. The new rows of a micro-batch are those that ingest
 added to the store, so history, rejected and repeated events are never
 delivered. A retried micro-batch finds the same new rows and replaces its own
-deliveries, so each appears once.
+deliveries, so each appears once, also when another stream takes over.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,9 @@ def start_live_delivery(
     Receipts of the batches are read with ``ingest_stream.receipts(spark, work_root)``.
     """
 
-    def deliver(new_rows: DataFrame, batch_id: int) -> None:
+    def deliver(new_rows: DataFrame, landing: str) -> None:
         events = new_rows.select("event_id", "app_slug", message().alias("message"))
-        sinks.append(routing.deliveries(events, subscriptions), out_path, batch_id)
+        sinks.append(routing.deliveries(events, subscriptions), out_path, landing)
 
     return start_ingest_stream(
         spark, landing_path, store_path, work_root, checkpoint, trigger, max_files_per_trigger, on_new_rows=deliver

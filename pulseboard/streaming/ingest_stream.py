@@ -31,12 +31,13 @@ def start_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    on_new_rows: Callable[[DataFrame, int], None] | None = None,
+    on_new_rows: Callable[[DataFrame, str], None] | None = None,
 ):
     """Starts the ingest stream.
 
     ``on_new_rows`` gets the rows that each micro-batch added to the store, and
-    its number; for a retried micro-batch it is called again with the same rows.
+    a name for the set of batches they came in; for a retried micro-batch it is
+    called again with the same rows and name.
     """
     raw = landing.read_landing_stream(spark, landing_path, max_files_per_trigger)
 
@@ -44,7 +45,7 @@ def start_ingest_stream(
         folder = batch_folder(work_root, batch_id)
         result = ingest_job.ingest_batches(spark, landing.spread_landing(df), store_path, folder)
         if on_new_rows:
-            on_new_rows(result.new_rows, batch_id)
+            on_new_rows(result.new_rows, result.landing)
 
     writer = raw.writeStream.foreachBatch(ingest_micro_batch).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger)])

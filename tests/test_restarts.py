@@ -97,3 +97,29 @@ def test_property_values_as_text(spark):
     events = spark.createDataFrame([("e", '{"total_price":1e3,"n":2.50,"ok":true}'), ("f", '{"a":1}}')], "event_id string, properties string")
     found = {(r.key, r.value) for r in views.event_properties(events).collect()}
     assert ("total_price", "1000") in found and ("ok", "Yes") in found and "a" not in {key for key, _ in found}
+
+
+def test_results_outlive_a_new_checkpoint(spark, scratch):
+    """A stream that starts afresh over the folders of an earlier one adds to its results and shows the newest state."""
+    landed, path, work = f"{scratch}/landed", f"{scratch}/store", f"{scratch}/work"
+    subscribers = spark.createDataFrame([("all", None), ("a", "a")], "subscriber_id string, app_slug string")
+
+    def run(attempt):
+        delivery.start_live_delivery(
+            spark, landed, path, subscribers, f"{scratch}/sent", work, f"{scratch}/sent-{attempt}", max_files_per_trigger=1
+        ).await_termination()
+        feeds.start_running_total(spark, path, f"{scratch}/total", f"{scratch}/total-{attempt}", max_files_per_trigger=1).await_termination()
+        feeds.start_rolling_feed(spark, path, f"{scratch}/feed", f"{scratch}/feed-{attempt}", n=3).await_termination()
+        sent = [(r.subscriber_id, r.event_id) for r in delivery.read_deliveries(spark, f"{scratch}/sent").collect()]
+        events = store.read_events(spark, path).orderBy(F.desc("id")).collect()
+        assert sorted(sent) == sorted((s, e.event_id) for s in ("all", "a") for e in events)
+        assert feeds.read_running_total(spark, f"{scratch}/total").first().total == len(events)
+        assert {r.id for r in feeds.read_feed(spark, f"{scratch}/feed").collect()} == {e.id for e in events[:3]}
+        return len(events)
+
+    for first in (1, 2, 3):
+        landing(spark, first).write.mode("append").parquet(landed)
+    before = run(1)
+    assert run(2) == before
+    landing(spark, 4).write.mode("append").parquet(landed)
+    assert run(3) > before
