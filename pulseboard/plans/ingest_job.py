@@ -10,10 +10,11 @@ Steps:
    events, each with its batch's status and delivered count. Ids are
    ``(batch_seq << 20) + ordinal``, shifted above the store when needed.
 2. Write one receipt per batch (status and delivered count).
-3. Keep the first arrival of each key and drop keys already stored. When the
-   candidates are few enough their keys are broadcast into the store scan, so
-   the store is read (one column) but never shuffled; a full replay falls back
-   to a shuffled anti join.
+3. Keep the first arrival of each key and drop keys already stored. Where
+   upkeep has built a key index, only keys of the days that the candidates name
+   are read, and otherwise the key column of the store. When the candidates are
+   few enough their keys are broadcast into that scan, so it is never shuffled;
+   a full replay falls back to a shuffled anti join.
 4. Materialise the new rows, then append them to the store. Rows are computed
    before the append, so the deduplication never sees its own output, and a
    rerun after a failure appends nothing twice.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import schema
 from ..operators import ingest
-from ..sources import store
+from ..sources import key_index, store
 
 # Candidate events up to this count have their keys broadcast into the store
 # scan (about 120 bytes per key, so at most about 120 MB per executor).
@@ -82,7 +83,8 @@ def ingest_batches(
         materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
         missing_path = f"{work_dir}/retry_rows"
         few = materialised.count() <= broadcast_key_limit
-        ingest.not_in_store(materialised, stored, broadcast_keys=few).write.mode("overwrite").parquet(missing_path)
+        stored_keys = key_index.stored_keys(spark, store_path, materialised)
+        ingest.not_in_store(materialised, stored_keys, broadcast_keys=few).write.mode("overwrite").parquet(missing_path)
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
         return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path), landing=landing)
 
@@ -95,7 +97,8 @@ def ingest_batches(
     ingest.receipts_of_landed(landed).write.mode("overwrite").parquet(receipts_path)
     candidates = landed.where(F.col("ordinal").isNotNull())
     n_candidates = candidates.count()
-    new_rows = ingest.dedupe_events(candidates, stored, broadcast_keys=n_candidates <= broadcast_key_limit)
+    stored_keys = key_index.stored_keys(spark, store_path, candidates)
+    new_rows = ingest.dedupe_events(candidates, stored_keys, broadcast_keys=n_candidates <= broadcast_key_limit)
     ingest.store_rows(new_rows).write.mode("overwrite").parquet(new_path)
     materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
     store.append_events(materialised, store_path)

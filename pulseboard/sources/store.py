@@ -1,7 +1,8 @@
 """The event store: an append-only Parquet folder with a fixed schema.
 
 Appends never rewrite existing files, so a reader that listed the folder keeps a
-consistent view. Files are sorted by ``app_slug`` and ``event_type`` inside each
+consistent view. Upkeep (``plans.upkeep``) merges small files; a published
+list, replaced in one step, then says which files are valid. Files are sorted by ``app_slug`` and ``event_type`` inside each
 write task so Parquet row-group statistics let per-app and per-type filters skip
 data. The store is not Hive-partitioned by app: a null and an empty app name
 would share one partition folder, and names with blanks, tabs or case variants
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
+from . import file_list
 from .literal import empty_df
 
 
@@ -45,7 +47,13 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     """All stored events with the 15 store columns; an absent store reads as empty."""
     if not _exists(spark, path):
         return empty_events(spark)
-    return spark.read.schema(schema.EVENT_SCHEMA).parquet(path)
+    return read_files(spark, path, file_list.valid_files(spark, path))
+
+
+def read_files(spark: SparkSession, path: str, files: list[str] | None) -> DataFrame:
+    """The rows of some files of a store, or of all in its folder."""
+    paths = [path] if files is None else [f"{path.rstrip('/')}/{name}" for name in files]
+    return spark.read.schema(schema.EVENT_SCHEMA).parquet(*paths) if paths else empty_events(spark)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -68,7 +76,8 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """The store as a stream of newly committed files, with the fixed schema.
 
     A store that does not exist yet is created empty, and its first appends
-    arrive as the first micro-batches.
+    arrive as the first micro-batches. Streams read the files that appends
+    wrote, each once; merging them changes nothing for a stream.
     """
     ensure_store(spark, path)
     reader = spark.readStream.schema(schema.EVENT_SCHEMA)

@@ -16,14 +16,14 @@ from ..operators import dims
 from ..operators.by_app import with_app
 from ..operators.metrics import conversion_rate, for_app, screen_exits
 from ..operators.views import with_category
-from ..sources import store
+from ..sources import store, versions
 from . import sinks
 from .sinks import StreamRun
 
 
 def _publish_complete(agg: DataFrame, out_path: str, checkpoint: str, trigger: dict | None):
     def publish(df: DataFrame, batch_id: int) -> None:
-        sinks.publish(df, out_path, batch_id)
+        versions.publish(df, out_path, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return sinks.start(writer, trigger)
@@ -50,7 +50,7 @@ def start_events_by_type(spark, store_path, out_path, checkpoint, app=None, trig
 
 
 def read_events_by_type(spark: SparkSession, out_path: str) -> DataFrame:
-    return sinks.read_latest(spark, out_path, TYPE_COUNT_SCHEMA).orderBy(F.desc("count"), "event_type")
+    return versions.read_latest(spark, out_path, TYPE_COUNT_SCHEMA).orderBy(F.desc("count"), "event_type")
 
 
 def start_error_counts(spark, store_path, out_path, checkpoint, errors: DataFrame, app=None, trigger=None,
@@ -88,8 +88,8 @@ def _pivot_pairs(pairs: DataFrame, kinds: dict[str, str]) -> DataFrame:
 
 
 def read_kpis_by_app(spark: SparkSession, out_path: str) -> DataFrame:
-    totals = sinks.read_latest(spark, f"{out_path}/totals", APP_TOTAL_SCHEMA)
-    distinct = _pivot_pairs(sinks.read_latest(spark, f"{out_path}/distinct", PAIR_COUNT_SCHEMA), {"s": "sessions", "u": "users"})
+    totals = versions.read_latest(spark, f"{out_path}/totals", APP_TOTAL_SCHEMA)
+    distinct = _pivot_pairs(versions.read_latest(spark, f"{out_path}/distinct", PAIR_COUNT_SCHEMA), {"s": "sessions", "u": "users"})
     return totals.join(distinct, "app_slug", "left").select(
         "app_slug", "total", F.coalesce("sessions", F.lit(0)).alias("sessions"), F.coalesce("users", F.lit(0)).alias("users")
     )
@@ -107,7 +107,7 @@ def start_conversion_by_app(spark, store_path, out_path, checkpoint, steps: Data
 
 
 def read_conversion_by_app(spark: SparkSession, out_path: str) -> DataFrame:
-    pairs = sinks.read_latest(spark, out_path, PAIR_COUNT_SCHEMA)
+    pairs = versions.read_latest(spark, out_path, PAIR_COUNT_SCHEMA)
     wide = _pivot_pairs(pairs, {"all": "sessions", "purchase": "purchase_sessions"})
     return wide.select("app_slug", "sessions", "purchase_sessions", conversion_rate("purchase_sessions", "sessions"))
 
@@ -127,7 +127,7 @@ def start_funnel(spark, store_path, out_path, checkpoint, steps: DataFrame, app=
 
 def read_funnel(spark: SparkSession, out_path: str, steps: DataFrame) -> DataFrame:
     step_list = dims.funnel_steps(steps)
-    counts = sinks.read_latest(spark, out_path, STEP_COUNT_SCHEMA)
+    counts = versions.read_latest(spark, out_path, STEP_COUNT_SCHEMA)
     grid = spark.range(1).select(F.inline(dims.steps_literal(step_list))).drop("label")
     return (
         grid.join(counts, "step", "left")
@@ -152,7 +152,7 @@ def start_screen_time(spark, store_path, out_path, checkpoint, app=None, trigger
 
 
 def read_screen_time(spark: SparkSession, out_path: str) -> DataFrame:
-    sums = sinks.read_latest(spark, out_path, SCREEN_SCHEMA)
+    sums = versions.read_latest(spark, out_path, SCREEN_SCHEMA)
     return sums.select(
         "screen_name", ms_to_seconds_1dp(F.col("sum_ms") / F.col("views")).alias("avg_sec"), "views"
     ).orderBy(F.desc("avg_sec"), "screen_name")
@@ -179,7 +179,7 @@ def start_category_totals(spark, store_path, out_path, checkpoint, taxonomy: Dat
 
 
 def read_category_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    per_type = sinks.read_latest(spark, out_path, CATEGORY_TYPE_SCHEMA)
+    per_type = versions.read_latest(spark, out_path, CATEGORY_TYPE_SCHEMA)
     return (
         per_type.groupBy("category_no", "category")
         .agg(F.count(F.lit(1)).alias("n_types"), F.sum("count").cast("bigint").alias("total"))

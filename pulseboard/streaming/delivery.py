@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..operators import routing
-from . import sinks
+from ..sources import versions
 from .feeds import message
 from .ingest_stream import start_ingest_stream
 
@@ -35,7 +35,7 @@ def start_live_delivery(
 
     def deliver(new_rows: DataFrame, landing: str) -> None:
         events = new_rows.select("event_id", "app_slug", message().alias("message"))
-        sinks.append(routing.deliveries(events, subscriptions), out_path, landing)
+        versions.append(routing.deliveries(events, subscriptions), out_path, landing)
 
     return start_ingest_stream(
         spark, landing_path, store_path, work_root, checkpoint, trigger, max_files_per_trigger, on_new_rows=deliver
@@ -44,4 +44,4 @@ def start_live_delivery(
 
 def read_deliveries(spark: SparkSession, out_path: str) -> DataFrame:
     """Every delivery so far: ``subscriber_id, event_id, app_slug, message``."""
-    return sinks.read_all(spark, out_path, DELIVERY_SCHEMA)
+    return versions.read_all(spark, out_path, DELIVERY_SCHEMA)

@@ -14,7 +14,7 @@ from .. import schema
 from ..operators.metrics import for_app
 from ..operators.routing import subscriber_totals
 from ..plans.snapshot import stats_snapshot
-from ..sources import store
+from ..sources import store, versions
 from ..sources.literal import empty_df, rows_df
 from . import sinks
 from .sinks import StreamRun
@@ -23,7 +23,7 @@ SEEN_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
 def _seen_up_to(spark: SparkSession, marks_path: str, df: DataFrame, batch_id: int) -> int | None:
-    previous = sinks.read_latest(spark, marks_path, SEEN_SCHEMA, below=batch_id).agg(F.max("max_id")).first()[0]
+    previous = versions.read_latest(spark, marks_path, SEEN_SCHEMA, below=batch_id).agg(F.max("max_id")).first()[0]
     current = df.agg(F.max("id")).first()[0]
     known = [v for v in (previous, current) if v is not None]
     return max(known) if known else None
@@ -49,8 +49,8 @@ def start_refresh_stats(
         seen = _seen_up_to(spark, marks_path, df, batch_id)
         events = store.read_events(spark, store_path)
         bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
-        sinks.publish(stats_snapshot(bounded, steps, app), snapshots_path, batch_id)
-        sinks.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
+        versions.publish(stats_snapshot(bounded, steps, app), snapshots_path, batch_id)
+        versions.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])
@@ -59,9 +59,9 @@ def start_refresh_stats(
 def read_refresh_stats(spark: SparkSession, out_path: str, steps: DataFrame) -> DataFrame:
     """The last published snapshot; that of an empty store before the first event."""
     path = f"{out_path}/snapshots"
-    if sinks.latest_version(spark, path) is None:
+    if versions.latest_version(spark, path) is None:
         return stats_snapshot(empty_df(spark, schema.EVENT_SCHEMA), steps)
-    return sinks.read_latest(spark, path, schema.SNAPSHOT_SCHEMA)
+    return versions.read_latest(spark, path, schema.SNAPSHOT_SCHEMA)
 
 
 SESSION_VIEW_SCHEMA = T.StructType(
@@ -113,29 +113,29 @@ def start_dashboard_session(
         new_events = df.count()
         deliveries = subscriber_totals(df, subscriptions).agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
         seen = _seen_up_to(spark, marks_path, df, batch_id)
-        previous = sinks.read_latest(spark, views_path, SESSION_VIEW_SCHEMA, below=batch_id).select("live_total").collect()
+        previous = versions.read_latest(spark, views_path, SESSION_VIEW_SCHEMA, below=batch_id).select("live_total").collect()
         events = store.read_events(spark, store_path)
         bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
         snap = stats_snapshot(bounded, steps, app).select(
             "total", "sessions", "users", "conversion_rate", F.get("recent_ids", F.lit(0)).alias("newest")
         ).first()
         feed = (
-            sinks.read_latest(spark, feed_path, feed_schema, below=batch_id)
+            versions.read_latest(spark, feed_path, feed_schema, below=batch_id)
             .unionByName(df.select("id"))
             .distinct()
             .orderBy(F.desc("id"))
             .limit(feed_size)
         )
-        sinks.publish(feed, feed_path, batch_id)
-        feed_ids = [r.id for r in sinks.read_latest(spark, feed_path, feed_schema).orderBy(F.desc("id")).collect()]
+        versions.publish(feed, feed_path, batch_id)
+        feed_ids = [r.id for r in versions.read_latest(spark, feed_path, feed_schema).orderBy(F.desc("id")).collect()]
         live_total = previous[0].live_total + new_events if previous else snap.total
         newest = feed_ids[0] if feed_ids else None
         view = (
             batch_id, seen, new_events, deliveries, live_total, snap.total, snap.sessions, snap.users,
             snap.conversion_rate, feed_ids, live_total == snap.total and newest == snap.newest,
         )
-        sinks.append(rows_df(spark, [view], SESSION_VIEW_SCHEMA), views_path, batch_id)
-        sinks.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
+        versions.append(rows_df(spark, [view], SESSION_VIEW_SCHEMA), views_path, batch_id)
+        versions.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])
@@ -143,4 +143,4 @@ def start_dashboard_session(
 
 def read_dashboard_session(spark: SparkSession, out_path: str) -> DataFrame:
     """Every view of the session, in the order of its refreshes."""
-    return sinks.read_all(spark, f"{out_path}/views", SESSION_VIEW_SCHEMA).orderBy("refresh_no")
+    return versions.read_all(spark, f"{out_path}/views", SESSION_VIEW_SCHEMA).orderBy("refresh_no")
