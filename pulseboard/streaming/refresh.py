@@ -1,9 +1,10 @@
 """Periodic dashboard snapshots and a whole live dashboard session.
 
-The store stream only paces the refresh: each trigger recomputes the all-time
-snapshot from the store, bounded by the largest id the stream has delivered,
-so a published snapshot covers exactly the micro-batches seen so far and never
-part of an append that is still being written.
+A published snapshot covers exactly the micro-batches that the store stream has
+delivered, never part of an append that is still being written. Refreshes of the
+snapshot add the new events to what earlier ones counted; a dashboard session,
+which checks its parts against each other, recomputes it from the store up to
+the largest id delivered.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema
+from ..operators import dims
 from ..operators.metrics import for_app
 from ..operators.routing import subscriber_totals
+from ..plans.running_snapshot import RunningSnapshot
 from ..plans.snapshot import stats_snapshot
 from ..sources import store, versions
 from ..sources.literal import empty_df, rows_df
@@ -40,17 +43,18 @@ def start_refresh_stats(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Publishes the all-time snapshot every ``interval`` while new events arrive."""
-    stream = store.read_event_stream(spark, store_path, max_files_per_trigger).select("id")
-    marks_path = f"{out_path}/_seen"
-    snapshots_path = f"{out_path}/snapshots"
+    """Publishes the all-time snapshot every ``interval`` while new events arrive.
+
+    Each refresh reads only the events that are new since the one before. What
+    it has counted is kept beside the checkpoint; another app or funnel needs a
+    new checkpoint.
+    """
+    step_names = [step for _, step, _ in dims.funnel_steps(steps)]
+    running = RunningSnapshot(spark, f"{checkpoint.rstrip('/')}-tallies", step_names, app)
+    stream = store.read_event_stream(spark, store_path, max_files_per_trigger)
 
     def refresh(df: DataFrame, batch_id: int) -> None:
-        seen = _seen_up_to(spark, marks_path, df, batch_id)
-        events = store.read_events(spark, store_path)
-        bounded = events.where(F.col("id") <= F.lit(seen)) if seen is not None else events.limit(0)
-        versions.publish(stats_snapshot(bounded, steps, app), snapshots_path, batch_id)
-        versions.publish(rows_df(spark, [(seen,)], SEEN_SCHEMA), marks_path, batch_id)
+        versions.publish(running.add(df, batch_id), f"{out_path}/snapshots", batch_id)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return StreamRun([sinks.start(writer, trigger or {"processingTime": interval})])
