@@ -43,7 +43,7 @@ def test_ids_and_texts_match_the_library(spark, path):
 def test_both_ways_to_merge_agree(path, monkeypatch):
     vocabulary = word_encoding.read_vocabulary(path)
     words = ["hello", " understanding", "aaaaaaaaaaaa", "日本語", " " * 40, "abcabcabc" * 20]
-    by_scan = [word_encoding.WordIds(vocabulary)[w] for w in words]
+    by_scan = [word_encoding.WordIds(vocabulary)[w] for w in words]  # packed
     monkeypatch.setattr(word_encoding, "SHORT_WORD", 0)
     assert [word_encoding.WordIds(vocabulary)[w] for w in words] == by_scan
 
