@@ -12,7 +12,7 @@ result.
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
-from .operators import by_app, ingest, metrics, people, routing, sessions, views
+from .operators import by_app, ingest, metrics, people, routing, sessions, usage, views
 from .plans import ingest_job, snapshot
 from .sources import store, tables
 from .streaming import aggregates, feeds, refresh
@@ -500,3 +500,8 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_retention(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
     """Of the devices first seen on a day, how many come back on each later day."""
     return sessions.device_retention(_events(spark, data_dir), app)
+
+
+def rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices and sessions of each app on each day, in the 7 days and in the 30 days up to it."""
+    return usage.rolling_usage(_events(spark, data_dir))
