@@ -104,7 +104,7 @@ def _without(words: Column, gap: Column) -> Column:
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
-    """The ``whole`` keys of distinct lines that are one word edit from an earlier line."""
+    """The ``whole`` keys of distinct lines that are one word edit from an earlier line which stays."""
     variants = staged(_variants(lines), "line-variants")
     shared = variants.groupBy(bloom.slot(F.col("key")).alias("slot")).count().where("count > 1")
     variants = staged(bloom.with_test(variants, F.col("key"), bloom.slots_filter(shared), "shared").where("shared"), "shared-variants")
@@ -127,7 +127,9 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     text = lines.select("whole", F.split("line", " ").alias("words"))
     other = text.select(F.col("whole").alias("other"), F.col("words").alias("other_words"))
     confirmed = _without(F.col("words"), F.col("gap")) == _without(F.col("other_words"), F.col("other_gap"))
-    return links.join(text, "whole").join(other, "other").where(confirmed).select("whole").distinct()
+    links = staged(links.join(text, "whole").join(other, "other").where(confirmed).select("whole", "other").distinct(), "near-lines")
+    # Without an earlier near copy of its own, the other line is sure to stay.
+    return links.join(links.select(F.col("whole").alias("other")), "other", "left_anti").select("whole").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -152,7 +154,9 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A line goes when an earlier line (by ``doc_id``, then place in the text) is
     equal or, from ``min_words`` blank-separated words on, differs in one added,
     missing or exchanged word; case and outer blanks do not count. Shorter lines
-    with fewer than MIN_LETTERS letters and digits stay. Earlier lines count whether or not they are themselves dropped.
+    with fewer than MIN_LETTERS letters and digits stay. Nothing is lost: of every
+    line that goes, an equal or near one stays. So in a chain of lines that
+    change word by word, those unlike its beginning stay.
     Every document stays, with an empty text if all its lines go. A null text
     stays null; null ids sort first; identical rows are one document. Needs the
     columns ``doc_id`` and ``text``; others pass through, and of these
@@ -164,14 +168,17 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     drops = drops.distinct().groupBy("doc_id", "row").agg(F.collect_list("line_no").alias("gone")).select(
         F.col("doc_id").alias("gone_id"), F.col("row").alias("gone_row"), "gone"
     )
-    lines = F.split("text", "\n")
+    # The documents' own columns are packed, so they can have any name.
+    packed = docs.select(F.struct(*columns).alias("doc"), F.col("doc_id").alias("own_id"), row.alias("own_row"))
+    joined = packed.join(drops, F.col("own_id").eqNullSafe(F.col("gone_id")) & (F.col("own_row") == F.col("gone_row")), "left")
+    text = F.col("doc")["text"]
+    lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     # The split array is bound once per row; indexing it from inside would split the text per line.
     picked = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n"))
-    text = F.when(F.col("gone").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.get(picked, F.lit(0)))
-    joined = docs.select(*columns).join(drops, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (row == F.col("gone_row")), "left")
+    shorter = F.when(F.col("gone").isNull() | text.isNull(), text).otherwise(F.get(picked, F.lit(0)))
     return joined.select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in columns),
+        *((shorter if c == "text" else F.col("doc")[c]).alias(c) for c in columns),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_dropped"),
     )
