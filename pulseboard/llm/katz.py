@@ -8,31 +8,41 @@ context add up to one.
 The logarithm of a text's probability is therefore a sum over its words, of
 what word and context weigh on their own, plus a sum over its known pairs, of
 what the pair gains over backing off. Both kinds of entries live in one table
-keyed by hash. Texts look their entries up by a join on that key; the most
-frequent entries are broadcast (a fixed number), and a Bloom filter of fixed
-size drops look-ups that have no entry before they are shuffled.
+that is cut into buckets by context. A bucket is one row of packed arrays, and so
+are the pairs and look-ups that tasks send to it: they shuffle as little more
+than their hashes. The number of buckets grows with the text, so each
+fits into a task. Contexts that are frequent enough to fill a bucket alone are
+spread over all; their sums are put together first. The most frequent entries (a
+fixed number) are broadcast, so no look-up meets a crowd in its bucket.
 """
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import remove_folder
 from ..workspace import staged
-from . import bloom
 from .text import fold, id_and_text, schema_of
 
-#: Entries that are sent to every task.
+#: Entries that are sent to every task, at most.
 FREQUENT = 1 << 19
+#: Contexts with more than this share of all tokens are spread over the buckets.
+HOT_SHARE = 1 / 4096
+#: Buckets, at least, and tokens of training text for each further one.
+BUCKETS, BUCKET_TOKENS = 32, 1 << 22
 #: Counts above this lose half an occurrence, so every context leaves something to backing off.
 MAX_DISCOUNTED = 5
 
-#: Documents whose look-ups are passed on together.
+#: Documents whose look-ups are passed on together; their numbers fit into a byte.
 GROUP_ROWS = 200
 LOG_HALF = float(np.log10(0.5))
+#: The smallest share that is left to backing off, against rounding.
+LEAST = 1e-12
 
 START, END = 1, 2  # stand for the hashes of the start and end of a text
 
@@ -43,36 +53,76 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.array([START, *map(xxhash.xxh64_intdigest, words), END], np.uint64)
 
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    first, second = hashes[:-1], hashes[1:]
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return second ^ (first << np.uint64(31) | first >> np.uint64(33))
 
 
-def _pair_key(first: Column, second: Column) -> Column:
-    return second.bitwiseXOR(F.shiftleft(first, 31).bitwiseOR(F.shiftrightunsigned(first, 33)))
+def _neighbours(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and second word of all pairs in some texts, and the number of pairs in each text."""
+    hashes = [word_hashes(text.as_py()) for text in texts]
+    none = np.zeros(0, np.uint64)
+    return np.concatenate([none, *(h[:-1] for h in hashes)]), np.concatenate([none, *(h[1:] for h in hashes)]), np.array([len(h) - 1 for h in hashes], np.int64)
 
 
-def _counts(texts: DataFrame, pairs: bool) -> DataFrame:
-    """How often each word, or each pair of neighbours, occurs in ``text``."""
-    columns = ["first", "second"] if pairs else ["word"]
+def _buckets(first: np.ndarray, keys: np.ndarray, hot: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair: that of its first word, or for hot ones any."""
+    at = np.minimum(np.searchsorted(hot, first), len(hot) - 1)
+    return (np.where(hot[at] == first, keys, first) % np.uint64(buckets)).astype(np.int32)
 
+
+def _pack(bucket: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """A row per bucket, with the values of each column as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    full, starts = np.unique(bucket[order], return_index=True)
+    ends = [*starts[1:], len(bucket)]
+    packed = {"bucket": pa.array(full, pa.int32())}
+    for name, values in columns.items():
+        values = values[order]
+        packed[name] = pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+    return packed
+
+
+def _unpack(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+
+
+def _size_class(n: np.ndarray) -> np.ndarray:
+    """Counts below 64 as they are, larger ones in 16 classes for each doubling."""
+    return np.where(n < 64, n, 16 * np.log2(np.maximum(n, 1)) - 32).astype(np.int64)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [word_hashes(text.as_py()) for text in batch.column("text")]
-            if not texts:
-                continue
-            second = np.concatenate([h[1:] for h in texts])
-            if pairs:
-                first = np.concatenate([h[:-1] for h in texts])
-                _, at, n = np.unique(np.concatenate([pair_keys(h) for h in texts]), return_index=True, return_counts=True)
-                found = [first[at], second[at]]
-            else:
-                found, n = np.unique(second, return_counts=True)
-                found = [found]
-            yield pa.RecordBatch.from_arrays([*(pa.array(f.view(np.int64)) for f in found), pa.array(n)], [*columns, "n"])
-
-    schema = ", ".join(f"{c} long" for c in [*columns, "n"])
-    return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
+            words, n = np.unique(_neighbours(batch.column("text"))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _pair_counts(texts: DataFrame, hot: np.ndarray, buckets: int) -> DataFrame:
+    """How often each pair of neighbours occurs, packed by bucket and sorted by first word; ``sizes`` counts the pairs of each size class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second, _ = _neighbours(batch.column("text"))
+            keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            order = np.argsort(first[at])  # equal words side by side compress well
+            keys, at, n = keys[order], at[order], n[order]
+            yield pa.RecordBatch.from_pydict(_pack(_buckets(first[at], keys, hot, buckets), first=first[at], second=second[at], n=n))
+
+    def merge(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        first, second, n = _unpack(rows, "first", np.uint64), _unpack(rows, "second", np.uint64), _unpack(rows, "n", np.int64)
+        _, at, pair = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
+        n = np.bincount(pair, n).astype(np.int64)
+        order = np.argsort(first[at])
+        at, n = at[order], n[order]
+        packed = {"first": first[at], "second": second[at], "n": n}
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32())} | {name: [x.tobytes()] for name, x in packed.items()}
+                        | {"sizes": pa.array([np.bincount(_size_class(n)).tolist()], pa.list_(pa.int64()))})
+
+    packed = "bucket int, first binary, second binary, n binary"
+    return texts.mapInArrow(run, packed).groupBy("bucket").applyInArrow(merge, f"{packed}, sizes array<long>")
 
 
 def discounts(seen: dict[int, int]) -> dict[int, float]:
@@ -84,54 +134,156 @@ def discounts(seen: dict[int, int]) -> dict[int, float]:
     return factors
 
 
-def _discounted(counts: DataFrame) -> Column:
-    rows = counts.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()
-    factor = F.col("n") / (F.col("n") + 0.5)
-    for r, value in discounts({row["n"]: row["count"] for row in rows}).items():
-        factor = F.when(F.col("n") == r, value).otherwise(factor)
-    return F.col("n") * factor
+def _discounted(n: np.ndarray, factors: dict[int, float]) -> np.ndarray:
+    few = np.array([0.0, *factors.values()])
+    return n * np.where(n < len(few), few[np.minimum(n, len(few) - 1)], n / (n + 0.5))
+
+
+def _backoff(total: np.ndarray, weight: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """The log10 backoff weight of contexts whose known pairs have the discounted count ``weight``, and whose second words have the probability ``p``."""
+    return np.log10(np.maximum((1 - weight / total) / np.maximum(1 - p, LEAST), LEAST))
 
 
 class Model:
     """The entries of a model and the constants of unknown words.
 
-    ``entries`` has ``key, n, gain``: the count, negative for pairs, and what one
-    occurrence adds to the log10 probability of an unknown word.
+    ``entries`` has a row of packed arrays for each bucket: ``key``, ``gain`` (what one
+    occurrence adds to the log10 probability of an unknown word) and ``n`` (the
+    count of a word, 0 for pairs). ``top`` has the same of the most frequent
+    entries, which are in no bucket.
     """
 
     def __init__(self, texts: DataFrame):
-        words = staged(_counts(texts, pairs=False), "word-counts")
-        tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        self.tokens = tokens
-        pairs = staged(_counts(texts, pairs=True), "pair-counts")
-        total = max(tokens, 1)
-
-        words = words.withColumn("weight", _discounted(words))
-        unseen = 1 - (words.agg(F.sum("weight")).first()[0] or 0) / total  # what discounting leaves to unknown words
-        self.unknown = float(np.log10(max(unseen, 0.5 / total)))
-        self.base_unknown = float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
-        words = words.select("word", "n", (F.col("weight") / total).alias("p"))
-
-        starts = words.where(F.col("word") == END).select(F.lit(START).cast("long").alias("first"), F.col("n").alias("total"))
-        totals = words.select(F.col("word").alias("first"), F.col("n").alias("total")).unionAll(starts)
-        weight = _discounted(pairs)  # follows from the count, so the joins need not carry it
-        pairs = pairs.join(words.select(F.col("word").alias("second"), "p"), "second")
-        kept = pairs.groupBy("first").agg(F.sum(weight).alias("weight"), F.sum("p").alias("p"))
-        left = (1 - F.col("weight") / F.col("total")) / F.greatest(1 - F.col("p"), F.lit(1e-12))
-        contexts = staged(
-            kept.join(totals, "first").select("first", "total", F.log10(F.greatest(left, F.lit(1e-12))).alias("backoff")), "backoff-weights"
+        texts = texts.select(F.col("text").cast("binary").alias("text"))
+        words = staged(_word_counts(texts), "word-counts")
+        self.tokens, distinct, ends = words.agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))
+        ).first()
+        total = max(self.tokens, 1)
+        self.buckets = max(BUCKETS, self.tokens // BUCKET_TOKENS)
+        often = words.where((F.col("n") > total * HOT_SHARE) & (F.col("word") != END)).toArrow()["word"].to_numpy()
+        self.hot = np.sort(np.append(often.view(np.uint64), np.uint64(START)))
+        pairs = staged(_pair_counts(texts, self.hot, self.buckets), "pair-counts")
+
+        size = F.when(F.col("n") < 64, F.col("n")).otherwise(F.floor(16 * F.log2("n") - 32))
+        word_sizes = {r["size"]: r["count"] for r in words.groupBy(size.alias("size")).count().collect()}
+        pair_sizes = {r["pos"]: r["n"] for r in pairs.select(F.posexplode("sizes")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}
+        of_word, of_pair = discounts(word_sizes), discounts(pair_sizes)
+        seen = sum(r["count"] * float(_discounted(np.array([r["n"]]), of_word)[0]) for r in
+                   words.where(F.col("n") <= MAX_DISCOUNTED).groupBy("n").count().collect())
+        rest = F.col("n") * F.col("n") / (F.col("n") + 0.5)
+        seen += words.where(F.col("n") > MAX_DISCOUNTED).agg(F.coalesce(F.sum(rest), F.lit(0.0))).first()[0]
+        self.unknown = float(np.log10(max(1 - seen / total, 0.5 / total)))  # what discounting leaves to unknown words
+        self.base_unknown = float(np.log10(0.5 / (self.tokens + 0.5 * (distinct + 1))))
+
+        least, room = 1 + max([*word_sizes, *pair_sizes], default=0), FREQUENT
+        while least > 1 and (room := room - word_sizes.get(least - 1, 0) - pair_sizes.get(least - 1, 0)) >= 0:
+            least -= 1
+
+        seconds = staged(_second_words(pairs).join(words.withColumnRenamed("word", "second"), "second"), "second-words")
+        both = pairs.drop("sizes").groupBy("bucket").cogroup(seconds.groupBy("bucket"))
+        sums = both.applyInArrow(_hot_sums(self.hot, of_word, of_pair, total), "first long, total long, weight double, p double")
+        sums = sums.groupBy("first").agg(F.sum("total"), F.sum("weight"), F.sum("p")).toArrow()
+        first, n, weight, p = (column.to_numpy() for column in sums.columns)
+        order = np.argsort(first.view(np.uint64))
+        known = first.view(np.uint64)[order], n[order], _backoff(n, weight, p)[order]
+
+        arrays = "key binary, gain binary, n binary"
+        entries = both.applyInArrow(
+            _entries(known, of_word, of_pair, total, self.unknown, least), f"bucket int, {arrays}, top_key binary, top_gain binary, top_n binary"
         )
-        self.start = contexts.where(F.col("first") == START).agg(F.coalesce(F.max("backoff"), F.lit(0.0))).first()[0]
+        entries = staged(entries, "model-entries")
+        for done in (pairs, seconds):
+            remove_folder(done.sparkSession, os.path.dirname(done.inputFiles()[0]))
+        self.entries = entries.select("bucket", "key", "gain", "n")
 
-        alone = words.join(contexts.select(F.col("first").alias("word"), "backoff"), "word", "left").select(
-            F.col("word").alias("key"), "n", (F.log10("p") + F.coalesce("backoff", F.lit(0.0)) - self.unknown).alias("gain")
-        )
-        after = pairs.join(contexts, "first").select(
-            _pair_key(F.col("first"), F.col("second")).alias("key"), (-F.col("n")).alias("n"),
-            (F.log10(weight / F.col("total")) - F.col("backoff") - F.log10("p")).alias("gain"),
-        )
-        # Pairs have negative counts, so one column tells both kind and frequency.
-        self.entries = staged(alone.unionAll(after), "model-entries")
+        top = entries.select("top_key", "top_gain", "top_n").toArrow()
+        hot, n, backoff = known
+        self.start = float(backoff[hot == START].sum())
+        is_word = hot != START
+        hot, n, backoff = (np.append(x[is_word], end) for x, end in zip(known, (np.uint64(END), ends, 0.0)))
+        gains = np.log10(np.maximum(_discounted(n, of_word) / total, LEAST / total)) + backoff - self.unknown
+        keys = np.append(_unpack(top, "top_key", np.uint64), hot)
+        order = np.argsort(keys)
+        self.top = keys[order], np.append(_unpack(top, "top_gain", np.float32), gains)[order], np.append(_unpack(top, "top_n", np.int64), n)[order]
+
+
+def _second_words(pairs: DataFrame) -> DataFrame:
+    """The second words that each bucket needs to know the counts of."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, second in zip(batch.column("bucket").to_pylist(), batch.column("second").to_pylist()):
+                second = np.unique(np.frombuffer(second, np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(second), bucket, np.int32)), pa.array(second)], ["bucket", "second"])
+
+    return pairs.select("bucket", "second").mapInArrow(run, "bucket int, second long")
+
+
+def _contexts(pairs: pa.Table, seconds: pa.Table, of_word, of_pair, total: int):
+    """Pairs of a bucket with discounted count and the second word's probability; then its contexts, where they start, and their sums."""
+    first, second, n = _unpack(pairs, "first", np.uint64), _unpack(pairs, "second", np.int64), _unpack(pairs, "n", np.int64)
+    words = seconds.column("second").to_numpy()
+    order = np.argsort(words)
+    p = (_discounted(seconds.column("n").to_numpy(), of_word) / total)[order][np.searchsorted(words[order], second)]
+    weight = _discounted(n, of_pair)
+    contexts, starts = np.unique(first, return_index=True)
+    return (first, second.view(np.uint64), n, weight, p), contexts, starts, [np.add.reduceat(x, starts) for x in (n, weight, p)]
+
+
+def _hot_sums(hot: np.ndarray, *constants):
+    def run(pairs: pa.Table, seconds: pa.Table) -> pa.Table:
+        _, contexts, _, sums = _contexts(pairs, seconds, *constants)
+        here = np.isin(contexts, hot)
+        return pa.table([pa.array(x[here]) for x in (contexts.view(np.int64), *sums)], ["first", "total", "weight", "p"])
+
+    return run
+
+
+def _entries(known, of_word, of_pair, total: int, unknown: float, least: int):
+    """Entries of a bucket; those of size class ``least`` or more go to the top. Hot words are left out, as their counts are spread."""
+    hot, hot_totals, hot_backoff = known
+
+    def run(key: tuple[pa.Scalar], pairs: pa.Table, seconds: pa.Table) -> pa.Table:
+        (first, second, n, weight, p), contexts, starts, sums = _contexts(pairs, seconds, of_word, of_pair, total)
+        totals, backoff = sums[0], _backoff(*sums)
+        at = np.minimum(np.searchsorted(hot, contexts), len(hot) - 1)
+        is_hot = hot[at] == contexts
+        totals, backoff = np.where(is_hot, hot_totals[at], totals), np.where(is_hot, hot_backoff[at], backoff)
+        context = np.repeat(np.arange(len(contexts)), np.diff([*starts, len(first)]))
+        after = np.log10(weight / totals[context]) - backoff[context] - np.log10(p)
+        alone = (np.log10(_discounted(totals, of_word) / total) + backoff - unknown)[~is_hot]
+
+        keys = np.concatenate([pair_keys(first, second), contexts[~is_hot]])
+        gains = np.concatenate([after, alone]).astype(np.float32)
+        is_top = _size_class(np.concatenate([n, totals[~is_hot]])) >= least
+        n = np.concatenate([np.zeros_like(n), totals[~is_hot]])
+        order = np.argsort(keys)
+        rest, top = order[~is_top[order]], order[is_top[order]]
+        packed = {"key": keys[rest], "gain": gains[rest], "n": n[rest], "top_key": keys[top], "top_gain": gains[top], "top_n": n[top]}
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32())} | {name: [x.tobytes()] for name, x in packed.items()})
+
+    return run
+
+
+#: What is known of some documents of a group: their numbers in it, known words, and both scores.
+SUMS = {"doc": np.uint8, "known": np.int64, "base": np.float64, "score": np.float64}
+
+
+def _sums(doc: np.ndarray, gain: np.ndarray, n: np.ndarray, size: int) -> list[np.ndarray]:
+    """Number of known words and both scores of each document, from the entries found for it."""
+    is_word = n > 0
+    base = np.log10(n[is_word] + 0.5) - LOG_HALF
+    return [np.bincount(doc[is_word], minlength=size), np.bincount(doc[is_word], base, size), np.bincount(doc, gain, size)]
+
+
+def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys asked for exist, and where those are in the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(asked), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    hit = keys[at] == asked
+    return hit, at[hit]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -140,73 +292,63 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``score`` is the log10 probability of the text under the model and
     ``base_score`` that under additive unigram estimates. A null text is empty;
     its only token is the end. Unknown words together have the probability that
-    discounting left over.
+    discounting left over. ``docs`` has to come from stored files, not from a
+    shuffle, so that a task that is repeated reads its rows in the same order.
     """
-    top = model.entries.orderBy(F.abs("n").desc(), "key").limit(FREQUENT).toArrow()
-    keys = top["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    slots = model.entries.select((F.col("key").bitwiseAND((1 << bloom.FILTER_BITS) - 1) + 1).alias("slot"))
-    bits = np.zeros((1 << bloom.FILTER_BITS) // 8, np.uint8)
-    for row in bloom.slots_filter(slots).toLocalIterator():
-        bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-    n = top["n"].to_numpy()[order]
-    base_gains = np.where(n > 0, np.log10(np.maximum(n, 0) + 0.5) - LOG_HALF, 0)
-    constants = model.unknown, model.base_unknown, model.start
-    sent = docs.sparkSession.sparkContext.broadcast(
-        (keys[order], top["gain"].to_numpy()[order], base_gains, n > 0, bits, constants)
-    )
+    sent = docs.sparkSession.sparkContext.broadcast((*model.top, model.hot))
+    buckets, unknown, base_unknown, start = model.buckets, model.unknown, model.base_unknown, model.start
     docs = id_and_text(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each group of documents, a row with what the frequent entries give, then a row of look-ups for each bucket."""
+        known, gains, counts, hot = sent.value
         for batch in batches:
-            for start in range(0, len(batch), GROUP_ROWS):
-                yield _look_up(batch.slice(start, GROUP_ROWS), *sent.value)
-
-    own = "n_tokens long, n_known long, base_score double, score double"
-    asked = docs.mapInArrow(run, schema_of(docs, f"row long, key long, times long, {own}"))
-    found = asked.join(model.entries, "key", "left")
-    is_word, times = F.col("n") > 0, F.col("times")
-    base_gain = F.when(is_word, times * (F.log10(F.col("n") + 0.5) - LOG_HALF))
-
-    def total(own: str, more: Column) -> Column:
-        return F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(more, F.lit(0))).alias(own)
-
-    return found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), total("n_known", F.when(is_word, times)),
-        total("base_score", base_gain), total("score", times * F.col("gain")),
-    ).drop("row")
-
-
-def _look_up(docs: pa.RecordBatch, known, gains, base_gains, is_word, bits, constants) -> pa.RecordBatch:
-    """A row per document with what the frequent entries give, then a row per look-up that is left to the join."""
-    unknown, base_unknown, start = constants
-    own, rows, asked_keys, asked_times = [], [], [], []
-    for row, text in zip(docs.column("row").to_pylist(), docs.column("text")):
-        hashes = word_hashes(text.as_py())
-        keys, times = np.unique(np.concatenate((hashes[1:], pair_keys(hashes))), return_counts=True)
-        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-        hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-        here, n = at[hit], times[hit]
-        slot = keys & np.uint64((1 << bloom.FILTER_BITS) - 1)
-        may_exist = bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-        asked = ~hit & may_exist.astype(bool)
-        tokens = len(hashes) - 1
-        own.append((tokens, int(n[is_word[here]].sum()), tokens * base_unknown + n @ base_gains[here], tokens * unknown + start + n @ gains[here]))
-        rows.append(np.full(int(asked.sum()), row))
-        asked_keys.append(keys[asked].view(np.int64))
-        asked_times.append(times[asked])
-    first = docs.column("row").to_numpy()
-    rest = sum(map(len, rows))
-    # A document's own row has any key, as it is asked for zero times.
-    columns = {
-        "doc_id": pa.concat_arrays([docs.column("doc_id"), pa.nulls(rest, docs.column("doc_id").type)]),
-        "row": pa.array(np.concatenate([first, *rows])),
-        "key": pa.array(np.concatenate([first, *asked_keys])),
-        "times": pa.array(np.concatenate([np.zeros(len(first), np.int64), *asked_times])),
-    }
-    for name, values, kind in zip(("n_tokens", "n_known", "base_score", "score"), zip(*own), [pa.int64()] * 2 + [pa.float64()] * 2):
-        columns[name] = pa.concat_arrays([pa.array(values, kind), pa.nulls(rest, kind)])
-    return pa.RecordBatch.from_pydict(columns)
+            for group in (batch.slice(at, GROUP_ROWS) for at in range(0, len(batch), GROUP_ROWS)):
+                first, second, sizes = _neighbours(group.column("text"))
+                pairs = pair_keys(first, second)
+                keys, doc = np.append(second, pairs), np.tile(np.repeat(np.arange(len(group), dtype=np.uint8), sizes), 2)
+                hit, at = _find(known, keys)
+                n_known, base, own = _sums(doc[hit], gains[at], counts[at], len(group))
+                bucket = np.append((second % np.uint64(buckets)).astype(np.int32), _buckets(first, pairs, hot, buckets))
+                asked = _pack(bucket[~hit], key=keys[~hit], doc=doc[~hit])
+                more, row = len(asked["bucket"]), group.column("row")[0].as_py()
+                numbers = {"known": n_known, "base": base + sizes * base_unknown, "score": own + sizes * unknown + start, "tokens": sizes}
+                columns = {
+                    "row": pa.array(np.full(more + 1, row)),
+                    "bucket": pa.concat_arrays([pa.array([row % buckets], pa.int32()), asked["bucket"]]),
+                    "ids": pa.array([group.column("doc_id").to_pylist()] + [None] * more, pa.list_(group.schema.field("doc_id").type)),
+                    "key": pa.concat_arrays([pa.array([None], pa.binary()), asked["key"]]),
+                    "doc": pa.concat_arrays([pa.array([np.arange(len(group), dtype=np.uint8).tobytes()], pa.binary()), asked["doc"]]),
+                }
+                columns |= {name: pa.array([x.tobytes()] + [None] * more, pa.binary()) for name, x in numbers.items()}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        keys, gains, counts = _unpack(entries, "key", np.uint64), _unpack(entries, "gain", np.float32), _unpack(entries, "n", np.int64)
+        rows = asked.to_pylist()
+        for row in rows:
+            if row["key"] is not None:
+                hit, at = _find(keys, np.frombuffer(row["key"], np.uint64))
+                doc = np.frombuffer(row["doc"], np.uint8)[hit]
+                some = np.unique(doc)
+                row["doc"] = some.tobytes()
+                row |= {name: x[some].tobytes() for name, x in zip(("known", "base", "score"), _sums(doc, gains[at], counts[at], GROUP_ROWS))}
+        names = [name for name in asked.column_names if name not in ("bucket", "key")]
+        return pa.table({name: pa.array([row[name] for row in rows], asked.schema.field(name).type) for name in names})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        own = next(row for row in rows.select(["ids", "tokens"]).to_pylist() if row["tokens"] is not None)
+        doc, *numbers = (_unpack(rows, name, kind) for name, kind in SUMS.items())
+        n_known, base, total = (np.bincount(doc, x, len(own["ids"])) for x in numbers)
+        ids = pa.array(own["ids"], rows.schema.field("ids").type.value_type)
+        columns = [ids, pa.array(np.frombuffer(own["tokens"], np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(total)]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    ids = f"ids array<{docs.schema['doc_id'].dataType.simpleString()}>"
+    sums = "doc binary, known binary, base binary, score binary, tokens binary"
+    asked = docs.mapInArrow(ask, f"row long, bucket int, {ids}, key binary, {sums}")
+    answers = asked.groupBy("bucket").cogroup(model.entries.groupBy("bucket")).applyInArrow(answer, f"row long, {ids}, {sums}")
+    return answers.groupBy("row").applyInArrow(add_up, schema_of(docs, "n_tokens long, n_known long, base_score double, score double"))
 
 
 def held_out_scores(docs: DataFrame) -> DataFrame:

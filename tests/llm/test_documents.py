@@ -219,13 +219,27 @@ def plain_katz(rows):
     return {i: sum(math.log10(p(a, w)) for a, w in zip([0, *x], x)) for i, x in texts.items()}
 
 
-def test_katz_scores(spark, monkeypatch):
-    texts = ["a b a b c", "A b c a b", "a c b", None, "b a b a b", "new a b", "", "c c c a b"] * 3
+def plain_counts(rows):
+    """Numbers of tokens and known tokens, training tokens and additive score, by the definition."""
+    texts = [(i, [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None]) for i, t in rows]
+    words = Counter(w for i, x in texts if zlib.crc32(str(i).encode()) % 5 != 1 for w in x)
+    total = sum(words.values())
+    base = {w: math.log10((words[w] + 0.5) / (total + 0.5 * (len(words) + 1))) for _, x in texts for w in x}
+    return {i: (zlib.crc32(str(i).encode()) % 5 == 1, len(x), sum(w in words for w in x), total, sum(base[w] for w in x)) for i, x in texts}
+
+
+@pytest.mark.parametrize("changed", [{}, {"FREQUENT": 2}, {"FREQUENT": 0, "HOT_SHARE": 1.0}, {"FREQUENT": 9, "HOT_SHARE": 0.1, "GROUP_ROWS": 3, "BUCKETS": 2}])
+def test_katz_scores(spark, monkeypatch, changed):
+    texts = ["a b a b c", "A b c a b", "a c b", None, "b a b a b", "new a b", "", "c c c a b", "é É  日本 a\u2003b", "only here " * 40] * 3
+    texts += [f"word{i} b word{i % 7} a" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    want = plain_katz(list(enumerate(texts)))
-    assert {r.doc_id: r.score for r in katz.held_out_scores(docs).collect()} == pytest.approx(want)
-    monkeypatch.setattr(katz, "FREQUENT", 2)
-    assert {r.doc_id: r.score for r in katz.held_out_scores(docs).collect()} == pytest.approx(want)
+    for name, value in changed.items():
+        monkeypatch.setattr(katz, name, value)
+    found = katz.held_out_scores(docs).collect()
+    assert len(found) == len(texts)
+    assert {r.doc_id: r.score for r in found} == pytest.approx(plain_katz(list(enumerate(texts))))
+    for i, want in plain_counts(list(enumerate(texts))).items():
+        assert next(tuple(r)[1:6] for r in found if r.doc_id == i) == pytest.approx(want)
 
 
 def test_katz_knows_pairs_seen_once(spark):
