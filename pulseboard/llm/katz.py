@@ -34,10 +34,12 @@ FREQUENT = 1 << 19
 #: Contexts with more than this share of all tokens are spread over the buckets.
 HOT_SHARE = 1 / 4096
 #: Buckets, at least, and tokens of training text for each further one.
-BUCKETS, BUCKET_TOKENS = 32, 1 << 22
+BUCKETS, BUCKET_TOKENS = 64, 1 << 20
 #: Counts above this lose half an occurrence, so every context leaves something to backing off.
 MAX_DISCOUNTED = 5
 
+#: Documents whose words or pairs are counted together before they are passed on.
+COUNTED_ROWS = 2500
 #: Documents whose look-ups are passed on together; their numbers fit into a byte.
 GROUP_ROWS = 200
 LOG_HALF = float(np.log10(0.5))
@@ -64,6 +66,10 @@ def _neighbours(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([none, *(h[:-1] for h in hashes)]), np.concatenate([none, *(h[1:] for h in hashes)]), np.array([len(h) - 1 for h in hashes], np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _buckets(first: np.ndarray, keys: np.ndarray, hot: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each pair: that of its first word, or for hot ones any."""
     at = np.minimum(np.searchsorted(hot, first), len(hot) - 1)
@@ -93,7 +99,7 @@ def _size_class(n: np.ndarray) -> np.ndarray:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, COUNTED_ROWS):
             words, n = np.unique(_neighbours(batch.column("text"))[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -104,15 +110,15 @@ def _pair_counts(texts: DataFrame, hot: np.ndarray, buckets: int) -> DataFrame:
     """How often each pair of neighbours occurs, packed by bucket and sorted by first word; ``sizes`` counts the pairs of each size class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, COUNTED_ROWS):
             first, second, _ = _neighbours(batch.column("text"))
             keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
             order = np.argsort(first[at])  # equal words side by side compress well
-            keys, at, n = keys[order], at[order], n[order]
+            keys, at, n = keys[order], at[order], n[order].astype(np.uint32)
             yield pa.RecordBatch.from_pydict(_pack(_buckets(first[at], keys, hot, buckets), first=first[at], second=second[at], n=n))
 
     def merge(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        first, second, n = _unpack(rows, "first", np.uint64), _unpack(rows, "second", np.uint64), _unpack(rows, "n", np.int64)
+        first, second, n = _unpack(rows, "first", np.uint64), _unpack(rows, "second", np.uint64), _unpack(rows, "n", np.uint32)
         _, at, pair = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
         n = np.bincount(pair, n).astype(np.int64)
         order = np.argsort(first[at])
@@ -183,7 +189,7 @@ class Model:
         seconds = staged(_second_words(pairs).join(words.withColumnRenamed("word", "second"), "second"), "second-words")
         both = pairs.drop("sizes").groupBy("bucket").cogroup(seconds.groupBy("bucket"))
         sums = both.applyInArrow(_hot_sums(self.hot, of_word, of_pair, total), "first long, total long, weight double, p double")
-        sums = sums.groupBy("first").agg(F.sum("total"), F.sum("weight"), F.sum("p")).toArrow()
+        sums = staged(sums.groupBy("first").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight"), F.sum("p").alias("p")), "hot-contexts").toArrow()
         first, n, weight, p = (column.to_numpy() for column in sums.columns)
         order = np.argsort(first.view(np.uint64))
         known = first.view(np.uint64)[order], n[order], _backoff(n, weight, p)[order]
@@ -302,26 +308,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each group of documents, a row with what the frequent entries give, then a row of look-ups for each bucket."""
         known, gains, counts, hot = sent.value
-        for batch in batches:
-            for group in (batch.slice(at, GROUP_ROWS) for at in range(0, len(batch), GROUP_ROWS)):
-                first, second, sizes = _neighbours(group.column("text"))
-                pairs = pair_keys(first, second)
-                keys, doc = np.append(second, pairs), np.tile(np.repeat(np.arange(len(group), dtype=np.uint8), sizes), 2)
-                hit, at = _find(known, keys)
-                n_known, base, own = _sums(doc[hit], gains[at], counts[at], len(group))
-                bucket = np.append((second % np.uint64(buckets)).astype(np.int32), _buckets(first, pairs, hot, buckets))
-                asked = _pack(bucket[~hit], key=keys[~hit], doc=doc[~hit])
-                more, row = len(asked["bucket"]), group.column("row")[0].as_py()
-                numbers = {"known": n_known, "base": base + sizes * base_unknown, "score": own + sizes * unknown + start, "tokens": sizes}
-                columns = {
-                    "row": pa.array(np.full(more + 1, row)),
-                    "bucket": pa.concat_arrays([pa.array([row % buckets], pa.int32()), asked["bucket"]]),
-                    "ids": pa.array([group.column("doc_id").to_pylist()] + [None] * more, pa.list_(group.schema.field("doc_id").type)),
-                    "key": pa.concat_arrays([pa.array([None], pa.binary()), asked["key"]]),
-                    "doc": pa.concat_arrays([pa.array([np.arange(len(group), dtype=np.uint8).tobytes()], pa.binary()), asked["doc"]]),
-                }
-                columns |= {name: pa.array([x.tobytes()] + [None] * more, pa.binary()) for name, x in numbers.items()}
-                yield pa.RecordBatch.from_pydict(columns)
+        for group in _slices(batches, GROUP_ROWS):
+            first, second, sizes = _neighbours(group.column("text"))
+            pairs = pair_keys(first, second)
+            keys, doc = np.append(second, pairs), np.tile(np.repeat(np.arange(len(group), dtype=np.uint8), sizes), 2)
+            hit, at = _find(known, keys)
+            n_known, base, own = _sums(doc[hit], gains[at], counts[at], len(group))
+            bucket = np.append((second % np.uint64(buckets)).astype(np.int32), _buckets(first, pairs, hot, buckets))
+            asked = _pack(bucket[~hit], key=keys[~hit], doc=doc[~hit])
+            more, row = len(asked["bucket"]), group.column("row")[0].as_py()
+            numbers = {"known": n_known, "base": base + sizes * base_unknown, "score": own + sizes * unknown + start, "tokens": sizes}
+            columns = {
+                "row": pa.array(np.full(more + 1, row)),
+                "bucket": pa.concat_arrays([pa.array([row % buckets], pa.int32()), asked["bucket"]]),
+                "ids": pa.array([group.column("doc_id").to_pylist()] + [None] * more, pa.list_(group.schema.field("doc_id").type)),
+                "key": pa.concat_arrays([pa.array([None], pa.binary()), asked["key"]]),
+                "doc": pa.concat_arrays([pa.array([np.arange(len(group), dtype=np.uint8).tobytes()], pa.binary()), asked["doc"]]),
+            }
+            columns |= {name: pa.array([x.tobytes()] + [None] * more, pa.binary()) for name, x in numbers.items()}
+            yield pa.RecordBatch.from_pydict(columns)
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
         keys, gains, counts = _unpack(entries, "key", np.uint64), _unpack(entries, "gain", np.float32), _unpack(entries, "n", np.int64)
