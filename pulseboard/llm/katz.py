@@ -34,7 +34,7 @@ FREQUENT = 1 << 19
 #: Contexts with more than this share of all tokens are spread over the buckets.
 HOT_SHARE = 1 / 4096
 #: Buckets, at least, and tokens of training text for each further one.
-BUCKETS, BUCKET_TOKENS = 64, 1 << 20
+BUCKETS, BUCKET_TOKENS = 64, 1 << 19
 #: Counts above this lose half an occurrence, so every context leaves something to backing off.
 MAX_DISCOUNTED = 5
 
