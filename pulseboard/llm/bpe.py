@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .merging import merge_bytes
 from .pretokenize import piece_starts
-from .text import id_and_text, schema_of
+from .text import id_and_valid_text, schema_of
 
 #: Texts are split together until they hold so many characters; one longer text goes alone.
 GROUP_CHARS = 1 << 20
@@ -104,7 +104,7 @@ def encode(
                     columns["decoded"] = pa.array([b"".join(map(tokens.__getitem__, ids)) for ids in found], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    docs = id_and_text(docs, id_col, text_col)
+    docs = id_and_valid_text(docs, id_col, text_col)
     return docs.mapInArrow(run, schema_of(docs, "ids array<int>, offsets array<long>" + ", decoded binary" * decoded))
 
 

@@ -9,6 +9,7 @@ item does not shorten the jumps of the others.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ from .text import schema_of
 
 WINDOW_WORDS = 10
 #: Benchmark texts are sent to the tasks in blocks of at most so many bytes, plus one text.
-BLOCK_BYTES = 16 << 20
+#: The tables of a searcher take about 130 times that in every task.
+BLOCK_BYTES = 2 << 20
 
 #: Bytes of a word: digits, letters in lower case and everything beyond ASCII; all others part words.
 WORD_BYTES = bytes(
@@ -148,20 +150,29 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     null text has no words; an item with a null id is named by the empty
     string; items that repeat an id count once. Item texts are broadcast in
     blocks of bounded size, with one pass over the documents for each block;
-    only with several blocks are the hits (not the texts) shuffled. There,
-    rows that repeat a ``doc_id`` are one document.
+    only with several blocks are the hits (not the texts) shuffled, by id and
+    digest of the text. There is one row per row of ``docs``, also for repeated ones.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = [_scan(docs, block, window_words) for block in _blocks(_items(benchmark))] or [_scan(docs, [], window_words)]
-    if len(found) == 1:
-        return found[0]
-    hits = staged(found[0], "benchmark-hits")
-    for more in found[1:]:
-        hits = hits.unionAll(staged(more.where("size(item_ids) > 0"), "benchmark-hits"))
-    whole = hits.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+    blocks = _blocks(_items(benchmark))
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return _scan(docs, first, window_words)
+    # Rows with equal id and text have equal hits: they count as copies of one and are told apart again at the end.
+    rows = docs.select(F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("doc_id"), "text")
+    hits = None
+    for number, block in enumerate(chain([first, second], blocks)):
+        found = _scan(rows, block, window_words)
+        found = staged(found if number == 0 else found.where("size(item_ids) > 0"), "benchmark-hits").withColumn("block", F.lit(number))
+        hits = found if hits is None else hits.unionAll(found)
+    by_block = hits.groupBy("doc_id", "block").agg(
+        F.count(F.lit(1)).alias("copies"), *(F.first(name).alias(name) for name in ("n_words", "spans", "item_ids"))
+    )
+    whole = by_block.groupBy("doc_id").agg(
+        F.max("copies").alias("copies"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
+    whole = whole.select("doc_id.doc_id", "n_words", "spans", "item_ids", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("col")
 
     def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,8 +197,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; columns as given."""
-    for block in _blocks(_items(benchmark)):
+    """``docs`` without the documents that hold a benchmark window; columns as given.
+
+    Between blocks of the benchmark the rows left are written, so that a task holds the tables of one block.
+    """
+    for number, block in enumerate(_blocks(_items(benchmark))):
+        docs = staged(docs, "without-benchmark") if number else docs
         rows = docs.select(F.struct("*").alias("doc_id"), F.col("text").cast("binary").alias("text"))
         docs = _scan(rows, block, WINDOW_WORDS).where("size(item_ids) = 0").select("doc_id.*")
     return docs

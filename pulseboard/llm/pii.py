@@ -9,6 +9,7 @@ to the characters that a redaction has to cover.
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import id_and_text, schema_of
+from .text import id_and_valid_text, schema_of
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -47,9 +48,10 @@ DIGIT_WORDS = {
 
 WORD_DOT = r"(?:\s?[\[({<]\s?(?:dot|punkt|point|punto|\.)\s?[\])}>]\s?|\s(?:dot|punkt|point|punto)\s)"
 BRACKET_AT = r"(?:\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?)"
+# The domain is optional, so words that lead to none are passed over at once and long texts are read once.
 ADDRESS = re.compile(
-    rf"(?<![{LOCAL}])[{LOCAL}]+(?:{WORD_DOT}[{LOCAL}]+)*"
-    rf"(?:(?:{BRACKET_AT}|@)[{HOST}]+(?:(?:{WORD_DOT}|\.)[{HOST}]+)+|\sat\s[{HOST}]+(?:{WORD_DOT}[{HOST}]+)+)", re.I,
+    rf"(?<![{LOCAL}])[{LOCAL}]+(?:{WORD_DOT}(?!at\s)[{LOCAL}]+)*"
+    rf"(?P<domain>(?:{BRACKET_AT}|@)[{HOST}]+(?:(?:{WORD_DOT}|\.)[{HOST}]+)+|\sat\s[{HOST}]+(?:{WORD_DOT}[{HOST}]+)+)?", re.I,
 )
 SIGN = re.compile(rf"(?P<dot>{WORD_DOT})|{BRACKET_AT}|\sat\s", re.I)
 _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
@@ -131,7 +133,7 @@ def _character_edits(text: str) -> list[tuple[int, int, str]]:
 
 
 def _address_edits(text: str) -> list[tuple[int, int, str]]:
-    return [(*s.span(), "." if s["dot"] else "@") for m in ADDRESS.finditer(text) for s in SIGN.finditer(text, *m.span())]
+    return [(*s.span(), "." if s["dot"] else "@") for m in ADDRESS.finditer(text) if m["domain"] for s in SIGN.finditer(text, *m.span())]
 
 
 def _digit_edits(text: str) -> list[tuple[int, int, str]]:
@@ -163,10 +165,17 @@ def disguised_identifiers(text: str) -> list[Span]:
 def identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans; a disguised find inside a plain one of its kind adds nothing."""
     plain = plain_identifiers(text or "")
-    added = {
-        s for s in disguised_identifiers(text or "")
-        if not any(kind == s[2] and a <= s[0] and s[1] <= b for a, b, kind in plain)
-    }
+    ends: dict[str, tuple[list[int], list[int]]] = {kind: ([], []) for kind in KINDS}
+    for a, b, kind in plain:
+        ends[kind][0].append(a)
+        ends[kind][1].append(b)
+
+    def inside(span: Span) -> bool:
+        starts, stops = ends[span[2]]
+        before = bisect_right(starts, span[0])  # plain finds of a kind do not overlap, so only the last one can hold it
+        return before > 0 and span[1] <= stops[before - 1]
+
+    added = {s for s in disguised_identifiers(text or "") if not inside(s)}
     return plain, sorted([*plain, *added], key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -182,10 +191,11 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             rows = []
             for text in batch.column("text"):
                 plain, spans = identifiers(text.as_py())
-                rows.append([{"start": a, "end": b, "kind": kind, "plain": (a, b, kind) in plain} for a, b, kind in spans])
+                known = set(plain)
+                rows.append([{"start": a, "end": b, "kind": kind, "plain": (a, b, kind) in known} for a, b, kind in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
 
-    docs = id_and_text(docs, id_col, text_col)
+    docs = id_and_valid_text(docs, id_col, text_col)
     return docs.mapInArrow(run, schema_of(docs, "spans array<struct<start:long,end:long,kind:string,plain:boolean>>"))
 
 

@@ -22,6 +22,11 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
 
+def id_and_valid_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same for operators that read texts in Python: bytes that are not UTF-8 become U+FFFD."""
+    return id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
+
+
 def schema_of(docs: DataFrame, more: str, key: str = "doc_id") -> T.StructType:
     """The schema of a result that carries the column ``key`` of ``docs``, whatever its type, and ``more``."""
     return T.StructType([docs.schema[key], *T.StructType.fromDDL(more).fields])

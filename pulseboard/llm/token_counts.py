@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .merging import merge_bytes
-from .text import id_and_text, schema_of
+from .text import id_and_valid_text, schema_of
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -76,6 +76,6 @@ def token_counts(
             sizes = batch.column("n_bytes")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(found, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
-    docs = id_and_text(docs, id_col, text_col).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    docs = id_and_valid_text(docs, id_col, text_col).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     counted = docs.mapInArrow(run, schema_of(docs, "n_bytes long, n_tokens long"))
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import fold, id_and_text, schema_of
+from .text import fold, id_and_valid_text, schema_of
 
 #: Most toxic and most unlabelled documents to train on; more are cut by a hash of their ids.
 MAX_TOXIC, MAX_UNLABELLED = 3_000, 6_000
@@ -116,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: Column | None = None) -> Model
             found = [sorted(set(WORD.findall((t.as_py() or "").lower()))) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(found, pa.list_(pa.string()))], ["is_toxic", "words"])
 
-    sample = id_and_text(docs).join(F.broadcast(wanted), "doc_id").select("is_toxic", "text")
+    sample = id_and_valid_text(docs).join(F.broadcast(wanted), "doc_id").select("is_toxic", "text")
     rows = sample.mapInArrow(run, "is_toxic boolean, words array<string>").toArrow()
     expanded: dict[str, tuple[str, ...]] = {}
     toxic, unlabelled = [], []
@@ -143,7 +143,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             found = sent.value.scores(text.as_py() for text in batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
 
-    docs = id_and_text(docs)
+    docs = id_and_valid_text(docs)
     scored = docs.mapInArrow(run, schema_of(docs, "score double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

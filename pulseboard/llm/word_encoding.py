@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .merging import merge_bytes
-from .text import id_and_text, schema_of
+from .text import id_and_valid_text, schema_of
 from .token_counts import SPLIT, read_merges
 
 #: Words of more bytes than this are merged with a heap.
@@ -148,7 +148,7 @@ def encode_words(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(found)), _id_lists(found)], ["doc_id", "ids"])
                     start, found, size = row, [], 0
 
-    docs = id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
+    docs = id_and_valid_text(docs, id_col, text_col)
     return docs.mapInArrow(run, schema_of(docs, "ids array<int>"))
 
 

@@ -4,7 +4,9 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -131,7 +133,7 @@ def test_contamination(spark, docs, monkeypatch, block_bytes):
         size = min(10, len(words))
         for at in range(len(words) - size + 1 if words else 0):
             windows.setdefault(tuple(words[at : at + size]), set()).add("" if item is None else str(item))
-    want = set()
+    want = []
     for i, text, *_ in DOCS:
         words, hit, found = word.findall(lower(text)), set(), set()
         for window, names in windows.items():
@@ -139,8 +141,8 @@ def test_contamination(spark, docs, monkeypatch, block_bytes):
                 if tuple(words[at : at + len(window)]) == window:
                     hit |= set(range(at, at + len(window)))
                     found |= names
-        want.add((i, len(words), len(hit), len(found), sha(",".join(sorted(found))), bool(found)))
-    assert set(rows(decontaminate.contamination(docs, benchmark))) == want
+        want.append((i, len(words), len(hit), len(found), sha(",".join(sorted(found))), bool(found)))
+    assert rows(decontaminate.contamination(docs, benchmark)) == sorted(want, key=str)
     kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, *_, bad in want if not bad}
 
@@ -179,6 +181,56 @@ def test_identifiers():
     assert pii.identifiers("Meet at the shop (at noon). The dot is red.") == ([], [])
 
 
+#: The patterns of plain identifiers, as their definition states them.
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def is_identifier(kind, found):
+    digits = [int(c) for c in found if c.isdigit()]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in found.split("."))
+    if kind == "card":
+        total = sum(d if at % 2 == 0 else 2 * d - 9 * (d > 4) for at, d in enumerate(reversed(digits)))
+        return 14 <= len(digits) <= 19 and total % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
+
+
+def test_plain_identifiers_by_their_patterns():
+    # Made-up text from the signs that identifiers consist of.
+    pick = random.Random(5)
+    parts = ["a", "b-c", "@", "@", ".", ".", "-", " ", "+", "(", ")", "4111 1111 1111 1111", "10.0.0.1", "7", "300", "+1 555 555 0100", "%", "é"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 25)))
+        want = [(m.start(), m.end(), kind) for kind, p in PLAIN.items() for m in re.finditer(p, text) if is_identifier(kind, m[0])]
+        plain, spans = pii.identifiers(text)
+        assert plain == sorted(want, key=lambda s: (s[0], list(PLAIN).index(s[2]))), text
+        assert set(plain) <= set(spans)
+
+
+@pytest.mark.parametrize("part", ["a[.]", "a dot ", "a@", "x at y ", "ann@example.org, ", "one two "])
+def test_identifiers_of_very_long_texts(part):
+    started = time.monotonic()
+    pii.identifiers("at [x] " + part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 60
+
+
+def test_bytes_that_are_not_text(spark):
+    # Made up: one byte that no UTF-8 text holds, and the character that stands for it.
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text UNION ALL SELECT 2L, 'a\ufffdb'")
+    folder = os.environ["TOKENIZER_DIR"]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    for result in (
+        pii.identifier_report(broken), toxicity.cross_checked_scores(broken, labels).drop("held_out"),
+        bpe.encoding_digests(broken, bpe.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")),
+        token_counts.token_counts(broken, token_counts.read_merges(f"{folder}/byte_bpe_50k.json")),
+    ):
+        one, two = (tuple(r)[1:] for r in result.orderBy("doc_id").collect())
+        assert one == two
+
+
 def test_identifier_report_of_odd_rows(docs):
     assert pii.identifier_report(docs).where("n_email + n_ip + n_card + n_phone = 0 AND spans = ''").count() == len(DOCS)
 
