@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
 from .operators import by_app, ingest, metrics, people, routing, sessions, usage, views
-from .plans import ingest_job, snapshot
+from .plans import ingest_job, newest, snapshot
 from .sources import store, tables
 from .streaming import aggregates, feeds, refresh
 
@@ -81,7 +81,7 @@ def conversion(spark, data_dir, app=None):
 
 def recent_events(spark, data_dir, app=None, n=100):
     """The latest arrived events (by arrival id, not event time), newest first."""
-    return metrics.recent_events(_events(spark, data_dir), app, n)
+    return newest.recent_events(spark, _store_path(data_dir), app, n)
 
 
 def list_apps(spark, data_dir):

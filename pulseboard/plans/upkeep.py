@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ..sources import file_list, key_index, store
 
@@ -28,8 +29,16 @@ class UpkeepResult:
     files_after: int
 
 
+def _extents(spark: SparkSession, path: str, files: list[str]) -> dict[str, file_list.Extent]:
+    """Rows and id range of each file; one column is read."""
+    within = {file.rpartition("/")[2]: file for file in files}
+    rows = store.read_files(spark, path, files).select("id", F.col("_metadata.file_name").alias("file"))
+    found = rows.groupBy("file").agg(F.count("id").alias("n_rows"), F.min("id").alias("first"), F.max("id").alias("last"))
+    return {within[row.file]: (row.n_rows, row["first"], row["last"]) for row in found.where("`first` IS NOT NULL").collect()}
+
+
 def compact_store(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> UpkeepResult:
-    """Merges the small files of a store and brings its key index up to date.
+    """Merges the small files of a store and brings its key index and the id ranges of its files up to date.
 
     Rows keep all their values. Merged files cover ranges of ids, and rows in
     them are sorted as in appended files. Without small files to merge or
@@ -50,19 +59,22 @@ def compact_store(spark: SparkSession, path: str, target_bytes: int = TARGET_BYT
     if not new and not small:
         return UpkeepResult(len(sizes), len(sizes))
 
-    run = uuid.uuid4().hex
+    run, extents = uuid.uuid4().hex, file_list.extents(spark, path)
     after = {name: state for name, state in states.items() if name in appended or name in merged}
     if new:
         key_index.add_keys(spark, path, new)
         after |= dict.fromkeys(new, file_list.INDEXED)
+        extents |= _extents(spark, path, new)
     if small:
         folder = f"_merged/{run}"
         rows = store.read_files(spark, path, small).repartitionByRange(wanted, "id")
         store.append_events(rows, f"{path.rstrip('/')}/{folder}")
         after |= {name: file_list.REPLACED for name in small if name in appended}
         after = {name: state for name, state in after.items() if name in appended or name not in small}
-        after |= dict.fromkeys(file_list.file_sizes(spark, path, folder), file_list.MERGED)
-    file_list.publish(spark, path, after, run)
+        merged_now = list(file_list.file_sizes(spark, path, folder))
+        after |= dict.fromkeys(merged_now, file_list.MERGED)
+        extents |= _extents(spark, path, merged_now)
+    file_list.publish(spark, path, after, extents, run)
     return UpkeepResult(len(sizes), sum(state != file_list.REPLACED for state in after.values()))
 
 

@@ -30,6 +30,21 @@ def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
     return {writer or name: (int(serial), name) for name, serial, _, writer in split}
 
 
+def number_of(folder: str) -> int:
+    """The serial number in the name of a version's folder."""
+    return int(folder.rpartition("/")[2].removeprefix(VERSION_PREFIX).partition("-")[0])
+
+
+def numbered(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every version, finished or not, by serial number."""
+    return {int(serial): f"{path.rstrip('/')}/{name}" for serial, name in _versions(spark, path).values()}
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    fs, done = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(done)
+
+
 def _own_version(spark: SparkSession, path: str, batch: int | str) -> tuple[int, str]:
     """Serial number and folder name of the version of ``batch``: the one it wrote before, or the next.
 
@@ -86,11 +101,10 @@ def latest_version(spark: SparkSession, path: str, below: int | None = None) ->
     With ``below``, only versions written before that micro-batch count: a
     retried micro-batch must not read what it is about to overwrite.
     """
-    fs, _ = _fs(spark, path)
     end = None if below is None else _own_version(spark, path, below)[0]
     for serial, name in sorted(_versions(spark, path).values(), reverse=True):
         folder = f"{path.rstrip('/')}/{name}"
-        if (end is None or serial < end) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+        if (end is None or serial < end) and is_finished(spark, folder):
             return folder
     return None
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.operators import ingest
-from pulseboard.plans import ingest_job, upkeep
+from pulseboard.operators import ingest, metrics
+from pulseboard.plans import ingest_job, newest, upkeep
 from pulseboard.sources import file_list, key_index, store, tables
 from pulseboard.streaming import feeds
 
@@ -94,3 +94,30 @@ def test_few_stored_keys_are_read(spark, history, scratch):
     keys = key_index.stored_keys(spark, path, candidates)
     assert ingest.not_in_store(candidates, keys).collect() == [("new-key-1774819086629-x-0",)]
     assert keys.count() < 0.2 * history.count()
+
+
+def test_newest_events_come_from_few_files(spark, history, scratch):
+    path = f"{scratch}/store"
+    plain = [r.event_id for r in metrics.recent_events(history, None, 30).collect()]
+    store.append_events(history.repartitionByRange(20, "id"), path)
+
+    def ids(app=None, n=30):
+        return [r.event_id for r in newest.recent_events(spark, path, app, n).collect()]
+
+    assert ids() == plain  # before the first list
+    upkeep.compact_store(spark, path, target_bytes=2)
+    assert ids() == plain and len(newest.recent_events(spark, path, n=30).inputFiles()) <= 2
+
+    # A rare app has its events in an old file, others have too few.
+    rare = history.orderBy("id").limit(3).withColumns({"app_slug": F.lit("rare"), "event_id": F.concat("event_id", F.lit("-rare"))})
+    store.append_events(rare, path)
+    later = history.orderBy(F.desc("id")).limit(2).withColumns({"id": F.col("id") + (1 << 40), "event_id": F.concat("event_id", F.lit("-later"))})
+    upkeep.compact_store(spark, path, target_bytes=2)
+    store.append_events(later, path)  # in no list yet
+    everything = store.read_events(spark, path)
+    apps = [None, "", "rare", "none", *(r.app_slug for r in metrics.list_apps(history).limit(3).collect())]
+    for app in apps:
+        for n in (0, 2, 40):
+            want = [r.id for r in metrics.recent_events(everything, app, n).collect()]
+            assert [r.id for r in newest.recent_events(spark, path, app, n).collect()] == want
+    assert ids(n=2) == [r.event_id for r in later.orderBy(F.desc("id")).collect()]
