@@ -2,7 +2,8 @@
 
 A dimension is broadcast, or turned into a literal list that Parquet can use
 as a pushed filter, only after its row count is checked against a bound. Past
-the bound the same result comes from an ordinary shuffled join instead.
+the bound the same result comes from an ordinary shuffled join instead. Only a
+funnel has a fixed limit: one of over ``MAX_FUNNEL_STEPS`` steps is refused.
 """
 
 from pyspark.sql import DataFrame
