@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import staged
+from . import bloom
 from .bpe import grouped
 from .text import fold, schema_of
 
 ORDER = 4
 QUANTILE = 0.99
-#: Trusted documents that the model is trained on, at most.
-TRAINING_DOCS = 1 << 16
+#: Ids of trusted documents that are sent to every task, at most.
+BROADCAST_IDS = 1_000_000
 #: n-grams in one shard, on average: about 32 MB.
 SHARD_ROWS = 2_000_000
 #: Characters, about, whose windows a task holds at a time.
@@ -165,24 +166,36 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scored.select("row", "n_symbols", F.exp(-F.col("log_p") / F.greatest("n_symbols", F.lit(1))).alias("perplexity"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, training_docs: int = TRAINING_DOCS) -> DataFrame:
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``doc_id`` is in ``ids``. When those are many, a filter of fixed size keeps most other texts out of the join's shuffle."""
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    key = F.xxhash64("doc_id")
+    table = staged(bloom.slots_filter(ids.select(bloom.slot(key).alias("slot"))), "trusted-filter")
+    return bloom.with_test(docs, key, table, "listed").where("listed").drop("listed").join(ids, "doc_id", "left_semi")
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, training_docs: int | None = None) -> DataFrame:
     """Per document: ``doc_id, lang, n_symbols, perplexity, threshold, kept``.
 
-    Documents with ``quality = 1`` in ``labels`` are trusted. The model learns
-    from up to ``training_docs`` of them, picked by a hash of their ids, so its
-    size stays bounded. The threshold of a
+    Documents with ``quality = 1`` in ``labels`` are trusted. One in five of
+    them is kept from training; the model learns from all others, or from
+    ``training_docs`` of them where a number is given. The threshold of a
     language is the ``quantile`` of the perplexities of its trusted documents
     that are kept from training, or that over all such documents where it
     has none; without any, everything is kept. Null and empty texts have perplexity 1.
 
-    Texts are read where they lie: only ids, languages and perplexities are shuffled.
+    Texts are scored where they lie: only ids, languages and perplexities are
+    shuffled, and the texts to learn from when there are very many.
     """
     docs = docs.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
     trusted_ids = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     # One trusted document in five only sets the threshold, as the model knows its own texts too well.
     sets_threshold = fold(F.col("doc_id")) == 0
-    learned = trusted_ids.where(~sets_threshold).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    model = kneser_ney(docs.join(F.broadcast(learned), "doc_id", "left_semi"))
+    learned = trusted_ids.where(~sets_threshold)
+    if training_docs is not None:
+        learned = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
+    model = kneser_ney(_with_ids(docs.select("doc_id", "text"), learned))
     rows = docs.select(F.struct("doc_id", "lang").alias("row"), "text")
     scored = staged(perplexities(rows, model).select("row.*", "n_symbols", "perplexity"), "perplexities")
     trusted = scored.join(trusted_ids.where(sets_threshold), "doc_id", "left_semi")

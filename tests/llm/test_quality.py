@@ -66,3 +66,21 @@ def test_thresholds_and_odd_rows(spark):
     found = quality.judge_quality(docs, labels, training_docs=10).collect()
     assert len(found) == len(rows) + 1 and all(r.threshold is not None for r in found)
     assert all(r.kept == (r.perplexity <= r.threshold) for r in found)
+
+
+def test_learns_from_every_trusted_document(spark, monkeypatch):
+    """However many there are, and also when their ids are too many to broadcast."""
+    learned = []
+
+    def counted(texts):
+        learned.append(texts.count())
+        return model(texts.limit(10))
+
+    model = quality.kneser_ney
+    monkeypatch.setattr(quality, "kneser_ney", counted)
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("a cat").alias("text"))
+    labels = docs.where("doc_id < 90000").select("doc_id", F.lit(1).alias("quality"))
+    for limit in (quality.BROADCAST_IDS, 1000):
+        monkeypatch.setattr(quality, "BROADCAST_IDS", limit)
+        quality.judge_quality(docs, labels)
+    assert learned == [labels.where(quality.fold(F.col("doc_id")) != 0).count()] * 2
