@@ -62,3 +62,15 @@ def test_deliveries_in_the_making_come_later(spark, live):
     os.rename(f"{done}-not-yet", done)
     assert live.look("ann", "bob") == [("ann", "e1"), ("bob", "e1"), ("bob", "e2")]
     assert live.look("ann", "bob") == []
+
+
+def test_an_event_for_many_viewers_is_stored_about_once(spark, scratch):
+    events = spark.range(0, 4000, 1, 1).selectExpr(
+        "concat('e', id) AS event_id", "'a' AS app_slug", "concat_ws('', transform(sequence(1, 10), i -> sha2(concat(id, '-', i), 256))) AS message"
+    )  # made-up messages of 640 characters
+    viewers = spark.range(0, 30, 1, 1).selectExpr("concat('v', id) AS subscriber_id")
+    sent = events.join(viewers.hint("broadcast")).select(*delivery.DELIVERY_SCHEMA.names)
+    versions.append(sent, f"{scratch}/out", "one")
+    folder = next(iter(versions.numbered(spark, f"{scratch}/out").values())).removeprefix("file:")
+    assert sum(entry.stat().st_size for entry in os.scandir(folder)) < 4000 * 640
+    assert delivery.read_deliveries(spark, f"{scratch}/out").distinct().count() == 4000 * 30
