@@ -452,7 +452,7 @@ def not_in_store(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool
     """
     store_keys = stored.select("event_id")
     if broadcast_keys:
-        keys = F.broadcast(candidates.select("event_id").distinct())
+        keys = F.broadcast(candidates.select("event_id"))
         store_keys = store_keys.join(keys, "event_id", "left_semi")
     return candidates.join(store_keys, "event_id", "left_anti")
 
@@ -465,7 +465,7 @@ def dedupe_events(candidates: DataFrame, stored: DataFrame, broadcast_keys: bool
     """
     store_keys = stored.select("event_id")
     if broadcast_keys:
-        keys = F.broadcast(candidates.select("event_id").distinct())
+        keys = F.broadcast(candidates.select("event_id"))
         store_keys = store_keys.join(keys, "event_id", "left_semi")
     return first_arrivals(candidates).join(store_keys, "event_id", "left_anti")
 

@@ -41,6 +41,12 @@ def test_dedupe_with_broadcast_keys_never_shuffles_the_store(spark, data):
     assert "hashpartitioning(event_id" not in plan.split("LeftSemi")[1].split("BroadcastExchange")[0]
 
 
+def test_few_new_keys_are_broadcast_without_a_shuffle(spark, data):
+    _, events, _ = data
+    found = ingest.not_in_store(events.where("id % 2 = 0"), events, broadcast_keys=True)
+    assert "BroadcastHashJoin" in plan_text(found) and "HashAggregate" not in plan_text(found)
+
+
 def test_snapshot_has_no_join(data):
     _, events, steps = data
     plan = plan_text(snapshot.stats_snapshot(events, steps))
