@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from .. import schema
 from ..operators import ingest
 from ..sources import key_index, store
+from ..workspace import COMPACT
 
 # Candidate events up to this count have their keys broadcast into the store
 # scan (about 120 bytes per key, so at most about 120 MB per executor).
@@ -84,22 +85,22 @@ def ingest_batches(
         missing_path = f"{work_dir}/retry_rows"
         few = materialised.count() <= broadcast_key_limit
         stored_keys = key_index.stored_keys(spark, store_path, materialised)
-        ingest.not_in_store(materialised, stored_keys, broadcast_keys=few).write.mode("overwrite").parquet(missing_path)
+        ingest.not_in_store(materialised, stored_keys, broadcast_keys=few).write.mode("overwrite").options(**COMPACT).parquet(missing_path)
         store.append_events(spark.read.schema(schema.EVENT_SCHEMA).parquet(missing_path), store_path)
         return IngestResult(new_rows=materialised, receipts=spark.read.parquet(receipts_path), landing=landing)
 
     offset = ingest.store_offset(batches, stored)
     parsed_path, landed_path = f"{work_dir}/parsed", f"{work_dir}/landed"
-    ingest.parse_batches(batches).write.mode("overwrite").parquet(parsed_path)
-    ingest.landed_rows(spark.read.parquet(parsed_path), offset).write.mode("overwrite").parquet(landed_path)
+    ingest.parse_batches(batches).write.mode("overwrite").options(**COMPACT).parquet(parsed_path)
+    ingest.landed_rows(spark.read.parquet(parsed_path), offset).write.mode("overwrite").options(**COMPACT).parquet(landed_path)
     landed = spark.read.parquet(landed_path)
 
-    ingest.receipts_of_landed(landed).write.mode("overwrite").parquet(receipts_path)
+    ingest.receipts_of_landed(landed).write.mode("overwrite").options(**COMPACT).parquet(receipts_path)
     candidates = landed.where(F.col("ordinal").isNotNull())
     n_candidates = candidates.count()
     stored_keys = key_index.stored_keys(spark, store_path, candidates)
     new_rows = ingest.dedupe_events(candidates, stored_keys, broadcast_keys=n_candidates <= broadcast_key_limit)
-    ingest.store_rows(new_rows).write.mode("overwrite").parquet(new_path)
+    ingest.store_rows(new_rows).write.mode("overwrite").options(**COMPACT).parquet(new_path)
     materialised = spark.read.schema(schema.EVENT_SCHEMA).parquet(new_path)
     store.append_events(materialised, store_path)
     if not keep_staging:

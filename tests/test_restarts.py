@@ -30,6 +30,13 @@ def test_one_work_folder_serves_two_landings(spark):
     assert sorted(r.session_id for r in store.read_events(spark, path).collect()) == ["s1", "s2"]
 
 
+def test_events_are_stored_compactly(spark):
+    path, work = workspace.new_folder(spark, "store"), workspace.new_folder(spark, "work")
+    new_rows = ingest_job.ingest_batches(spark, landing(spark, 1), path, work).new_rows
+    files = new_rows.inputFiles() + store.read_events(spark, path).inputFiles()
+    assert len(files) >= 2 and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_nothing_landed_reads_as_empty(spark):
     assert ingest_stream.appended_rows(spark, workspace.new_folder(spark, "never-written")).count() == 0
 
