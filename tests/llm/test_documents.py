@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -303,6 +304,19 @@ def test_katz_knows_pairs_seen_once(spark):
     assert seen_once > never_seen
 
 
+def test_katz_takes_in_long_texts_a_few_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get(katz.ARROW_BYTES)
+    monkeypatch.setattr(katz, "BATCH_BYTES", 1 << 18)
+    found = [r["size"] for r in katz.staged(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 400 * 10_000 and max(found) < 1 << 19
+    assert spark.conf.get(katz.ARROW_BYTES) == before
+
+
 def test_quality_model_is_normalised(spark, docs):
     model = {(r["size"], r.key & (1 << 64) - 1): r.p for r in quality.kneser_ney(docs).collect()}
 
