@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -304,6 +305,33 @@ def test_katz_knows_pairs_seen_once(spark):
     assert seen_once > never_seen
 
 
+def test_katz_hashes_words_of_many_texts_at_once():
+    # Made up for the test: words end with their text, and differ in length, a last byte or a zero byte only.
+    texts = ["left out", "a b", "b", None, "", " \n", "A\tab\0 ab", " é É 日本 a\u2003b\v", *("x" * n + end for n in (7, 8, 9, 16, 63, 64, 65, 200) for end in "yz "), "xY", "left out"]
+    words = [re.findall(rb"[^\x20\x09-\x0D]+", lower(t).encode()) for t in texts[1:-1]]
+    hashes, bounds = katz.word_hashes(pa.array([t and t.encode() for t in texts], pa.binary())[1:-1])
+    assert np.diff(bounds).tolist() == [len(x) for x in words]
+    found = set(zip(hashes.tolist(), (w for x in words for w in x), strict=True))
+    assert len(found) == len({h for h, _ in found}) == len({w for _, w in found})
+
+
+def test_katz_counts_travel_packed(spark):
+    texts = spark.range(0, 3000, 1, 3).select(F.concat(F.lit("Word word w"), "id").cast("binary").alias("text"))
+    counts = katz._word_counts(texts, 4).collect()
+    assert len(counts) == 4 and sum(r.tokens for r in counts) == 12_000  # not a row for each word
+    n = {w: c for r in counts for w, c in zip(np.frombuffer(r["word"], np.uint64).tolist(), np.frombuffer(r["n"], np.int64).tolist(), strict=True)}
+    assert len(n) == 3002 and n[katz.END] == 3000 and sorted(n.values())[-3:] == [1, 3000, 6000]
+
+
+def test_katz_finds_keys_like_a_search():
+    draw = np.random.default_rng(1)
+    for size in (0, 1, 2, 1000):
+        keys = np.unique(np.append(draw.integers(0, 1 << 64, size, np.uint64), np.array([1, 2, 3, (1 << 64) - 1], np.uint64)[: size]))
+        asked = np.concatenate([keys, keys + np.uint64(1), draw.integers(0, 1 << 64, 100, np.uint64)])
+        hit, at = katz._find(keys, asked)
+        assert hit.tolist() == np.isin(asked, keys).tolist() and keys[at].tolist() == asked[hit].tolist()
+
+
 def test_katz_takes_in_long_texts_a_few_at_a_time(spark, monkeypatch):
     def sizes(batches):
         for batch in batches:
